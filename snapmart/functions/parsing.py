@@ -8,10 +8,14 @@ mode they fail the job on the rest. So text is checked against its format first
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import column_named
+
 # The accepted formats. Spaces around a value are ignored.
 INTEGER_FORMAT = r"^ *[+-]?[0-9]+ *\z"
 NUMBER_FORMAT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
@@ -64,3 +68,15 @@ def read_as(text: Column, kind: str) -> Column:
     if kind in ("float", "double"):
         return read_float(text, kind)
     return {"string": read_text, "date": read_date, "int": read_int, CENTS: read_cents}[kind](text)
+
+
+def read_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Replace each column in `types` by its text read as that type."""
+    spark = rows.sparkSession
+    return rows.withColumns({name: _reader(spark, name, kind) for name, kind in types.items()})
+
+
+@lru_cache(maxsize=256)
+def _reader(spark: SparkSession, name: str, kind: str) -> Column:
+    """Kept per session: every job needs the same ones, and each takes many calls to the JVM."""
+    return read_as(column_named(name).cast("string"), kind)

@@ -8,9 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.columns import column_named
 from snapmart.functions.months import names_one_of
-from snapmart.functions.parsing import read_text
+from snapmart.functions.parsing import read_columns
 from snapmart.schema import require_columns, standard_name
 
 
@@ -23,9 +22,7 @@ def with_standard_names(raw: DataFrame) -> DataFrame:
 
 def blanks_as_null(raw: DataFrame) -> DataFrame:
     """Turn empty text into null, which a CSV file cannot tell apart anyway."""
-    return raw.withColumns(
-        {name: read_text(column_named(name)) for name, kind in raw.dtypes if kind == "string"}
-    )
+    return read_columns(raw, {name: kind for name, kind in raw.dtypes if kind == "string"})
 
 
 def bronze_rows(source: DataFrame, dates: Iterable[date]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions import delinquency
 from snapmart.functions.columns import all_that_hold, column_named
-from snapmart.functions.parsing import CENTS, read_as, read_float
+from snapmart.functions.parsing import CENTS, read_columns, read_float
 from snapmart.operators.bronze import blanks_as_null, with_standard_names
 from snapmart.schema import AMOUNT_COLUMNS, EXTRA_TYPES, REQUIRED_TYPES
 
@@ -24,12 +24,7 @@ def _parsed_columns(raw: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
 def conform(raw: DataFrame, types: Mapping[str, str] = FLOAT_MONEY) -> DataFrame:
     """Give the columns in `types` their type, unreadable values as null; pass the others on."""
     raw = with_standard_names(raw)
-    return raw.withColumns(
-        {
-            name: read_as(column_named(name).cast("string"), kind)
-            for name, kind in _parsed_columns(raw, types).items()
-        }
-    )
+    return read_columns(raw, _parsed_columns(raw, types))
 
 
 def conform_with_losses(raw: DataFrame, types: Mapping[str, str] = FLOAT_MONEY) -> DataFrame:

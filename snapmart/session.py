@@ -1,4 +1,7 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on.
+
+These settings only affect speed. The library gives the same results on any session.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes the written files and splits skewed join partitions.
-_SETTINGS = {
+_EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution sizes the written files and splits skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression triples the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+_ON_ONE_MACHINE = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Local files are cheap to open, so inputs of a few megabytes are worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Without Hadoop's native library, every checksum file and every rename starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -20,11 +36,13 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("snapmart").config(map={**_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and not context.getConf().contains(
-        "spark.sql.shuffle.partitions"
-    ):
-        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    builder = SparkSession.builder.appName("snapmart").config(map=_EVERYWHERE)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=_ON_ONE_MACHINE)
+    spark = builder.config(map=settings or {}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
     return spark
