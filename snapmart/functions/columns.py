@@ -29,8 +29,8 @@ def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = N
 
 
 def all_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """An array with the names of the true conditions, in their given order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    """The names of the true conditions in their given order, joined by commas; empty if none."""
+    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
 
 
 def clip(value: Column, low: float, high: float | Column) -> Column:

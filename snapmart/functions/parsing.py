@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from snapmart.functions.columns import column_named
 
 # The accepted formats. Spaces around a value are ignored.
-INTEGER_FORMAT = r"^ *[+-]?[0-9]+ *\z"
 NUMBER_FORMAT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 DATE_FORMAT = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 

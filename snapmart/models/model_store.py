@@ -9,8 +9,8 @@ from snapmart.sources.files import Files
 
 
 def save_model(spark: SparkSession, model: MLWritable, card: dict, path: str) -> None:
-    """Store `model` and its `card` below `path`."""
-    model.write().overwrite().save(f"{path}/model")
+    """Store `model` and its `card` below `path`, which must not hold a model yet."""
+    model.save(f"{path}/model")
     Files(spark, path).write_json(f"{path}/card.json", card)
 
 

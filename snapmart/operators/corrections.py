@@ -62,6 +62,11 @@ def winning_corrections(valid: DataFrame) -> DataFrame:
     return winners.select(*LOAN_MONTH_KEY, "winner.*")
 
 
+def winning_ids(valid: DataFrame) -> DataFrame:
+    """`winning_corrections` without the rows that they carry, which need not be shuffled then."""
+    return winning_corrections(valid.select(*LOAN_MONTH_KEY, "changed_at", "correction_id"))
+
+
 def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """Remove all `rows` of the loans and snapshots in `keys`, then add `replacements`."""
     kept = rows.join(keys.select(*LOAN_MONTH_KEY), LOAN_MONTH_KEY, "left_anti").to(rows.schema)

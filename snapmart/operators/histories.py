@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import clip, first_that_holds
-from snapmart.functions.months import date_array
+from snapmart.functions.months import month_index
 from snapmart.operators.panel import loan_history, month_after, month_before
+from snapmart.parameters import month_number
 
 
 def arrears_episodes(panel: DataFrame, last_date: date) -> DataFrame:
@@ -43,32 +43,36 @@ def arrears_episodes(panel: DataFrame, last_date: date) -> DataFrame:
     )
 
 
-def repayment_records(panel: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Each loan's latest state and, as `history`, one character for each of `dates`.
+def repayment_records(panel: DataFrame, start: date, end: date) -> DataFrame:
+    """Each loan's latest state and, as `history`, one character per month from `start` to `end`.
 
     A digit counts the missed installments, up to 9; `?` is a month whose days past due are unknown
     and `.` one in which the loan was not on the book.
     """
     digit = clip(F.col("installments_missed"), 0, 9).cast("string")
     mark = F.when(F.col("dpd").isNull(), "?").otherwise(digit)
-    latest = F.max_by(F.struct("Customer_ID", "mob", "balance", "dpd"), "snapshot_date")
-    history = F.transform(date_array(dates), lambda day: F.try_element_at("marks", day))
+    month = F.greatest(month_index("snapshot_date") - month_number(start), F.lit(-1))
+    gap_and_mark = F.lpad(mark, month - F.lag(month, 1, -1).over(loan_history()), ".")
+    whole_life = loan_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    length = month_number(end) - month_number(start) + 1
     return (
-        panel.groupBy("loan_id")
-        .agg(
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
-            latest.alias("latest"),
-            F.map_from_entries(F.collect_list(F.struct("snapshot_date", mark))).alias("marks"),
+        panel.withColumn("piece", gap_and_mark)
+        .withColumns(
+            {
+                "pieces": F.collect_list("piece").over(whole_life),
+                "first_date": F.min("snapshot_date").over(whole_life),
+                "last_date": F.max("snapshot_date").over(whole_life),
+            }
         )
+        .where(F.col("snapshot_date") == F.col("last_date"))
         .select(
             "loan_id",
-            "latest.Customer_ID",
+            "Customer_ID",
             "first_date",
             "last_date",
-            "latest.mob",
-            "latest.balance",
-            "latest.dpd",
-            F.array_join(history, "", null_replacement=".").alias("history"),
+            "mob",
+            "balance",
+            "dpd",
+            F.rpad(F.concat_ws("", "pieces"), length, ".").alias("history"),
         )
     )

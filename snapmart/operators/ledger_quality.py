@@ -42,7 +42,8 @@ def failing_rows(silver: DataFrame, repeated: DataFrame) -> DataFrame:
     return (
         silver.join(repeated, LOAN_MONTH_KEY, "left")
         .withColumn("failed_rules", computed_once(all_that_hold(_rules())))
-        .where(F.size("failed_rules") > 0)
+        .where(F.col("failed_rules") != "")
+        .withColumn("failed_rules", F.split("failed_rules", ","))
         .drop("key_rows")
     )
 

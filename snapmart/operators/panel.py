@@ -32,15 +32,13 @@ def loan_months(silver: DataFrame) -> DataFrame:
     """
     if "product" not in silver.columns:
         silver = silver.withColumn("product", F.lit(None).cast("string"))
-    values = F.struct(*PANEL_VALUES)
+    greatest = [F.max(name).alias(name) for name in PANEL_VALUES]
+    # The rows are all alike exactly if even the least of them has every greatest value.
+    conflicting = F.min(F.struct(*PANEL_VALUES)) != F.struct(*greatest)
     return (
         silver.where(F.col("loan_id").isNotNull())
         .groupBy(*LOAN_MONTH_KEY)
-        .agg(
-            *[F.max(name).alias(name) for name in PANEL_VALUES],
-            F.count("*").alias("row_count"),
-            (F.min(values) != F.max(values)).alias("conflicting"),
-        )
+        .agg(*greatest, F.count("*").alias("row_count"), conflicting.alias("conflicting"))
     )
 
 

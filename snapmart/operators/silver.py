@@ -35,7 +35,7 @@ def conform_with_losses(raw: DataFrame, types: Mapping[str, str] = FLOAT_MONEY)
     lost = {name: F.col(had) & column_named(name).isNull() for name, had in zip(parsed, had_text)}
     return (
         conform(raw.withColumns(had_text), types)
-        .withColumn("unreadable_columns", F.array_join(all_that_hold(lost), ","))
+        .withColumn("unreadable_columns", all_that_hold(lost))
         .drop(*had_text)
     )
 

@@ -83,16 +83,16 @@ def arrears_quantiles(
     )
 
 
-def heavy_borrowers(silver: DataFrame, share: float = 0.005) -> DataFrame:
+def heavy_borrowers(silver: DataFrame, share: float = 0.005, slack: float = 0.1) -> DataFrame:
     """The borrowers that hold at least `share` of all rows, found without a shuffle by borrower.
 
-    Every task keeps a frequent-items sketch of fixed size. `estimated_rows` is off by at most a
-    tenth of `share` of the rows. No borrower at or above `share` is missed, and none below eight
-    tenths of it is reported.
+    Every task keeps a frequent-items sketch of fixed size. `estimated_rows` is off by at most
+    `slack * share` of the rows. No borrower at or above `share` is missed, and none is reported
+    that falls short of it by more than twice that error. There are at most 2 / `share` rows.
     """
-    if not 0.0001 <= share <= 1:
-        raise ValueError("share must lie between 0.0001 and 1; count rarer borrowers exactly")
-    margin = share / 10
+    margin = share * slack
+    if not (margin >= 1e-5 and share <= 1 and 0 < slack <= 0.25):
+        raise ValueError("slack may be up to 0.25, and share * slack must be at least 0.00001")
     tracked, reported = math.ceil(4 / margin), math.ceil(2 / share)
     total = F.col("total_rows")
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
@@ -104,6 +104,8 @@ def heavy_borrowers(silver: DataFrame, share: float = 0.005) -> DataFrame:
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(Customer_ID, {tracked})").alias("sketch"),
         )
+        # With a key, an empty book has no group, rather than one group without a sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(top).alias("top"))
         .select(F.inline("top").alias("Customer_ID", "estimated_rows"), total)
         .where(F.col("estimated_rows") >= (share - margin) * total)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,39 +10,13 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.columns import column_named, first_that_holds, sum_if
 from snapmart.functions.months import names_one_of
-from snapmart.functions.parsing import (
-    INTEGER_FORMAT,
-    NUMBER_FORMAT,
-    read_as,
-    read_date,
-    read_int,
-    read_text,
-)
+from snapmart.functions.parsing import NUMBER_FORMAT, read_as, read_date, read_int, read_text
 from snapmart.parameters import STANDARD_LABEL
 from snapmart.schema import NUMBER_COLUMNS, REQUIRED_TYPES
 
 
-def _tally_values(
-    bronze: DataFrame, names: Sequence[str], classify: Callable[[str], Column], *also_by: Column
-) -> DataFrame:
-    """How many `rows` of each snapshot have each `value_class` under each `column_name`.
-
-    Rows are counted by their combination of classes, of which there are few, and only those counts
-    are unpivoted; unpivoting the rows themselves would multiply them by the number of columns.
-    """
-    classes = [classify(name).alias(f"class_{index}") for index, name in enumerate(names)]
-    by_column = [
-        F.struct(
-            F.lit(name.lower()).alias("column_name"), F.col(f"class_{index}").alias("value_class")
-        )
-        for index, name in enumerate(names)
-    ]
-    classified = bronze.select("snapshot_date", *also_by, *classes)
-    return (
-        classified.groupBy(classified.columns)
-        .agg(F.count("*").alias("rows"))
-        .select("*", F.inline(F.array(*by_column)))
-    )
+def _name_at_position(names: Sequence[str]) -> Column:
+    return F.lit([name.lower() for name in names])[F.col("position")].alias("column_name")
 
 
 def _count_class(value_class: str) -> Column:
@@ -54,25 +28,27 @@ def type_profile(bronze: DataFrame) -> DataFrame:
 
     A column whose `inferred_type` changes between snapshots shows that the source has drifted.
     """
-
-    def classify(name: str) -> Column:
-        text = column_named(name)
-        is_int = text.rlike(INTEGER_FORMAT) & text.try_cast("double").between(-(2**31), 2**31 - 1)
-        kinds = {
-            "null": text.isNull(),
-            "int": is_int,
-            "number": text.rlike(NUMBER_FORMAT),
-            "date": read_date(text).isNotNull(),
-        }
-        return first_that_holds(kinds, otherwise="text")
-
+    text = F.col("text")
+    digits_only = ~(text.contains(".") | text.contains("e") | text.contains("E"))
+    is_int = digits_only & text.try_cast("double").between(-(2**31), 2**31 - 1)
+    value_class = (
+        F.when(text.isNull(), "null")
+        # Whatever can begin a number or a date sorts before the letters, so most ids end here.
+        .when(text >= "A", "text")
+        .when(text.rlike(NUMBER_FORMAT), F.when(is_int, "int").otherwise("number"))
+        .when(read_date(text).isNotNull(), "date")
+        .otherwise("text")
+    )
     ints, numbers, dates = F.col("int_count"), F.col("number_count"), F.col("date_count")
     known = F.nullif(ints + numbers + dates + F.col("text_count"), F.lit(0))
     types = {"int": ints == known, "double": ints + numbers == known, "date": dates == known}
     names = [name for name, kind in bronze.dtypes if kind == "string"]
+    values = F.posexplode(F.array(*map(column_named, names))).alias("position", "text")
     return (
-        _tally_values(bronze, names, classify)
-        .groupBy("snapshot_date", "column_name")
+        bronze.select("snapshot_date", values)
+        .groupBy("snapshot_date", "position", value_class.alias("value_class"))
+        .agg(F.count("*").alias("rows"))
+        .groupBy("snapshot_date", _name_at_position(names))
         .agg(*map(_count_class, ("null", "int", "number", "date", "text")))
         .withColumn("inferred_type", first_that_holds(types, otherwise="string"))
     )
@@ -84,16 +60,21 @@ def zero_origins(bronze: DataFrame, label_mob: int = STANDARD_LABEL.mob) -> Data
     `filled_label_rows` counts the invented zeros in rows that become labels.
     """
 
-    def classify(name: str) -> Column:
+    def origin(name: str) -> Column:
         value = read_as(F.col(name), REQUIRED_TYPES[name])
         origins = {"unreadable": value.isNull() & F.col(name).isNotNull()}
         return first_that_holds({**origins, "missing": value.isNull(), "true_zero": value == 0})
 
     in_label_row = (read_int(F.col("installment_num")) == label_mob).alias("in_label_row")
     filled = F.col("value_class").isin("missing", "unreadable")
+    # Rows are counted by their combination of origins, of which there are few, and then unpivoted.
     return (
-        _tally_values(bronze, NUMBER_COLUMNS, classify, in_label_row)
-        .groupBy("snapshot_date", "column_name")
+        bronze.groupBy(
+            "snapshot_date", in_label_row, *[origin(name).alias(name) for name in NUMBER_COLUMNS]
+        )
+        .agg(F.count("*").alias("rows"))
+        .select("*", F.posexplode(F.array(*NUMBER_COLUMNS)).alias("position", "value_class"))
+        .groupBy("snapshot_date", _name_at_position(NUMBER_COLUMNS))
         .agg(
             *map(_count_class, ("missing", "unreadable", "true_zero")),
             sum_if(filled & F.col("in_label_row"), "rows").alias("filled_label_rows"),

@@ -17,7 +17,7 @@ from snapmart.operators.bronze import bronze_rows
 from snapmart.operators.ledger_quality import failing_rows, repeated_keys, rule_summary
 from snapmart.operators.spine import rejected_requests, requested_months, spine_table
 from snapmart.parameters import BAD_DPD
-from snapmart.plans.backfill import SnapshotReport
+from snapmart.plans.layers import SnapshotReport
 from snapmart.sources.lake import Lake
 from snapmart.sources.scratch import materialize, write_table
 

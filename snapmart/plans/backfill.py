@@ -5,34 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import date
-from typing import NamedTuple
 
 from snapmart.operators.silver import FLOAT_MONEY
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition, month_starts, parse_day
-from snapmart.plans import layers
+from snapmart.plans.layers import SnapshotReport, Source, build_gold, build_silver, ingest_bronze
 from snapmart.sources.lake import Lake
-from snapmart.sources.snapshot_table import MissingSnapshot, SnapshotTable
+from snapmart.sources.snapshot_table import MissingSnapshot
 
 log = logging.getLogger(__name__)
 
 
-class SnapshotReport(NamedTuple):
-    """What a run did with one snapshot of one layer: `action` is `built` or `kept`."""
-
-    layer: str
-    snapshot_date: date
-    action: str
-    rows: int
-
-
-def _to_build(table: SnapshotTable, inputs: Mapping[date, dict], resume: bool) -> list[date]:
-    done = table.receipts(inputs) if resume else {}
-    return [day for day in inputs if day not in done or done[day].built_from != inputs[day]]
-
-
 def backfill(
     lake: Lake,
-    source: layers.Source,
+    source: Source,
     start: str | date,
     end: str | date,
     definition: LabelDefinition = STANDARD_LABEL,
@@ -46,28 +31,14 @@ def backfill(
     that are complete are kept, unless the snapshot below them or the settings have changed since.
     """
     months = month_starts(start, end)
-
-    due = _to_build(lake.bronze, {day: {} for day in months}, resume)
-    built = {"bronze": layers.ingest_bronze(lake, source, due)}
-    bronze = lake.bronze.require(months)
-
-    inputs = {day: layers.silver_inputs(bronze[day], types) for day in months}
-    built["silver"] = layers.build_silver(lake, _to_build(lake.silver, inputs, resume), types)
-    silver = lake.silver.require(months)
-
-    inputs = {day: layers.gold_inputs(silver[day], definition) for day in months}
-    built["gold"] = layers.build_gold(lake, _to_build(lake.gold, inputs, resume), definition)
-    gold = lake.gold.receipts()
-    log.info("the label store holds %d rows", sum(receipt.rows for receipt in gold.values()))
-
     return [
-        SnapshotReport(layer, day, "built" if day in built[layer] else "kept", stored[day].rows)
-        for layer, stored in (("bronze", bronze), ("silver", silver), ("gold", gold))
-        for day in months
+        *ingest_bronze(lake, source, months, resume=resume),
+        *build_silver(lake, months, types, resume=resume),
+        *build_gold(lake, months, definition, resume=resume),
     ]
 
 
-def catch_up(lake: Lake, source: layers.Source, run_date: str | date) -> list[SnapshotReport]:
+def catch_up(lake: Lake, source: Source, run_date: str | date) -> list[SnapshotReport]:
     """Add the months after the last completed one, up to `run_date`, under that month's settings.
 
     Gold is written last, so its newest monthly snapshot marks how far the store is complete.

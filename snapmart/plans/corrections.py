@@ -4,56 +4,98 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from datetime import date, datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.months import is_one_of
 from snapmart.operators import corrections
 from snapmart.operators.label_versions import label_versions
 from snapmart.operators.labels import label_rows
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
-from snapmart.plans.layers import build_gold
+from snapmart.plans.layers import build_gold, definitions_in_use, types_in_use
 from snapmart.sources.lake import Lake
 from snapmart.sources.scratch import materialize, write_table
 
 log = logging.getLogger(__name__)
 
+_LEDGER = "bronze/corrections"
 
-class Merge(NamedTuple):
-    """The corrections that a merge applied, and the snapshots that they touched."""
+# Corrected keys are broadcast up to this size, each taking its id's length and a fixed overhead.
+BROADCAST_BYTES = 64 * 2**20
+_KEY_OVERHEAD_BYTES = 64
 
-    winners: DataFrame
-    dates: list[date]
 
+class Touch(NamedTuple):
+    """The corrections of one snapshot: a digest that changes with them, and their keys' size."""
 
-def touched_dates(winners: DataFrame) -> list[date]:
-    """The snapshots that valid corrections name, which are among those they were checked against."""
-    return sorted(day for (day,) in winners.select("snapshot_date").distinct().collect())
+    fingerprint: str
+    key_bytes: int
 
 
-def merge_corrections(lake: Lake, feed: DataFrame) -> Merge:
-    """Merge the feed into stored silver, and quarantine the corrections that cannot be applied.
+def touched_snapshots(winners: DataFrame) -> dict[date, Touch]:
+    """The snapshots that winning corrections name, oldest first."""
+    summary = winners.groupBy("snapshot_date").agg(
+        F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(F.xxhash64("correction_id")))),
+        F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES),
+    )
+    return {day: Touch(*touch) for day, *touch in sorted(summary.collect())}
+
+
+def merged_snapshots(
+    stored: DataFrame, winners: DataFrame, new_rows: DataFrame, key_bytes: int
+) -> DataFrame:
+    """`stored` with the keys of `winners` replaced by `new_rows`, laid out for writing.
 
-    Corrected rows carry their `correction_id`. Snapshots without a valid correction are neither
-    read nor written. Pass the whole feed each time: merging a correction again changes nothing,
-    and only the whole feed shows that a late arrival has already been overruled.
+    Few keys are broadcast, so the stored rows go from file to file without a shuffle. Many keys
+    are joined by shuffle, after which the rows have to be gathered into snapshots again.
+    """
+    if key_bytes <= BROADCAST_BYTES:
+        gathered = new_rows.hint("rebalance", "snapshot_date")
+        return corrections.replace_keys(stored, F.broadcast(winners), gathered)
+    return corrections.replace_keys(stored, winners, new_rows).hint("rebalance", "snapshot_date")
+
+
+def read_ledger(lake: Lake, dates: Iterable[date]) -> DataFrame:
+    """All valid corrections of the snapshots `dates` that any merge has been given."""
+    ledger = lake.spark.read.parquet(lake.path(_LEDGER), mergeSchema=True)
+    return ledger.where(is_one_of("snapshot_date", dates))
+
+
+def merge_corrections(lake: Lake, feed: DataFrame) -> list[date]:
+    """Merge corrections into stored silver and quarantine invalid ones; return the dates changed.
+
+    `feed` may be any part of the whole feed, in any order. Its corrections first join a ledger of
+    all that came before, so a late arrival cannot undo a newer change, and a snapshot that has been
+    rebuilt from bronze gets its corrections back. A snapshot is read and written only if it does
+    not hold its winning corrections yet. Corrected rows carry their `correction_id`.
     """
     stored = lake.silver.receipts()
-    write_table(corrections.invalid_corrections(feed, stored), lake.path("quarantine/corrections"))
-    valid = corrections.valid_corrections(feed, stored)
-    winners = materialize(corrections.winning_corrections(valid), "winning-corrections")
-    dates = touched_dates(winners)
-    log.info("corrections touch %d of %d snapshots", len(dates), len(stored))
-    if dates:
-        built_from = {day: stored[day].built_from for day in dates}
-        upserts = corrections.upserted_rows(winners, built_from[dates[0]]["types"])
-        merged = corrections.replace_keys(
-            lake.silver.read(dates), winners, upserts.hint("rebalance", "snapshot_date")
+    invalid = corrections.invalid_corrections(feed, stored)
+    write_table(invalid, lake.run_path("quarantine/corrections"))
+    corrections.valid_corrections(feed, stored).write.mode("append").parquet(lake.path(_LEDGER))
+
+    ledger = read_ledger(lake, stored)
+    touched = touched_snapshots(corrections.winning_ids(ledger))
+    inputs = {
+        day: {**stored[day].built_from, "corrections": touch.fingerprint}
+        for day, touch in touched.items()
+    }
+    due = {day: stored[day] for day in touched if not stored[day].covers(inputs[day])}
+    log.info("corrections change %d of %d snapshots", len(due), len(stored))
+    for types, days in types_in_use(due):
+        winners = corrections.winning_corrections(ledger.where(is_one_of("snapshot_date", days)))
+        merged = merged_snapshots(
+            lake.silver.read(days),
+            winners,
+            corrections.upserted_rows(winners, types),
+            sum(touched[day].key_bytes for day in days),
         )
-        lake.silver.replace(merged, dates, built_from)
-    return Merge(winners, dates)
+        lake.silver.replace(merged, days, inputs)
+    return list(due)
 
 
 def with_correction_id(layer: DataFrame) -> DataFrame:
@@ -63,23 +105,31 @@ def with_correction_id(layer: DataFrame) -> DataFrame:
     return layer.withColumn("correction_id", F.lit(None).cast("long"))
 
 
-def refresh_labels(
-    lake: Lake, merge: Merge, definition: LabelDefinition = STANDARD_LABEL
-) -> DataFrame:
-    """Rebuild the gold snapshots that `merge` touched; return the labels that changed.
+def refresh_labels(lake: Lake) -> DataFrame:
+    """After `merge_corrections`, rebuild the gold snapshots that lag; return the changed labels.
 
-    The changes are stored first, as a new partition of `gold/label_changes`, so that users of the
-    label store hear of every change even if the job stops halfway.
+    Each snapshot keeps its label definition. The changes are stored first, as a new partition of
+    `gold/label_changes`, so that users of the label store hear of them even if the job then stops.
     """
-    touched = F.col("snapshot_date").isin(merge.dates)
-    before = lake.gold.read().where(touched)
-    after = label_rows(lake.silver.read().where(touched), definition)
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    gold = lake.gold.receipts()
+    silver = lake.silver.require(gold)
+    stale = {
+        day: receipt
+        for day, receipt in gold.items()
+        if not receipt.covers({"silver": silver[day].version})
+    }
+    before = lake.gold.scan(gold).where(is_one_of("snapshot_date", stale))
+    relabelled = [
+        label_rows(lake.silver.read(days), definition)
+        for definition, days in definitions_in_use(stale)
+    ]
+    after = reduce(DataFrame.union, relabelled) if stale else before
+    winners = corrections.winning_ids(read_ledger(lake, stale))
     changes = write_table(
-        corrections.label_changes(before, after, merge.winners),
-        lake.path(f"gold/label_changes/refreshed_at={stamp}"),
+        corrections.label_changes(before, after, winners), lake.run_path("gold/label_changes")
     )
-    build_gold(lake, merge.dates, definition)
+    for definition, days in definitions_in_use(stale):
+        build_gold(lake, days, definition)
     return changes
 
 

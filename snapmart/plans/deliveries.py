@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -18,9 +18,7 @@ from snapmart.operators.deliveries import (
     rejected_lines,
     snapshot_differences,
 )
-from snapmart.operators.silver import FLOAT_MONEY
-from snapmart.parameters import STANDARD_LABEL, LabelDefinition
-from snapmart.plans.layers import build_gold, build_silver
+from snapmart.plans.layers import SnapshotReport, rebuild_from_bronze
 from snapmart.sources.lake import Lake
 from snapmart.sources.scratch import materialize, write_table
 from snapmart.sources.snapshot_table import overwrite_partitions
@@ -38,17 +36,17 @@ def _lines_of(lines: DataFrame, files: list[Row]) -> DataFrame:
 
 
 def _write_per_delivery(rows: DataFrame, path: str) -> DataFrame:
-    overwrite_partitions(rows.hint("rebalance", "delivery_id"), path, "delivery_id")
+    """Lines arrive file by file, so they are written where they lie, without a shuffle."""
+    overwrite_partitions(rows, path, "delivery_id")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def _screen(
-    lake: Lake, deliveries: DataFrame, lines: DataFrame, dates: Iterable[date]
-) -> DataFrame:
-    """Store the verdict on every file and quarantine the accepted files' broken lines."""
-    checked = write_table(check_deliveries(deliveries, dates), lake.path("audit/deliveries"))
+def _record_verdicts(lake: Lake, deliveries: DataFrame, dates: Iterable[date]) -> DataFrame:
+    return write_table(check_deliveries(deliveries, dates), lake.run_path("audit/deliveries"))
+
+
+def _quarantine_broken_lines(lake: Lake, checked: DataFrame, lines: DataFrame) -> None:
     _write_per_delivery(rejected_lines(checked, lines), lake.path("quarantine/delivery_lines"))
-    return checked
 
 
 def ingest_deliveries(
@@ -58,7 +56,8 @@ def ingest_deliveries(
 
     Superseded files are kept too, and no snapshot of the layers changes.
     """
-    checked = _screen(lake, deliveries, lines, dates)
+    checked = _record_verdicts(lake, deliveries, dates)
+    _quarantine_broken_lines(lake, checked, lines)
     return _write_per_delivery(delivered_rows(checked, lines), lake.path("bronze/deliveries"))
 
 
@@ -75,35 +74,34 @@ def preview_redeliveries(
 def land_redeliveries(
     lake: Lake, deliveries: DataFrame, lines: DataFrame, dates: Iterable[date]
 ) -> list[date]:
-    """Replace bronze snapshots by their latest accepted files; return the dates replaced.
+    """Make each date's latest accepted file its bronze snapshot; return the dates that have one.
 
     Each snapshot gets exactly the columns of its file, plus `line_id` and `delivery_id` to trace a
-    row back. A file without sound lines empties its snapshot.
+    row back. A file without sound lines empties its snapshot. A file that has landed before is not
+    read again.
     """
-    checked = _screen(lake, deliveries, lines, dates)
+    checked = _record_verdicts(lake, deliveries, dates)
+    latest = _latest_files(checked)
+    inputs = {file.snapshot_date: {"delivery": file.delivery_id} for file in latest}
+    landed = {day for day, kept in lake.bronze.receipts(inputs).items() if kept.covers(inputs[day])}
+    due = [file for file in latest if file.snapshot_date not in landed]
+    _quarantine_broken_lines(lake, checked, _lines_of(lines, due))
     layouts = defaultdict(list)
-    for file in _latest_files(checked):
+    for file in due:
         log.info("delivery %d replaces snapshot %s", file.delivery_id, file.snapshot_date)
         layouts[tuple(file.extra)].append(file)
 
-    def land(extras: tuple[str, ...]) -> dict[date, int]:
+    def land(extras: tuple[str, ...]) -> None:
         files = layouts[extras]
         rows = delivered_rows(checked, _lines_of(lines, files), extras)
         days = [file.snapshot_date for file in files]
-        return lake.bronze.replace(rows.hint("rebalance", "snapshot_date"), days)
+        lake.bronze.replace(rows.hint("rebalance", "snapshot_date"), days, inputs)
 
-    return sorted(day for counts in run_side_by_side(lake.spark, land, layouts) for day in counts)
+    run_side_by_side(lake.spark, land, layouts)
+    return sorted(inputs)
 
 
-def apply_redeliveries(
-    lake: Lake,
-    deliveries: DataFrame,
-    lines: DataFrame,
-    definition: LabelDefinition = STANDARD_LABEL,
-    types: Mapping[str, str] = FLOAT_MONEY,
-) -> list[date]:
-    """Replace the lake's redelivered snapshots in all three layers; return their dates."""
-    replaced = land_redeliveries(lake, deliveries, lines, lake.bronze.receipts())
-    build_silver(lake, replaced, types)
-    build_gold(lake, replaced, definition)
-    return replaced
+def apply_redeliveries(lake: Lake, deliveries: DataFrame, lines: DataFrame) -> list[SnapshotReport]:
+    """Replace the lake's redelivered snapshots in bronze, and rebuild their silver and gold."""
+    dates = land_redeliveries(lake, deliveries, lines, lake.bronze.receipts())
+    return rebuild_from_bronze(lake, dates)

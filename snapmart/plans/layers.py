@@ -1,7 +1,8 @@
 """Build snapshots of one layer from the layer below.
 
 Each step takes any number of dates and runs as one Spark job over all of them. Running it again
-replaces the same snapshots and leaves the others alone.
+replaces the same snapshots and leaves the others alone. With `resume`, a snapshot that is complete
+is kept, unless the snapshot below it or the settings have changed since it was built.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -29,72 +31,140 @@ log = logging.getLogger(__name__)
 Source = str | CsvExport | DataFrame
 
 
-def silver_inputs(bronze: Receipt, types: Mapping[str, str]) -> dict:
-    """What a silver snapshot depends on. It is out of date once this differs from its receipt."""
-    return {"bronze": bronze.version, "types": dict(types)}
+class SnapshotReport(NamedTuple):
+    """What a run did with one snapshot of one layer: `action` is `built` or `kept`."""
 
+    layer: str
+    snapshot_date: date
+    action: str
+    rows: int
 
-def gold_inputs(silver: Receipt, definition: LabelDefinition) -> dict:
-    """What a gold snapshot depends on. It is out of date once this differs from its receipt."""
-    return {"silver": silver.version, "definition": asdict(definition)}
 
+def _build(
+    lake: Lake,
+    layer: str,
+    inputs: Mapping[date, dict],
+    rows_of: Callable[[list[date]], DataFrame],
+    resume: bool,
+) -> list[SnapshotReport]:
+    """Write `rows_of` the dates that are due. `inputs` says what each snapshot depends on."""
+    table = lake.layers[layer]
+    stored = table.receipts(inputs) if resume else {}
+    kept = {day: receipt.rows for day, receipt in stored.items() if receipt.covers(inputs[day])}
+    due = [day for day in inputs if day not in kept]
+    built = table.replace(rows_of(due), due, inputs) if due else {}
+    return [
+        SnapshotReport(layer, day, "kept" if day in kept else "built", rows)
+        for day, rows in sorted({**kept, **built}.items())
+    ]
 
-def _inputs(layer: SnapshotTable, dates: Iterable[str | date]) -> dict[date, Receipt]:
+
+def _require(layer: SnapshotTable, dates: Iterable[str | date]) -> dict[date, Receipt]:
     receipts = layer.require(map(parse_day, dates))
     for day, receipt in receipts.items():
-        log.info("reading %d rows from %s", receipt.rows, layer.folder(day))
+        log.info("found %d rows in %s", receipt.rows, layer.folder(day))
     return receipts
 
 
-def ingest_bronze(lake: Lake, source: Source, dates: Iterable[str | date]) -> dict[date, int]:
-    """Copy the snapshots `dates` from the source, in one pass; return their row counts."""
-    dates = [parse_day(day) for day in dates]
-    if not dates:
-        return {}
-    rows = bronze_rows(read_export(lake.spark, source), dates)
-    # Without the rebalance every task would write a small file for every snapshot it meets.
-    return lake.bronze.replace(rows.hint("rebalance", "snapshot_date"), dates)
+def _grouped(values: Mapping[date, dict]) -> list[tuple[dict, list[date]]]:
+    """Each distinct value with the dates that have it."""
+    groups = defaultdict(list)
+    for day, value in values.items():
+        groups[json.dumps(value)].append(day)
+    return [(values[days[0]], days) for days in groups.values()]
+
+
+def ingest_bronze(
+    lake: Lake, source: Source, dates: Iterable[str | date], *, resume: bool = False
+) -> list[SnapshotReport]:
+    """Copy the snapshots `dates` from the source, in one pass."""
+
+    def rows_of(days: list[date]) -> DataFrame:
+        # Without the rebalance every task would write a small file for every snapshot it meets.
+        return bronze_rows(read_export(lake.spark, source), days).hint("rebalance", "snapshot_date")
+
+    return _build(lake, "bronze", {parse_day(day): {} for day in dates}, rows_of, resume)
 
 
 def build_silver(
-    lake: Lake, dates: Iterable[str | date], types: Mapping[str, str] = FLOAT_MONEY
-) -> dict[date, int]:
-    """Build the silver snapshots `dates` from stored bronze; return their row counts.
+    lake: Lake,
+    dates: Iterable[str | date],
+    types: Mapping[str, str] = FLOAT_MONEY,
+    *,
+    resume: bool = False,
+) -> list[SnapshotReport]:
+    """Build the silver snapshots `dates` from stored bronze.
 
     Bronze files hold one snapshot each, so nothing is shuffled. Snapshots with different columns
     are built by separate jobs, or the zero fill would invent values for columns a snapshot lacks.
     """
-    bronze = _inputs(lake.bronze, dates)
-    built_from = {day: silver_inputs(receipt, types) for day, receipt in bronze.items()}
-    layouts = defaultdict(list)
-    for day, receipt in bronze.items():
-        layouts[json.dumps(receipt.schema)].append(day)
+    bronze = _require(lake.bronze, dates)
+
+    def rows_of(days: list[date]) -> DataFrame:
+        return silver_rows(lake.bronze.scan({day: bronze[day] for day in days}), types)
 
-    def build(days: list[date]) -> dict[date, int]:
-        return lake.silver.replace(silver_rows(lake.bronze.read(days), types), days, built_from)
+    def build(days: list[date]) -> list[SnapshotReport]:
+        inputs = {day: {"bronze": bronze[day].version, "types": dict(types)} for day in days}
+        return _build(lake, "silver", inputs, rows_of, resume)
 
-    written = run_side_by_side(lake.spark, build, layouts.values())
-    return dict(sorted(entry for counts in written for entry in counts.items()))
+    layouts = _grouped({day: receipt.schema for day, receipt in bronze.items()})
+    reports = run_side_by_side(lake.spark, build, [days for _, days in layouts])
+    return sorted(entry for report in reports for entry in report)
 
 
 def load_silver(
     lake: Lake, source: Source, dates: Iterable[str | date], types: Mapping[str, str] = FLOAT_MONEY
-) -> dict[date, int]:
-    """Build silver straight from the source, where no raw copy is wanted; return the row counts."""
-    dates = [parse_day(day) for day in dates]
-    bronze = bronze_rows(read_export(lake.spark, source), dates)
-    rows = silver_rows(bronze, types).hint("rebalance", "snapshot_date")
-    return lake.silver.replace(rows, dates, dict.fromkeys(dates, {"types": dict(types)}))
+) -> list[SnapshotReport]:
+    """Build silver straight from the source, where no raw copy is wanted."""
+
+    def rows_of(days: list[date]) -> DataFrame:
+        bronze = bronze_rows(read_export(lake.spark, source), days)
+        return silver_rows(bronze, types).hint("rebalance", "snapshot_date")
+
+    inputs = {parse_day(day): {"types": dict(types)} for day in dates}
+    return _build(lake, "silver", inputs, rows_of, resume=False)
 
 
 def build_gold(
-    lake: Lake, dates: Iterable[str | date], definition: LabelDefinition = STANDARD_LABEL
-) -> dict[date, int]:
-    """Build the labels of the snapshots `dates` from stored silver; return their row counts."""
-    silver = _inputs(lake.silver, dates)
-    if not silver:
-        return {}
-    built_from = {day: gold_inputs(receipt, definition) for day, receipt in silver.items()}
-    # Labels are a sliver of silver, so gathering them into files of a good size is cheap.
-    labels = label_rows(lake.silver.read(silver), definition).hint("rebalance", "snapshot_date")
-    return lake.gold.replace(labels, silver, built_from)
+    lake: Lake,
+    dates: Iterable[str | date],
+    definition: LabelDefinition = STANDARD_LABEL,
+    *,
+    resume: bool = False,
+) -> list[SnapshotReport]:
+    """Build the labels of the snapshots `dates` from stored silver."""
+    silver = _require(lake.silver, dates)
+
+    def rows_of(days: list[date]) -> DataFrame:
+        labels = label_rows(lake.silver.scan({day: silver[day] for day in days}), definition)
+        # Labels are a sliver of silver, so gathering them into files of a good size is cheap.
+        return labels.hint("rebalance", "snapshot_date")
+
+    inputs = {
+        day: {"silver": receipt.version, "definition": asdict(definition)}
+        for day, receipt in silver.items()
+    }
+    report = _build(lake, "gold", inputs, rows_of, resume)
+    log.info("the label store holds %d rows", lake.gold.row_count())
+    return report
+
+
+def types_in_use(silver: Mapping[date, Receipt]) -> list[tuple[dict, list[date]]]:
+    """The column types that these silver snapshots were built with, each with its dates."""
+    return _grouped({day: receipt.built_from["types"] for day, receipt in silver.items()})
+
+
+def definitions_in_use(gold: Mapping[date, Receipt]) -> list[tuple[LabelDefinition, list[date]]]:
+    """The definitions that these gold snapshots were built with, each with its dates."""
+    groups = _grouped({day: receipt.built_from["definition"] for day, receipt in gold.items()})
+    return [(LabelDefinition(**definition), days) for definition, days in groups]
+
+
+def rebuild_from_bronze(lake: Lake, dates: Iterable[date]) -> list[SnapshotReport]:
+    """Bring silver and gold up to date with bronze, each snapshot under the settings it had."""
+    dates, report = list(dates), []
+    for types, days in types_in_use(lake.silver.require(dates)):
+        report += build_silver(lake, days, types, resume=True)
+    for definition, days in definitions_in_use(lake.gold.require(dates)):
+        report += build_gold(lake, days, definition, resume=True)
+    return report

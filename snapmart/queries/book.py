@@ -1,13 +1,16 @@
-"""The loan system's tables in one folder, and the layers of the standard run over them."""
+"""The loan book as the queries see it: one folder with the loan system's tables, a lake or both."""
 
 from __future__ import annotations
 
+from datetime import date
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.operators.bronze import bronze_rows
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import silver_rows
-from snapmart.parameters import STANDARD_MONTHS
+from snapmart.parameters import STANDARD_MONTHS, month_starts
 from snapmart.plans.backfill import backfill
 from snapmart.plans.layers import load_silver
 from snapmart.sources.lake import Lake
@@ -18,13 +21,25 @@ from snapmart.sources.scratch import scratch_path
 class LoanBook:
     """The Parquet tables `<data_dir>/<name>.parquet`; the README lists their names and columns.
 
-    `bronze`, `silver` and `panel` are lazy views: a report that uses one reads and parses only the
-    source columns that it needs. The methods ending in `lake` store layers in a new scratch lake.
+    If `data_dir` is also the root of a lake, `bronze`, `silver` and `panel` read its stored monthly
+    snapshots. Otherwise they are lazy views of the source, so a report parses only the columns that
+    it needs. The methods ending in `lake` build layers in a new scratch lake.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._lake = Lake(spark, data_dir)
+
+    @cached_property
+    def _stored_months(self) -> list[date]:
+        return [day for day in self._lake.silver.dates() if day.day == 1]
+
+    @cached_property
+    def months(self) -> tuple[date, ...]:
+        """The months to report on: the span of the stored lake, or else the standard ones."""
+        stored = self._stored_months
+        return month_starts(stored[0], stored[-1]) if stored else STANDARD_MONTHS
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -47,9 +62,16 @@ class LoanBook:
         return write_csv(self.snapshots(), scratch_path(self.spark, "export"))
 
     def bronze(self) -> DataFrame:
-        return bronze_rows(self.snapshots(), STANDARD_MONTHS)
+        if self._stored_months:
+            return self._lake.bronze.read(self.months)
+        return bronze_rows(self.snapshots(), self.months)
 
     def silver(self) -> DataFrame:
+        if self._stored_months:
+            return self._lake.silver.read(self.months)
+        return self.uncorrected_silver()
+
+    def uncorrected_silver(self) -> DataFrame:
         return silver_rows(self.bronze())
 
     def panel(self) -> DataFrame:
@@ -61,11 +83,11 @@ class LoanBook:
     def silver_lake(self) -> Lake:
         """A lake with only the silver layer, for jobs that read nothing else."""
         lake = self.empty_lake()
-        load_silver(lake, self.snapshots(), STANDARD_MONTHS)
+        load_silver(lake, self.snapshots(), self.months)
         return lake
 
     def backfilled_lake(self) -> Lake:
         """A lake with all three layers."""
         lake = self.empty_lake()
-        backfill(lake, self.snapshots(), STANDARD_MONTHS[0], STANDARD_MONTHS[-1])
+        backfill(lake, self.snapshots(), self.months[0], self.months[-1])
         return lake

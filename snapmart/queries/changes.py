@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapmart.operators.deliveries import check_deliveries, delivery_report
-from snapmart.parameters import STANDARD_MONTHS
 from snapmart.plans import corrections, deliveries
 from snapmart.plans.layers import build_gold, build_silver
 from snapmart.queries.book import LoanBook
@@ -17,21 +16,22 @@ from snapmart.sources.scratch import scratch_path
 
 def delivery_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file is accepted, and which one counts for its snapshot."""
-    files, lines = LoanBook(spark, data_dir).deliveries()
-    return delivery_report(check_deliveries(files, STANDARD_MONTHS), lines)
+    book = LoanBook(spark, data_dir)
+    files, lines = book.deliveries()
+    return delivery_report(check_deliveries(files, book.months), lines)
 
 
 def delivery_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted files' lines as bronze rows, whatever their headers; broken ones set aside."""
     book = LoanBook(spark, data_dir)
-    return deliveries.ingest_deliveries(book.empty_lake(), *book.deliveries(), STANDARD_MONTHS)
+    return deliveries.ingest_deliveries(book.empty_lake(), *book.deliveries(), book.months)
 
 
 def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra columns read back from a silver layer whose snapshots each have different ones."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    landed = deliveries.land_redeliveries(lake, *book.deliveries(), STANDARD_MONTHS)
+    landed = deliveries.land_redeliveries(lake, *book.deliveries(), book.months)
     build_silver(lake, landed)
     shown = StructType.fromDDL(
         "line_id long, loan_id string, snapshot_date date, mob int, dpd int,"
@@ -43,7 +43,7 @@ def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that the redelivered snapshots would add, remove or change."""
     book = LoanBook(spark, data_dir)
-    return deliveries.preview_redeliveries(book.bronze(), *book.deliveries(), STANDARD_MONTHS)
+    return deliveries.preview_redeliveries(book.bronze(), *book.deliveries(), book.months)
 
 
 def snapshot_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +66,17 @@ def corrections_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that appear, vanish or flip when the store is refreshed after corrections."""
     book = LoanBook(spark, data_dir)
     lake = book.silver_lake()
-    build_gold(lake, STANDARD_MONTHS)
-    return corrections.refresh_labels(lake, corrections.merge_corrections(lake, book.corrections()))
+    build_gold(lake, book.months)
+    corrections.merge_corrections(lake, book.corrections())
+    return corrections.refresh_labels(lake)
 
 
 def label_store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store as it stood at the start of 2024-06-15, with the corrections made by then."""
     book = LoanBook(spark, data_dir)
-    moment = datetime(2024, 6, 15)
-    return corrections.labels_as_of(book.silver(), book.corrections(), STANDARD_MONTHS, moment)
+    return corrections.labels_as_of(
+        book.uncorrected_silver(), book.corrections(), book.months, datetime(2024, 6, 15)
+    )
 
 
 def label_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +84,5 @@ def label_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     path = scratch_path(spark, "label-versions")
     return corrections.write_label_versions(
-        book.silver(), book.corrections(), STANDARD_MONTHS, path
+        book.uncorrected_silver(), book.corrections(), book.months, path
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.operators import borrowers, curves, definitions, labels
 from snapmart.operators.refinancing import loan_families
-from snapmart.parameters import STANDARD_MONTHS
 from snapmart.plans.label_sets import build_label_sets
 from snapmart.queries.book import LoanBook
 from snapmart.sources.scratch import scratch_path
@@ -58,7 +57,7 @@ def multi_definition_label_store(spark: SparkSession, data_dir: str) -> DataFram
     book = LoanBook(spark, data_dir)
     requested = labels.requested_definitions(book.table("label_definitions"))
     path = scratch_path(spark, "label-sets")
-    return build_label_sets(book.silver(), requested, STANDARD_MONTHS, path)
+    return build_label_sets(book.silver(), requested, book.months, path)
 
 
 def ever_bad_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import conform_with_losses, decimal_against_float
-from snapmart.parameters import STANDARD_MONTHS, LabelDefinition, month_starts
+from snapmart.parameters import LabelDefinition, month_starts
 from snapmart.plans.audits import plan_requests
 from snapmart.plans.backfill import backfill, catch_up
 from snapmart.plans.layers import build_gold, build_silver, ingest_bronze
 from snapmart.queries.book import LoanBook
 from snapmart.sources.scratch import scratch_path
 
-FIRST_MONTH, LAST_MONTH = STANDARD_MONTHS[0], STANDARD_MONTHS[-1]
-
 
 def label_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after a backfill of 24 months from CSV through bronze, silver and gold."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    backfill(lake, book.csv_export(), FIRST_MONTH, LAST_MONTH)
+    backfill(lake, book.csv_export(), book.months[0], book.months[-1])
     return lake.gold.read()
 
 
@@ -28,15 +26,15 @@ def bronze_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first month's bronze snapshot, copied from CSV as a scheduled run would."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    ingest_bronze(lake, book.csv_export(), [FIRST_MONTH])
-    return lake.bronze.read([FIRST_MONTH])
+    ingest_bronze(lake, book.csv_export(), book.months[:1])
+    return lake.bronze.read(book.months[:1])
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze layer: the CSV export split into raw monthly snapshots."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    ingest_bronze(lake, book.csv_export(), STANDARD_MONTHS)
+    ingest_bronze(lake, book.csv_export(), book.months)
     return lake.bronze.read()
 
 
@@ -44,8 +42,8 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver layer, built from stored bronze: typed rows with their days past due."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    ingest_bronze(lake, book.snapshots(), STANDARD_MONTHS)
-    build_silver(lake, STANDARD_MONTHS)
+    ingest_bronze(lake, book.snapshots(), book.months)
+    build_silver(lake, book.months)
     return lake.silver.read()
 
 
@@ -53,18 +51,19 @@ def silver_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's silver snapshot, built and then rebuilt on its own."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    ingest_bronze(lake, book.snapshots(), STANDARD_MONTHS)
-    build_silver(lake, [LAST_MONTH])
-    build_silver(lake, [LAST_MONTH])
-    return lake.silver.read([LAST_MONTH])
+    ingest_bronze(lake, book.snapshots(), book.months)
+    build_silver(lake, book.months[-1:])
+    build_silver(lake, book.months[-1:])
+    return lake.silver.read(book.months[-1:])
 
 
 def gold_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's labels, built and then rebuilt on their own."""
-    lake = LoanBook(spark, data_dir).silver_lake()
-    build_gold(lake, [LAST_MONTH])
-    build_gold(lake, [LAST_MONTH])
-    return lake.gold.read([LAST_MONTH])
+    book = LoanBook(spark, data_dir)
+    lake = book.silver_lake()
+    build_gold(lake, book.months[-1:])
+    build_gold(lake, book.months[-1:])
+    return lake.gold.read(book.months[-1:])
 
 
 def gold_relabel(spark: SparkSession, data_dir: str) -> DataFrame:

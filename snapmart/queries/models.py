@@ -12,7 +12,7 @@ from snapmart.models.repayment_clusters import cluster_patterns, repayment_patte
 from snapmart.models.vintage_factors import fit_vintage_factors
 from snapmart.operators import transitions
 from snapmart.operators.curves import bad_rate_by_vintage
-from snapmart.parameters import STANDARD_MONTHS, month_starts
+from snapmart.parameters import month_starts
 from snapmart.queries.book import LoanBook
 from snapmart.sources.scratch import materialize, scratch_path, write_table
 
@@ -23,12 +23,14 @@ TRAINING_CUTOFF = date(2024, 1, 1)
 
 def eventual_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and band, the chance that a loan ever reaches 90 days past due."""
-    return transitions.default_probabilities(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS[-1])
+    book = LoanBook(spark, data_dir)
+    return transitions.default_probabilities(book.panel(), book.months[-1])
 
 
 def delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest book rolled forward twelve months through the observed moves between bands."""
-    return transitions.forecast_buckets(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS[-1])
+    book = LoanBook(spark, data_dir)
+    return transitions.forecast_buckets(book.panel(), book.months[-1])
 
 
 def vintage_quality_factors(spark: SparkSession, data_dir: str) -> DataFrame:

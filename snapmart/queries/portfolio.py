@@ -14,7 +14,6 @@ from snapmart.operators import (
     transitions,
 )
 from snapmart.operators.labels import labelled_rows
-from snapmart.parameters import STANDARD_MONTHS
 from snapmart.queries.book import LoanBook
 from snapmart.sources.scratch import scratch_path, write_table
 
@@ -26,7 +25,8 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_first_bad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of loans never yet bad by month on book, allowing for young and closed loans."""
-    return curves.survival_curve(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS[0])
+    book = LoanBook(spark, data_dir)
+    return curves.survival_curve(book.panel(), book.months[0])
 
 
 def bad_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def delinquency_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans move between those bands from each month to the next."""
-    return transitions.roll_rates(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS[-1])
+    book = LoanBook(spark, data_dir)
+    return transitions.roll_rates(book.panel(), book.months[-1])
 
 
 def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +58,20 @@ def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from each snapshot to the next: loans that entered, left and stayed."""
-    return portfolio.balance_bridge(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS)
+    book = LoanBook(spark, data_dir)
+    return portfolio.balance_bridge(book.panel(), book.months)
 
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's spells of arrears, with their length, depth and outcome."""
-    return histories.arrears_episodes(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS[-1])
+    book = LoanBook(spark, data_dir)
+    return histories.arrears_episodes(book.panel(), book.months[-1])
 
 
 def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per loan with its latest state and its 24-month repayment record."""
-    return histories.repayment_records(LoanBook(spark, data_dir).panel(), STANDARD_MONTHS)
+    book = LoanBook(spark, data_dir)
+    return histories.repayment_records(book.panel(), book.months[0], book.months[-1])
 
 
 def customer_cross_default(spark: SparkSession, data_dir: str) -> DataFrame:

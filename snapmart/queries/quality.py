@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.operators import label_quality, ledger_quality, source_quality
 from snapmart.operators.labels import label_rows
-from snapmart.parameters import STANDARD_MONTHS
 from snapmart.plans.audits import check_silver, reconcile_counts
 from snapmart.queries.book import LoanBook
 from snapmart.sources.scratch import scratch_path
@@ -24,13 +23,14 @@ def zero_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that the monthly backfill leaves out, and why."""
-    return source_quality.dropped_rows(LoanBook(spark, data_dir).snapshots(), STANDARD_MONTHS)
+    book = LoanBook(spark, data_dir)
+    return source_quality.dropped_rows(book.snapshots(), book.months)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the source through the three stored layers, per snapshot and in all."""
     book = LoanBook(spark, data_dir)
-    return reconcile_counts(book.backfilled_lake(), book.snapshots(), STANDARD_MONTHS)
+    return reconcile_counts(book.backfilled_lake(), book.snapshots(), book.months)
 
 
 def silver_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,12 @@ def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loan has exactly one label, and why not."""
-    return label_quality.coverage_by_loan(LoanBook(spark, data_dir).silver(), STANDARD_MONTHS[-1])
+    book = LoanBook(spark, data_dir)
+    return label_quality.coverage_by_loan(book.silver(), book.months[-1])
 
 
 def label_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's bad rate against the half year before it."""
-    labels = label_rows(LoanBook(spark, data_dir).silver())
-    return label_quality.bad_rate_drift(labels, STANDARD_MONTHS)
+    book = LoanBook(spark, data_dir)
+    labels = label_rows(book.silver())
+    return label_quality.bad_rate_drift(labels, book.months)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.parameters import STANDARD_MONTHS
 from snapmart.plans.corrections import with_correction_id
 from snapmart.plans.layers import build_gold
 from snapmart.queries.book import LoanBook
@@ -18,7 +17,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze layer, landed from CSV files as they arrive, each row exactly once."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: stream_bronze(lake, rows, STANDARD_MONTHS), as_csv=True)
+    replay(book.snapshots(), lambda rows: stream_bronze(lake, rows, book.months), as_csv=True)
     return lake.bronze.read()
 
 
@@ -26,7 +25,7 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store, kept up to date together with silver as rows arrive."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: stream_labels(lake, rows, STANDARD_MONTHS))
+    replay(book.snapshots(), lambda rows: stream_labels(lake, rows, book.months))
     return lake.gold.read()
 
 
@@ -34,8 +33,8 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backfilled label store after the correction feed has been applied as it arrived."""
     book = LoanBook(spark, data_dir)
     lake = book.silver_lake()
-    build_gold(lake, STANDARD_MONTHS)
-    replay(book.corrections(), lambda feed: stream_label_corrections(lake, feed, STANDARD_MONTHS))
+    build_gold(lake, book.months)
+    replay(book.corrections(), lambda feed: stream_label_corrections(lake, feed, book.months))
     return with_correction_id(lake.gold.read())
 
 
@@ -43,7 +42,7 @@ def stream_bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-rate curve, as published after the last batch of rows."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: monitors.stream_curve(lake, rows, STANDARD_MONTHS))
+    replay(book.snapshots(), lambda rows: monitors.stream_curve(lake, rows, book.months))
     return monitors.CURVE.read(lake)
 
 
@@ -51,7 +50,7 @@ def stream_loan_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that have ever been bad with their latest state, from rows in any order."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: monitors.stream_watchlist(lake, rows, STANDARD_MONTHS))
+    replay(book.snapshots(), lambda rows: monitors.stream_watchlist(lake, rows, book.months))
     return monitors.WATCHLIST.read(lake)
 
 
@@ -59,7 +58,7 @@ def stream_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label beside the loan's final outcome, matched as soon as both had arrived."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: monitors.stream_outcomes(lake, rows, STANDARD_MONTHS))
+    replay(book.snapshots(), lambda rows: monitors.stream_outcomes(lake, rows, book.months))
     return monitors.read_outcomes(lake)
 
 
@@ -69,6 +68,6 @@ def stream_correction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = book.empty_lake()
     replay(
         book.corrections(),
-        lambda feed: monitors.stream_correction_activity(lake, feed, STANDARD_MONTHS),
+        lambda feed: monitors.stream_correction_activity(lake, feed, book.months),
     )
     return monitors.CORRECTION_WINDOWS.read(lake)

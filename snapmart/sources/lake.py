@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 from snapmart.sources.snapshot_table import SnapshotTable
@@ -23,5 +25,9 @@ class Lake:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
 
     def path(self, table: str) -> str:
-        """The path of a table or folder in the lake, such as `quarantine/corrections`."""
+        """The path of a table or folder in the lake, such as `bronze/deliveries`."""
         return f"{self.root}/{table}"
+
+    def run_path(self, table: str) -> str:
+        """A new partition, named by the time, of a table to which every run adds its findings."""
+        return self.path(f"{table}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}")

@@ -25,8 +25,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store `rows` as the Parquet table at `path` and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    """Store `rows` as a Parquet table at `path`, which must be new; return the stored table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -41,6 +41,10 @@ class Receipt:
     built_from: dict
     schema: dict
 
+    def covers(self, inputs: Mapping) -> bool:
+        """Whether the snapshot was built from all of `inputs` as they are now."""
+        return all(self.built_from.get(name) == value for name, value in inputs.items())
+
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that occur in `rows` once the whole job has succeeded."""
@@ -68,13 +72,17 @@ class SnapshotTable:
         """Where the snapshot of `day` lies."""
         return f"{self.path}/{_FOLDER_PREFIX}{day.isoformat()}"
 
-    def receipts(self, dates: Iterable[date] | None = None) -> dict[date, Receipt]:
-        """The receipts of the completed snapshots, oldest first; among `dates`, if given."""
-        stored = {
+    def dates(self) -> list[date]:
+        """The dates that have a folder, whether complete or not, oldest first."""
+        return [
             date.fromisoformat(name.removeprefix(_FOLDER_PREFIX))
             for name in self._files.names_in(self.path)
             if name.startswith(_FOLDER_PREFIX)
-        }
+        ]
+
+    def receipts(self, dates: Iterable[date] | None = None) -> dict[date, Receipt]:
+        """The receipts of the completed snapshots, oldest first; among `dates`, if given."""
+        stored = set(self.dates())
         wanted = stored if dates is None else stored.intersection(dates)
         receipts = {}
         for day in sorted(wanted):
@@ -93,15 +101,22 @@ class SnapshotTable:
             raise MissingSnapshot(f"{self.path} has no completed snapshot for {listed}")
         return receipts
 
+    def row_count(self) -> int:
+        """The rows of all completed snapshots, as counted when they were written."""
+        return sum(receipt.rows for receipt in self.receipts().values())
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The given snapshots, or all completed ones, with the columns of every one of them.
+        """The given snapshots, or all completed ones, with the columns of every one of them."""
+        if self._files.exists(self._stream_schema):
+            return self._read_streamed(dates)
+        return self.scan(self.receipts() if dates is None else self.require(dates))
+
+    def scan(self, receipts: Mapping[date, Receipt]) -> DataFrame:
+        """The snapshots that `receipts` stand for.
 
         Only their folders are listed. The columns come from the receipts, which saves opening
         every file's footer as `mergeSchema` would.
         """
-        if self._files.exists(self._stream_schema):
-            return self._read_streamed(dates)
-        receipts = self.receipts() if dates is None else self.require(dates)
         if not receipts:
             raise MissingSnapshot(f"{self.path} has no completed snapshot to read")
         fields = {}

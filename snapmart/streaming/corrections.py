@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.operators import corrections
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
-from snapmart.plans.corrections import touched_dates
+from snapmart.plans.corrections import merged_snapshots, touched_snapshots
 from snapmart.sources.files import Files
 from snapmart.sources.lake import Lake
-from snapmart.sources.scratch import write_table
 from snapmart.streaming.runs import progress_folder, start
 
 _JOB = "label_corrections"
@@ -47,6 +46,12 @@ def stream_label_corrections(
     return [start(upserts, lake, _JOB, every), start(quarantine, lake, "invalid_corrections", every)]
 
 
+def _set_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Store a batch's working copy in place of the one before, so that none pile up."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def apply_batch(lake: Lake, winners: DataFrame, batch_id: int, definition: LabelDefinition) -> None:
     """Rewrite the gold snapshots that one batch of winning corrections touches.
 
@@ -54,18 +59,19 @@ def apply_batch(lake: Lake, winners: DataFrame, batch_id: int, definition: Label
     are being swapped, the repeated batch finishes from that copy, not from half-replaced labels.
     """
     folder = progress_folder(lake, _JOB)
-    winners = write_table(winners, f"{folder}/winners")
-    dates = touched_dates(winners)
-    if not dates:
+    winners = _set_aside(winners, f"{folder}/winners")
+    touched = touched_snapshots(winners)
+    if not touched:
         return
 
     files, staged = Files(lake.spark, folder), f"{folder}/labels"
     note = f"{staged}/_batch_{batch_id}.json"
     built_from = files.read_json(note)
     if built_from is None:
-        built_from = [receipt.built_from for receipt in lake.gold.require(dates).values()]
+        stored = lake.gold.require(touched)
+        built_from = [receipt.built_from for receipt in stored.values()]
         new_labels = corrections.corrected_labels(winners, definition)
-        merged = corrections.replace_keys(lake.gold.read(dates), winners, new_labels)
-        write_table(merged.hint("rebalance", "snapshot_date"), staged)
+        key_bytes = sum(touch.key_bytes for touch in touched.values())
+        _set_aside(merged_snapshots(lake.gold.scan(stored), winners, new_labels, key_bytes), staged)
         files.write_json(note, built_from)
-    lake.gold.replace(lake.spark.read.parquet(staged), dates, dict(zip(dates, built_from)))
+    lake.gold.replace(lake.spark.read.parquet(staged), touched, dict(zip(touched, built_from)))

@@ -18,12 +18,12 @@ from snapmart.streaming.runs import wait_for
 def replay(
     rows: DataFrame,
     job: Callable[[DataFrame], Sequence[StreamingQuery]],
-    waves: int = 3,
+    batches: int = 3,
     as_csv: bool = False,
 ) -> None:
-    """Deliver all `rows`, unchanged, as files in several waves; `job` is restarted for each wave.
+    """Deliver all `rows`, unchanged, as files in several batches; `job` restarts after the first.
 
-    Rows are dealt out to the waves in turn, so every wave holds late rows and repeats of others.
+    Rows are dealt out to the batches in turn, so every batch holds late rows and repeats of others.
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
@@ -31,15 +31,20 @@ def replay(
     files = Files(spark, folder)
     files.make_folder(arrived)
 
-    dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(waves)))
+    dealt = rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
     if as_csv:
-        export = write_csv(dealt, waiting, folders_by="wave")
-        stream = replace(export, path=arrived).read_stream(spark)
+        export = write_csv(dealt, waiting, folders_by="batch")
     else:
-        dealt.write.partitionBy("wave").parquet(waiting)
-        stream = spark.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
+        dealt.write.partitionBy("batch").parquet(waiting)
+    parts = list(filter(files.exists, [f"{waiting}/batch={batch}" for batch in range(batches)]))
+    files_per_batch = len(files.names_in(parts[0])) if parts else 1
+    if as_csv:
+        stream = replace(export, path=arrived).read_stream(spark, files_per_batch)
+    else:
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.parquet(arrived, recursiveFileLookup=True)
 
-    for wave in range(waves):
-        if files.exists(f"{waiting}/wave={wave}"):
-            files.rename(f"{waiting}/wave={wave}", f"{arrived}/{wave}")
+    for delivery in (parts[:1], parts[1:]):
+        for part in delivery:
+            files.rename(part, f"{arrived}/{parts.index(part)}")
         wait_for(job(stream))
