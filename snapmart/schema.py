@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 # The columns that every export must have, in export order, with their types in silver.
 REQUIRED_TYPES = {
@@ -57,3 +57,13 @@ def require_columns(names: Iterable[str]) -> None:
 def text_schema(names: Iterable[str] = SOURCE_COLUMNS) -> StructType:
     """A schema that reads every column as text, so that `007` and `n/a` arrive as written."""
     return StructType([StructField(name, StringType()) for name in names])
+
+
+def feed_schema() -> StructType:
+    """The correction feed: what was done when, then the row as the export would have it."""
+    change = [
+        StructField("correction_id", LongType()),
+        StructField("op", StringType()),
+        StructField("changed_at", TimestampNTZType()),
+    ]
+    return StructType([*change, *text_schema()])

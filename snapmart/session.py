@@ -31,6 +31,14 @@ _ON_ONE_MACHINE = {
     ),
 }
 
+# The streams keep state for every loan, which would outgrow the executors' heaps.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,7 +50,10 @@ def build_session(
         if master.startswith("local"):
             builder = builder.config(map=_ON_ONE_MACHINE)
     spark = builder.config(map=settings or {}).getOrCreate()
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not context.getConf().contains(partitions):
-        spark.conf.set(partitions, context.defaultParallelism)
+    context = spark.sparkContext
+    one_task_per_core = {"spark.sql.shuffle.partitions": context.defaultParallelism}
+    defaults = one_task_per_core if context.master.startswith("local") else _ON_A_CLUSTER
+    for name, value in defaults.items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, value)
     return spark

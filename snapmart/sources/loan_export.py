@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapmart.functions.columns import column_named
-from snapmart.schema import SOURCE_COLUMNS, text_schema
+from snapmart.schema import text_schema
 
 # RFC 4180: a quote inside a quoted field is doubled; backslashes and spaces are ordinary text.
 _DIALECT = {
@@ -37,19 +38,23 @@ class CsvExport:
     multiline: bool = False
 
     def _options(self) -> dict:
-        return {**_DIALECT, "multiLine": self.multiline, "enforceSchema": False}
+        files = {"enforceSchema": False, "recursiveFileLookup": True}
+        return {**_DIALECT, **files, "multiLine": self.multiline}
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _schema(self, spark: SparkSession) -> StructType:
         reader = spark.read.options(**self._options())
-        columns = self.columns or reader.csv(self.path).columns
-        return reader.schema(text_schema(columns)).csv(self.path)
+        return text_schema(self.columns or reader.csv(self.path).columns)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all files below `path`."""
+        return spark.read.options(**self._options()).schema(self._schema(spark)).csv(self.path)
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files below `path` as they arrive."""
-        reader = spark.readStream.options(**self._options(), recursiveFileLookup=True)
+        """The files below `path` as they arrive. Without `columns`, one must be there already."""
+        reader = spark.readStream.options(**self._options())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(text_schema(self.columns or SOURCE_COLUMNS)).csv(self.path)
+        return reader.schema(self._schema(spark)).csv(self.path)
 
 
 def read_export(spark: SparkSession, source: str | CsvExport | DataFrame) -> DataFrame:

@@ -72,6 +72,10 @@ class SnapshotTable:
         """Where the snapshot of `day` lies."""
         return f"{self.path}/{_FOLDER_PREFIX}{day.isoformat()}"
 
+    def is_streamed(self) -> bool:
+        """Whether the table is fed by `append_stream`."""
+        return self._files.exists(self._stream_schema)
+
     def dates(self) -> list[date]:
         """The dates that have a folder, whether complete or not, oldest first."""
         return [
@@ -107,7 +111,7 @@ class SnapshotTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, or all completed ones, with the columns of every one of them."""
-        if self._files.exists(self._stream_schema):
+        if self.is_streamed():
             return self._read_streamed(dates)
         return self.scan(self.receipts() if dates is None else self.require(dates))
 
@@ -136,7 +140,7 @@ class SnapshotTable:
         All snapshots are written by one job and counted on the way. A date without rows becomes an
         empty snapshot. Rows of other dates are ignored, so other snapshots never change.
         """
-        if self._files.exists(self._stream_schema):
+        if self.is_streamed():
             raise ValueError(f"{self.path} is fed by a stream, so its snapshots cannot be replaced")
         dates = sorted(set(dates))
         if not dates:
@@ -167,7 +171,7 @@ class SnapshotTable:
         No snapshot is ever final then, so there are no receipts. Spark's file sink lists the files
         of finished batches instead, and readers of the table's folder see only those.
         """
-        if not self._files.exists(self._stream_schema) and self.receipts():
+        if not self.is_streamed() and self.receipts():
             raise ValueError(f"{self.path} holds backfilled snapshots, which a stream would hide")
         self._files.write_json(self._stream_schema, rows.schema.toNullable().jsonValue())
         writer = rows.writeStream.format("parquet").partitionBy("snapshot_date")
