@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from snapmart.queries import over_shared_views
+
 TABLES = (
     "loan_snapshots",
     "loan_corrections",
@@ -27,6 +30,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask_duckdb(statement: str, data_dir: str) -> pd.DataFrame:
+    """The result of a statement over the layers as DuckDB derives them from the folder."""
+    with connect(data_dir) as connection:
+        relation = connection.sql(over_shared_views(statement))
+        return pd.DataFrame(relation.fetchall(), columns=relation.columns)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result's rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))

@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -46,6 +47,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_book.write(tmp_path_factory.mktemp("odd_book"), odd_book.tables())
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two books in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without a row."""

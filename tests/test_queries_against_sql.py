@@ -12,10 +12,5 @@ STATED = [name for name in QUERIES if duckdb_sql(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_book(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), duckdb_sql(name), sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_book_full_of_faults(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), duckdb_sql(name), odd_dir) > 0
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_sql(name), data_dir) > 0
