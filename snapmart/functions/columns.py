@@ -38,6 +38,11 @@ def clip(value: Column, low: float, high: float | Column) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def array_sum(values: Column | str, kind: str = "double") -> Column:
+    """The sum of an array's elements as the type `kind`; 0 if it has none."""
+    return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

@@ -15,13 +15,13 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def split_record(line: Column) -> Column:
-    """The line's fields, still quoted; null if the line is null or breaks the quoting rule."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text that a field from `split_record` stands for."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_record(line: Column) -> Column:
+    """The text of the line's fields; null if the line is null or breaks the quoting rule."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
+    return without_quotes.when(line.rlike(_RECORD), F.transform(as_written, _unquote))

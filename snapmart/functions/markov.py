@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import array_sum
+
 
 def _shares(weights: Column) -> Column:
     """The weights scaled to add up to 1; all 0 if they are."""
-    total = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+    total = array_sum(weights)
     return F.transform(weights, lambda weight: F.when(weight > 0, weight / total).otherwise(0.0))
 
 

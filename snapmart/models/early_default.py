@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.concurrency import run_side_by_side
-from snapmart.functions.columns import clip, literal_of
+from snapmart.functions.columns import array_sum, clip, literal_of
 from snapmart.functions.delinquency import bad_flag
 from snapmart.functions.months import date_array
 from snapmart.models.examples import value_ahead, warning_signs
@@ -34,7 +34,7 @@ _LEAST_PROBABILITY = 1e-6
 def default_examples(
     panel: DataFrame, definition: LabelDefinition = STANDARD_LABEL, lead_months: int = LEAD_MONTHS
 ) -> DataFrame:
-    """Each loan month (`score_date`) that lies `lead_months` before a label, with its predictors."""
+    """Each loan month (`score_date`) lying `lead_months` before a label, with its predictors."""
     label_date = F.add_months("snapshot_date", lead_months)
     # One missed installment is under thirty days on 1 March, which the calendar tells in advance.
     signs = [*warning_signs().values(), (F.month(label_date) == 3) & (F.col("overdue_amt") <= 0)]
@@ -56,8 +56,9 @@ def _features() -> Column:
 
 def _cells(examples: DataFrame) -> DataFrame:
     """The examples counted by label date, label and predictors."""
-    cells = examples.groupBy("label_date", "label", "signs", "product_slot").count()
-    return materialize(cells.select("label_date", "label", _features().alias("x"), "count"), "cells")
+    counts = examples.groupBy("label_date", "label", "signs", "product_slot").count()
+    cells = counts.select("label_date", "label", _features().alias("x"), "count")
+    return materialize(cells, "cells")
 
 
 def _fit(cells: DataFrame, cutoff: date, example_count: int) -> LogisticRegressionModel:
@@ -70,6 +71,7 @@ def _fit(cells: DataFrame, cutoff: date, example_count: int) -> LogisticRegressi
         F.col("id").alias("label"), F.array_repeat(F.lit(0.0), width), F.lit(0.5)
     )
     known = cells.where(F.col("label_date") <= F.lit(cutoff)).select("label", "x", "count")
+    # Eight signs, the product slots and the label allow 16,384 cells a month, whatever the book.
     training = known.union(prior).coalesce(1).withColumn("features", array_to_vector("x"))
     return LogisticRegression(
         weightCol="count", regParam=1 / (example_count + 1), standardization=False, tol=1e-5
@@ -140,7 +142,7 @@ def backtest(examples: DataFrame, score_dates: Sequence[date]) -> DataFrame:
     model_no = F.col("model_no")
     all_weights = literal_of(fitted, "array<array<double>>")
     terms = F.zip_with(all_weights[model_no], F.array_prepend(_features(), 1.0), lambda w, x: w * x)
-    margin = F.coalesce(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0))
+    margin = F.coalesce(array_sum(terms), F.lit(0.0))
     train_counts = F.lit([totals[day][0] for day in score_dates]).cast("array<long>")
     position = F.array_position(date_array(score_dates), F.col("score_date"))
     return (

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.columns import clip, literal_of
+from snapmart.functions.columns import array_sum, clip, literal_of
 from snapmart.parameters import FINAL_INSTALLMENT, STANDARD_LABEL
 from snapmart.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def _values() -> Column:
 
 def _squared_distance(mean: Column) -> Column:
     squares = F.zip_with("values", mean, lambda value, centre: (value - centre) * (value - centre))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return array_sum(squares)
 
 
 def _nearest(centres: list[list[float]]) -> Column:

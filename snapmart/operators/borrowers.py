@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import array_sum
 from snapmart.functions.delinquency import is_bad
 from snapmart.operators.sketches import heavy_borrowers
 from snapmart.operators.skew import join_by_salt, salts_in_use, with_salt
@@ -46,7 +47,8 @@ def history_at_origination(labelled: DataFrame) -> DataFrame:
     summary of its borrower, which has at most one entry per snapshot.
     """
     columns = ["loan_id", "Customer_ID", "loan_start_date", "snapshot_date", "label"]
-    rows = with_salt(labelled.select(columns).where(F.col("Customer_ID").isNotNull()), "loan_id")
+    labels = materialize(labelled.select(columns).where(F.col("Customer_ID").isNotNull()), "labels")
+    rows = with_salt(labels, "loan_id")
     borrowers = (
         rows.groupBy("Customer_ID", F.col("snapshot_date").alias("day"))
         .agg(F.count("*").alias("labels"), F.sum("label").alias("bads"), salts_in_use())
@@ -55,14 +57,13 @@ def history_at_origination(labelled: DataFrame) -> DataFrame:
     )
     known = F.filter("months", lambda month: month["day"] < F.col("loan_start_date"))
     bad_months = F.filter("known", lambda month: month["bads"] > 0)
-    zero = F.lit(0).cast("long")
     return (
         join_by_salt(rows.where(F.col("loan_start_date").isNotNull()), borrowers, ["Customer_ID"])
         .withColumn("known", known)
         .select(
             *columns,
-            F.aggregate("known.labels", zero, lambda total, n: total + n).alias("prior_labels"),
-            F.aggregate("known.bads", zero, lambda total, n: total + n).alias("prior_bad"),
+            array_sum("known.labels", "long").alias("prior_labels"),
+            array_sum("known.bads", "long").alias("prior_bad"),
             F.array_max(bad_months["day"]).alias("last_bad_date"),
         )
     )

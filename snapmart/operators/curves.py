@@ -62,7 +62,7 @@ def bad_rate_by_threshold(silver: DataFrame, thresholds: Iterable[int]) -> DataF
 
 
 def bad_rate_by_vintage(panel: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
-    """Per starting month (`vintage`) and month on book, the loans bad now and bad at any time yet."""
+    """Per starting month (`vintage`) and month on book, the loans bad now and ever bad so far."""
     return (
         panel.withColumn("ever_bad", F.bool_or(is_bad(threshold)).over(loan_history()))
         .where(F.col("loan_start_date").isNotNull())

@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.columns import column_named, computed_once, first_that_holds
-from snapmart.functions.csv_records import split_record, unquote
+from snapmart.functions.columns import computed_once, first_that_holds
+from snapmart.functions.csv_records import split_record
 from snapmart.functions.months import names_one_of
 from snapmart.operators.bronze import blanks_as_null
 from snapmart.operators.silver import conform
@@ -91,7 +91,7 @@ def _screened_lines(checked: DataFrame, lines: DataFrame, wanted: Sequence[str])
         _position_of("snapshot_date").alias("date_position"),
         F.array(*map(_position_of, wanted)).alias("positions"),
     )
-    line_date = F.trim(unquote(F.get("fields", "date_position")))
+    line_date = F.trim(F.get("fields", "date_position"))
     faults = {
         "null_line": F.col("line_text").isNull(),
         "broken_quoting": F.col("fields").isNull(),
@@ -133,7 +133,6 @@ def delivered_rows(
         _screened_lines(checked, lines, list(columns))
         .where(F.col("reject_reason").isNull())
         .select(*_LINE_COLUMNS, *fields)
-        .withColumns({name: unquote(column_named(name)) for name in columns.values()})
         .withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
     )
     return blanks_as_null(rows)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions import markov
+from snapmart.functions.columns import array_sum
 from snapmart.functions.delinquency import BUCKETS, bucket
 from snapmart.operators.panel import month_after
 
@@ -70,11 +71,11 @@ def _chains(panel: DataFrame, last_date: date) -> DataFrame:
 
 
 def default_probabilities(panel: DataFrame, last_date: date) -> DataFrame:
-    """Per product and band, the chance of ever reaching 90 days past due before leaving the book."""
+    """Per product and band, the chance of reaching 90 days past due before leaving the book."""
     passing = [index for index, state in enumerate(BUCKETS) if state != DEFAULTED]
     chances = markov.reach_probabilities(F.col("moves"), STATES.index(DEFAULTED), passing)
     state = F.col("state")
-    move_count = F.aggregate(F.col("moves")[state], F.lit(0.0), lambda total, n: total + n)
+    move_count = array_sum(F.col("moves")[state])
     return (
         _chains(panel, last_date)
         .select("product", "moves", F.posexplode(chances).alias("state", "probability"))

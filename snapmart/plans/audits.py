@@ -76,7 +76,7 @@ def audit_run(lake: Lake, report: Sequence[SnapshotReport], threshold: int = BAD
 
 
 def check_silver(silver: DataFrame, quarantine: str) -> DataFrame:
-    """Copy the rows that break a rule to `quarantine`; return the failures per snapshot and rule."""
+    """Copy the rows that break a rule to `quarantine`; count the failures per snapshot and rule."""
     # Once stored, the repeated keys are broadcast if they prove few, and can be split if not.
     repeated = materialize(repeated_keys(silver), "repeated-keys")
     return rule_summary(silver, write_table(failing_rows(silver, repeated), quarantine))

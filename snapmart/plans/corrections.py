@@ -17,6 +17,7 @@ from snapmart.operators.label_versions import label_versions
 from snapmart.operators.labels import label_rows
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
 from snapmart.plans.layers import build_gold, definitions_in_use, types_in_use
+from snapmart.sources.files import Files
 from snapmart.sources.lake import Lake
 from snapmart.sources.scratch import materialize, write_table
 
@@ -65,6 +66,15 @@ def read_ledger(lake: Lake, dates: Iterable[date]) -> DataFrame:
     return ledger.where(is_one_of("snapshot_date", dates))
 
 
+def _add_to_ledger(lake: Lake, valid: DataFrame) -> None:
+    """Append the corrections that the ledger lacks, so that a feed sent again adds nothing."""
+    path = lake.path(_LEDGER)
+    if Files(lake.spark, path).exists(path):
+        known = lake.spark.read.schema("correction_id long").parquet(path)
+        valid = valid.join(known, "correction_id", "left_anti")
+    valid.write.mode("append").parquet(path)
+
+
 def merge_corrections(lake: Lake, feed: DataFrame) -> list[date]:
     """Merge corrections into stored silver and quarantine invalid ones; return the dates changed.
 
@@ -76,7 +86,7 @@ def merge_corrections(lake: Lake, feed: DataFrame) -> list[date]:
     stored = lake.silver.receipts()
     invalid = corrections.invalid_corrections(feed, stored)
     write_table(invalid, lake.run_path("quarantine/corrections"))
-    corrections.valid_corrections(feed, stored).write.mode("append").parquet(lake.path(_LEDGER))
+    _add_to_ledger(lake, corrections.valid_corrections(feed, stored))
 
     ledger = read_ledger(lake, stored)
     touched = touched_snapshots(corrections.winning_ids(ledger))

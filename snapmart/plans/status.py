@@ -9,11 +9,12 @@ from snapmart.sources.lake import Lake
 
 
 class SnapshotStatus(NamedTuple):
-    """One stored snapshot. Its `state` is one of:
+    """One snapshot of one layer. Its `state` is one of:
 
     - `current`: complete, and built from the snapshot below it as that is now;
     - `stale`: complete, but a layer below it has changed since;
     - `unfinished`: its write was cut short, so readers skip it;
+    - `missing`: absent, although a layer below has it;
     - `streamed`: fed by a stream, and so never final.
     """
 
@@ -24,22 +25,27 @@ class SnapshotStatus(NamedTuple):
 
 
 def lake_status(lake: Lake) -> list[SnapshotStatus]:
-    """Every snapshot of every layer. A backfill with `resume` mends the stale and unfinished."""
-    statuses, current_versions = [], set()
+    """Every snapshot of every layer. A backfill with `resume` makes all in its range current."""
+    statuses, expected, current = [], set(), set()
     for layer, table in lake.layers.items():
+        folders = table.dates()
         if table.is_streamed():
-            statuses += [SnapshotStatus(layer, day, "streamed", None) for day in table.dates()]
+            statuses += [SnapshotStatus(layer, day, "streamed", None) for day in folders]
             continue
         receipts = table.receipts()
-        for day in table.dates():
+        expected.update(folders)
+        for day in sorted(expected):
             receipt = receipts.get(day)
             if receipt is None:
-                statuses.append(SnapshotStatus(layer, day, "unfinished", None))
-                continue
-            below = receipt.built_from.keys() & lake.layers.keys()
-            is_current = all((day, receipt.built_from[name]) in current_versions for name in below)
-            if is_current:
-                current_versions.add((day, receipt.version))
-            state = "current" if is_current else "stale"
-            statuses.append(SnapshotStatus(layer, day, state, receipt.rows))
+                state = "unfinished" if day in folders else "missing"
+            elif all(
+                (day, version) in current
+                for source, version in receipt.built_from.items()
+                if source in lake.layers
+            ):
+                state = "current"
+                current.add((day, receipt.version))
+            else:
+                state = "stale"
+            statuses.append(SnapshotStatus(layer, day, state, receipt.rows if receipt else None))
     return statuses

@@ -85,7 +85,7 @@ def top_overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated borrowers and bad borrowers per snapshot and trailing year, from stored sketches."""
+    """Estimated borrowers and bad borrowers per snapshot and trailing year, from sketches."""
     monthly = sketches.borrower_sketches(LoanBook(spark, data_dir).silver())
     stored = write_table(monthly, scratch_path(spark, "borrower-sketches"))
     return sketches.trailing_borrowers(stored)

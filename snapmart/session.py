@@ -22,12 +22,13 @@ _EVERYWHERE = {
 
 _ON_ONE_MACHINE = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-    # Local files are cheap to open, so inputs of a few megabytes are worth splitting over all cores.
+    # Local files are cheap to open, so even a few megabytes are worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Without Hadoop's native library, every checksum file and every rename starts a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
 }
 

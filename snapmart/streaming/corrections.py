@@ -43,7 +43,8 @@ def stream_label_corrections(
         .writeStream.format("parquet")
         .option("path", lake.path("quarantine/streamed_corrections"))
     )
-    return [start(upserts, lake, _JOB, every), start(quarantine, lake, "invalid_corrections", every)]
+    writers = {_JOB: upserts, "invalid_corrections": quarantine}
+    return [start(writer, lake, job, every) for job, writer in writers.items()]
 
 
 def _set_aside(rows: DataFrame, path: str) -> DataFrame:

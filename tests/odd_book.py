@@ -155,7 +155,7 @@ def _record(values: list[str | None], chance: random.Random) -> str | None:
         return value if plain else '"' + value.replace('"', '""') + '"'
 
     line = ",".join(field(value or "") for value in values)
-    broken = [None, "", line[: len(line) // 2], line[:-3], f"{line},surplus", f'{line}"', f'"{line}']
+    broken = [None, "", line[: len(line) // 2], line[:-3], f"{line},more", f'{line}"', f'"{line}']
     return chance.choice(broken) if chance.random() < 0.1 else line
 
 

@@ -91,7 +91,11 @@ def test_resuming_keeps_what_was_finished_and_replaces_what_was_not(spark, lake,
     debris = silver(spark, row(loan_id="debris")).drop("snapshot_date")
     debris.write.parquet(lake.silver.folder(JUNE))
     finished = {**files_in(lake.bronze.path), **files_in(lake.silver.folder(MAY))}
-    assert not_current(lake) == [("silver", JUNE, "unfinished")]
+    assert not_current(lake) == [
+        ("silver", JUNE, "unfinished"),
+        ("silver", JULY, "missing"),
+        *[("gold", day, "missing") for day in MONTHS],
+    ]
 
     report = backfill(lake, "a source that is not needed again", MAY, JULY, resume=True)
 

@@ -6,7 +6,7 @@ import pytest
 
 from snapmart import LabelDefinition, backfill, build_gold, build_silver
 from snapmart.plans import corrections
-from snapmart.plans.corrections import merge_corrections, refresh_labels
+from snapmart.plans.corrections import merge_corrections, read_ledger, refresh_labels
 from tests.comparison import rows_of
 from tests.rows import bag, correction, feed, files_in, labels_by_loan, row, source
 
@@ -54,6 +54,7 @@ def test_older_changes_and_replays_that_arrive_later_change_nothing(spark, fille
     layers = [files_in(layer.path) for layer in filled.layers.values()]
 
     assert merge_corrections(filled, feed(spark, *CHANGES)) == []
+    assert read_ledger(filled, [MAY]).count() == len(CHANGES)
     assert refresh_labels(filled).count() == 0
     assert [files_in(layer.path) for layer in filled.layers.values()] == layers
     assert labels_by_loan(filled.gold.read()) == CORRECTED

@@ -66,7 +66,8 @@ def test_early_defaults_are_predicted_better_than_by_arrears_alone(spark, sample
     scored = models.early_default_model(spark, sample_dir)
     rows = paired(scored, examples[examples.score_date >= CUTOFF], KEY)
 
-    loss, auc = log_loss(rows.truth, rows.probability), area_under_curve(rows.truth, rows.probability)
+    loss = log_loss(rows.truth, rows.probability)
+    auc = area_under_curve(rows.truth, rows.probability)
     assert (rows.label == rows.truth).all()
     assert loss <= 0.85 * log_loss(rows.truth, examples[examples.known_on <= CUTOFF].truth.mean())
     assert auc >= area_under_curve(rows.truth, rows.dpd)
@@ -115,7 +116,7 @@ def test_nothing_after_the_score_date_informs_a_prediction(spark, odd_dir):
     assert predictions(changed) == original
 
 
-def test_one_sided_labels_give_even_odds_in_the_backtest_and_a_saved_model(spark, odd_dir, tmp_path):
+def test_training_without_any_bad_loan_is_well_defined(spark, odd_dir, tmp_path):
     examples = early_default.default_examples(LoanBook(spark, odd_dir).panel())
     goods = materialize(examples.where("label = 0"), "goods")
     assert set(bag(early_default.backtest(goods, [CUTOFF]), "probability")) == {(0.5,)}

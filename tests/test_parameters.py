@@ -41,7 +41,10 @@ def test_unusable_requests_are_set_aside_and_reversed_ones_are_empty(spark, tmp_
         (None, "2024-05-01"),
         ("2024-05-01", "soon"),
     ]
-    requests = [{"request_id": n, "start_date": a, "end_date": b} for n, (a, b) in enumerate(bounds)]
+    requests = [
+        {"request_id": number, "start_date": start, "end_date": end}
+        for number, (start, end) in enumerate(bounds)
+    ]
     quarantine = str(tmp_path / "rejected")
 
     months = plan_requests(table(spark, "backfill_requests", requests), quarantine)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.functions.csv_records import split_record, unquote
+from snapmart.functions.csv_records import split_record
 from snapmart.functions.parsing import CENTS, read_as
 from tests.comparison import rows_of
 from tests.odd_book import ODD_DATES, ODD_NUMBERS
@@ -89,11 +89,11 @@ def expected_fields(line):
 
 def test_csv_lines(spark):
     lines = strings_over('a," ', 6)
-    fields = F.transform(split_record(F.col("text")), unquote)
+    fields = split_record(F.col("text"))
     assert evaluate(spark, lines, fields) == {line: expected_fields(line) for line in lines}
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = 'a,"' + 'x,""y' * 200_000 + '",b'
-    fields = F.transform(split_record(F.col("text")), unquote)
+    fields = split_record(F.col("text"))
     assert evaluate(spark, [line], fields)[line] == ["a", 'x,"y' * 200_000, "b"]

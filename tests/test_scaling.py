@@ -44,7 +44,8 @@ def columns_read(plan):
 def largest_task_share(result):
     # The hash keeps Spark from pruning the very work whose spread is being measured.
     tasks = result.select(F.spark_partition_id().alias("task"), F.hash("*").alias("hash"))
-    sizes = [size for _, size, _ in tasks.groupBy("task").agg(F.count("*"), F.max("hash")).collect()]
+    per_task = tasks.groupBy("task").agg(F.count("*"), F.max("hash"))
+    sizes = [size for _, size, _ in per_task.collect()]
     assert sum(sizes) == ROWS
     return max(sizes) / ROWS
 

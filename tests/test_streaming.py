@@ -97,8 +97,8 @@ def test_a_replayed_correction_counts_once_in_each_of_seven_windows(spark, lake,
 
 def test_an_older_correction_neither_undoes_nor_revives(spark, lake, arrive):
     backfill(lake, source(spark, row(loan_id="A"), row(loan_id="B")), MAY, MAY)
-    newer = correction(3, 10, loan_id="A", overdue_amt=100), correction(4, 10, "delete", loan_id="B")
-    older = correction(1, 9, loan_id="A"), correction(2, 9, loan_id="B")
+    newer = correction(3, 9, loan_id="A", overdue_amt=100), correction(4, 9, "delete", loan_id="B")
+    older = correction(1, 8, loan_id="A"), correction(2, 8, loan_id="B")
     arrive(stream_label_corrections, feed(spark, *newer))
     arrive(stream_label_corrections, feed(spark, *older, correction(5, 11, "merge")))
     assert bag(lake.gold.read(), "loan_id", "label", "correction_id") == {("A", 1, 3): 1}
@@ -114,8 +114,9 @@ def test_a_stop_while_gold_is_being_swapped_loses_no_label(spark, lake, arrive,
             file.unlink()
         raise OSError("stopped halfway")
 
+    turns_bad = correction(1, 9, loan_id="A", overdue_amt=100)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped halfway"):
         patch.setattr(lake.gold, "replace", stop_halfway)
-        arrive(stream_label_corrections, feed(spark, correction(1, 9, loan_id="A", overdue_amt=100)))
+        arrive(stream_label_corrections, feed(spark, turns_bad))
     arrive(stream_label_corrections, feed(spark))
     assert labels_by_loan(lake.gold.read()) == [("A", 1), ("B", 0)]
