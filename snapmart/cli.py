@@ -45,6 +45,12 @@ Arguments = argparse.Namespace
 _MONEY = {"float": FLOAT_MONEY, "decimal": DECIMAL_MONEY}
 _EXPORT_STREAMS = ("bronze", "labels", "curve", "watchlist", "outcomes")
 _FEED_STREAMS = ("corrections", "correction-activity")
+_MONITORS = {
+    "curve": monitors.CURVE.read,
+    "watchlist": monitors.WATCHLIST.read,
+    "outcomes": monitors.read_outcomes,
+    "correction-activity": monitors.CORRECTION_WINDOWS.read,
+}
 
 
 def _day(text: str) -> date:
@@ -81,6 +87,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 20, "help": "rows to print, unless --output is given"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "layer": {"choices": ("bronze", "silver", "gold")},
+    "monitor": {"choices": list(_MONITORS)},
     "job": {"choices": (*_EXPORT_STREAMS, *_FEED_STREAMS)},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see `snapmart list`"},
 }
@@ -174,6 +181,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     wait_for(job(lake, rows, months, *settings, every=args.every))
 
 
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Show what a streaming monitor has published so far."""
+    _deliver(_MONITORS[args.monitor](Lake(spark, args.lake)), args)
+
+
 def _status(spark: SparkSession, args: Arguments) -> None:
     """List every stored snapshot with its state and rows, without reading any data."""
     _print_lines(lake_status(Lake(spark, args.lake)))
@@ -213,6 +225,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
         _stream,
         "job --inbox --lake --start --end --dpd --mob --cutoff --every --multiline",
     ),
+    "monitor": (_monitor, "monitor --lake --output --rows"),
     "status": (_status, "--lake"),
     "show": (_show, "layer --lake --on --rows"),
     "curve": (_curve, "--lake --dpd --cutoff --output --rows"),

@@ -22,30 +22,61 @@ from snapmart.functions.months import date_array
 from snapmart.models.examples import value_ahead, warning_signs
 from snapmart.models.model_store import load_model, save_model
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
+from snapmart.schema import LOAN_MONTH_KEY
 from snapmart.sources.scratch import materialize
 
 LEAD_MONTHS = 3
+PANEL_INPUTS = (
+    *LOAN_MONTH_KEY,
+    "product",
+    "mob",
+    "due_amt",
+    "paid_amt",
+    "overdue_amt",
+    "installments_missed",
+    "dpd",
+)
 
 # Products are hashed into slots: new or misspelled ones need no vocabulary and add no cells.
 _PRODUCT_SLOTS = 32
 _LEAST_PROBABILITY = 1e-6
 
 
-def default_examples(
-    panel: DataFrame, definition: LabelDefinition = STANDARD_LABEL, lead_months: int = LEAD_MONTHS
-) -> DataFrame:
-    """Each loan month (`score_date`) lying `lead_months` before a label, with its predictors."""
+def _predictors(lead_months: int) -> list[Column]:
+    """A loan month's key, the date of the label that it predicts, and what it predicts it from."""
     label_date = F.add_months("snapshot_date", lead_months)
     # One missed installment is under thirty days on 1 March, which the calendar tells in advance.
     signs = [*warning_signs().values(), (F.month(label_date) == 3) & (F.col("overdue_amt") <= 0)]
-    return panel.select(
-        "loan_id",
+    return [
+        F.col("loan_id"),
         F.col("snapshot_date").alias("score_date"),
         label_date.alias("label_date"),
-        value_ahead(bad_flag(definition.dpd), lead_months, definition.mob).alias("label"),
         F.array(signs).alias("signs"),
         F.pmod(F.xxhash64("product"), F.lit(_PRODUCT_SLOTS)).cast("int").alias("product_slot"),
-    ).where(F.col("label").isNotNull())
+    ]
+
+
+def default_examples(
+    panel: DataFrame, definition: LabelDefinition = STANDARD_LABEL, lead_months: int = LEAD_MONTHS
+) -> DataFrame:
+    """Each loan month (`score_date`) lying `lead_months` before a label, with its predictors."""
+    label = value_ahead(bad_flag(definition.dpd), lead_months, definition.mob).alias("label")
+    return panel.select(*_predictors(lead_months), label).where(F.col("label").isNotNull())
+
+
+def awaiting_label(
+    panel: DataFrame,
+    score_date: date,
+    definition: LabelDefinition = STANDARD_LABEL,
+    lead_months: int = LEAD_MONTHS,
+) -> DataFrame:
+    """The loans that are `lead_months` short of their label on `score_date`, with predictors."""
+    is_due = F.col("mob") == definition.mob - lead_months
+    return (
+        panel.select(*_predictors(lead_months), "mob")
+        .where(is_due & (F.col("score_date") == F.lit(score_date)))
+        .drop("mob")
+    )
 
 
 def _features() -> Column:
@@ -113,13 +144,16 @@ def train(
     save_model(examples.sparkSession, _fit(cells, cutoff, count), card, path)
 
 
-def score(examples: DataFrame, path: str) -> DataFrame:
-    """The saved model's `probability` of a bad label, for the examples from its cutoff on."""
-    model, card = load_model(examples.sparkSession, LogisticRegressionModel, path)
-    unseen = examples.where(F.col("score_date") >= date.fromisoformat(card["training_cutoff"]))
-    return model.transform(unseen.withColumn("features", array_to_vector(_features()))).select(
-        "loan_id", "score_date", "label", _strictly_inside(vector_to_array("probability")[1])
-    )
+def score(loans: DataFrame, path: str) -> DataFrame:
+    """The saved model's `probability` of a bad label, for the loan months from its cutoff on.
+
+    `loans` come from `default_examples`, to judge the model, or from `awaiting_label`, to use it.
+    """
+    model, card = load_model(loans.sparkSession, LogisticRegressionModel, path)
+    unseen = loans.where(F.col("score_date") >= date.fromisoformat(card["training_cutoff"]))
+    kept = loans.drop("label_date", "signs", "product_slot").columns
+    scored = model.transform(unseen.withColumn("features", array_to_vector(_features())))
+    return scored.select(*kept, _strictly_inside(vector_to_array("probability")[1]))
 
 
 def backtest(examples: DataFrame, score_dates: Sequence[date]) -> DataFrame:

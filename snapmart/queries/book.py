@@ -23,23 +23,26 @@ class LoanBook:
 
     If `data_dir` is also the root of a lake, `bronze`, `silver` and `panel` read its stored monthly
     snapshots. Otherwise they are lazy views of the source, so a report parses only the columns that
-    it needs. The methods ending in `lake` build layers in a new scratch lake.
+    it needs. The methods ending in `_lake` build layers in a new scratch lake.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._lake = Lake(spark, data_dir)
 
     @cached_property
-    def _stored_months(self) -> list[date]:
-        return [day for day in self._lake.silver.dates() if day.day == 1]
+    def lake(self) -> Lake | None:
+        """The lake in `data_dir`, if there is one with monthly silver snapshots."""
+        lake = Lake(self.spark, self.data_dir)
+        return lake if any(day.day == 1 for day in lake.silver.dates()) else None
 
     @cached_property
     def months(self) -> tuple[date, ...]:
         """The months to report on: the span of the stored lake, or else the standard ones."""
-        stored = self._stored_months
-        return month_starts(stored[0], stored[-1]) if stored else STANDARD_MONTHS
+        if self.lake is None:
+            return STANDARD_MONTHS
+        stored = [day for day in self.lake.silver.dates() if day.day == 1]
+        return month_starts(stored[0], stored[-1])
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -62,14 +65,12 @@ class LoanBook:
         return write_csv(self.snapshots(), scratch_path(self.spark, "export"))
 
     def bronze(self) -> DataFrame:
-        if self._stored_months:
-            return self._lake.bronze.read(self.months)
+        if self.lake and self.lake.bronze.dates():
+            return self.lake.bronze.read(self.months)
         return bronze_rows(self.snapshots(), self.months)
 
     def silver(self) -> DataFrame:
-        if self._stored_months:
-            return self._lake.silver.read(self.months)
-        return self.uncorrected_silver()
+        return self.lake.silver.read(self.months) if self.lake else self.uncorrected_silver()
 
     def uncorrected_silver(self) -> DataFrame:
         return silver_rows(self.bronze())

@@ -18,7 +18,8 @@ def cohort_dpd_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """That cohort's bad rate by month on book, from stored silver: it shows where to label."""
-    silver = LoanBook(spark, data_dir).silver_lake().silver.read()
+    book = LoanBook(spark, data_dir)
+    silver = (book.lake or book.silver_lake()).silver.read(book.months)
     return curves.bad_rate_by_mob(curves.cohort(silver)).orderBy("mob")
 
 

@@ -59,6 +59,15 @@ def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def upcoming_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshot's loans that get their label in three months, with their risk."""
+    book = LoanBook(spark, data_dir)
+    panel = materialize(book.panel().select(*early_default.PANEL_INPUTS), "panel")
+    today, path = book.months[-1], scratch_path(spark, "early-default-model")
+    early_default.train(early_default.default_examples(panel), today, path)
+    return early_default.score(early_default.awaiting_label(panel, today), path)
+
+
 def final_arrears_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the amount lent that will be overdue at the end, predicted four months ahead."""
     panel = LoanBook(spark, data_dir).panel()

@@ -30,7 +30,7 @@ def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from the source through the three stored layers, per snapshot and in all."""
     book = LoanBook(spark, data_dir)
-    return reconcile_counts(book.backfilled_lake(), book.snapshots(), book.months)
+    return reconcile_counts(book.lake or book.backfilled_lake(), book.snapshots(), book.months)
 
 
 def silver_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Streaming jobs, each fed the whole table in several batches with restarts in between."""
+"""Streaming jobs, each fed the whole table in several batches with a restart in between."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.plans.corrections import with_correction_id
@@ -10,14 +12,15 @@ from snapmart.queries.book import LoanBook
 from snapmart.streaming import monitors
 from snapmart.streaming.corrections import stream_label_corrections
 from snapmart.streaming.layers import stream_bronze, stream_labels
-from snapmart.streaming.replay import replay
+from snapmart.streaming.replay import replay, replay_as_csv
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze layer, landed from CSV files as they arrive, each row exactly once."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: stream_bronze(lake, rows, book.months), as_csv=True)
+    job = partial(stream_bronze, lake, dates=book.months)
+    replay_as_csv(spark, book.path("loan_snapshots"), job)
     return lake.bronze.read()
 
 
@@ -25,7 +28,8 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store, kept up to date together with silver as rows arrive."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: stream_labels(lake, rows, book.months))
+    job = partial(stream_labels, lake, dates=book.months)
+    replay(spark, book.path("loan_snapshots"), job)
     return lake.gold.read()
 
 
@@ -34,7 +38,8 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.silver_lake()
     build_gold(lake, book.months)
-    replay(book.corrections(), lambda feed: stream_label_corrections(lake, feed, book.months))
+    job = partial(stream_label_corrections, lake, dates=book.months)
+    replay(spark, book.path("loan_corrections"), job)
     return with_correction_id(lake.gold.read())
 
 
@@ -42,7 +47,8 @@ def stream_bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-rate curve, as published after the last batch of rows."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: monitors.stream_curve(lake, rows, book.months))
+    job = partial(monitors.stream_curve, lake, dates=book.months)
+    replay(spark, book.path("loan_snapshots"), job)
     return monitors.CURVE.read(lake)
 
 
@@ -50,7 +56,8 @@ def stream_loan_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that have ever been bad with their latest state, from rows in any order."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: monitors.stream_watchlist(lake, rows, book.months))
+    job = partial(monitors.stream_watchlist, lake, dates=book.months)
+    replay(spark, book.path("loan_snapshots"), job)
     return monitors.WATCHLIST.read(lake)
 
 
@@ -58,7 +65,8 @@ def stream_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label beside the loan's final outcome, matched as soon as both had arrived."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(book.snapshots(), lambda rows: monitors.stream_outcomes(lake, rows, book.months))
+    job = partial(monitors.stream_outcomes, lake, dates=book.months)
+    replay(spark, book.path("loan_snapshots"), job)
     return monitors.read_outcomes(lake)
 
 
@@ -66,8 +74,6 @@ def stream_correction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over sliding weeks, how many corrections the source made and how far back they reached."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    replay(
-        book.corrections(),
-        lambda feed: monitors.stream_correction_activity(lake, feed, book.months),
-    )
+    job = partial(monitors.stream_correction_activity, lake, dates=book.months)
+    replay(spark, book.path("loan_corrections"), job)
     return monitors.CORRECTION_WINDOWS.read(lake)

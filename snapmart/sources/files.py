@@ -23,12 +23,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names directly inside `folder`; none if it does not exist."""
-        if not self.exists(folder):
+    def partition_values(self, table: str, prefix: str) -> list[str]:
+        """What follows `prefix` in the names of the table's folders; none if it does not exist."""
+        if not self.exists(table):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = [entry.getPath().getName() for entry in self._system.listStatus(self._path(table))]
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def read_json(self, path: str) -> Any:
         """The file's content; None if it is absent or its write was cut short."""
@@ -48,11 +48,3 @@ class Files:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
-    def rename(self, source: str, target: str) -> None:
-        """Give `source` a new path, in an existing folder, that is not taken yet."""
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")

@@ -49,11 +49,12 @@ class CsvExport:
         """The rows of all files below `path`."""
         return spark.read.options(**self._options()).schema(self._schema(spark)).csv(self.path)
 
-    def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files below `path` as they arrive. Without `columns`, one must be there already."""
-        reader = spark.readStream.options(**self._options())
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def read_stream(self, spark: SparkSession, **options: str | int) -> DataFrame:
+        """The files below `path` as they arrive. Without `columns`, one must be there already.
+
+        `options` are those of Spark's file source, such as `maxFilesPerTrigger`.
+        """
+        reader = spark.readStream.options(**self._options(), **options)
         return reader.schema(self._schema(spark)).csv(self.path)
 
 
@@ -68,16 +69,12 @@ def read_export(spark: SparkSession, source: str | CsvExport | DataFrame) -> Dat
     return CsvExport(source).read(spark)
 
 
-def write_csv(rows: DataFrame, path: str, folders_by: str | None = None) -> CsvExport:
-    """Write `rows` in the export's format, and return how to read the same text back.
-
-    The column `folders_by`, if given, names subfolders and is left out of the files.
-    """
-    columns = [name for name in rows.columns if name != folders_by]
-    record = F.concat_ws("", *map(column_named, columns))
+def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> CsvExport:
+    """Write `rows` to a new folder in the export's format; return how to read the text back."""
+    record = F.concat_ws("", *map(column_named, rows.columns))
     line_breaks = Observation()
     writer = rows.observe(
         line_breaks, F.count_if(record.contains("\n") | record.contains("\r")).alias("rows")
     ).write
-    writer.options(**_DIALECT).partitionBy([folders_by] if folders_by else []).csv(path)
-    return CsvExport(path, columns, multiline=line_breaks.get["rows"] > 0)
+    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(path)
+    return CsvExport(path, rows.columns, multiline=line_breaks.get["rows"] > 0)

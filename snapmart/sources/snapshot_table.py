@@ -78,11 +78,8 @@ class SnapshotTable:
 
     def dates(self) -> list[date]:
         """The dates that have a folder, whether complete or not, oldest first."""
-        return [
-            date.fromisoformat(name.removeprefix(_FOLDER_PREFIX))
-            for name in self._files.names_in(self.path)
-            if name.startswith(_FOLDER_PREFIX)
-        ]
+        days = self._files.partition_values(self.path, _FOLDER_PREFIX)
+        return [date.fromisoformat(day) for day in days]
 
     def receipts(self, dates: Iterable[date] | None = None) -> dict[date, Receipt]:
         """The receipts of the completed snapshots, oldest first; among `dates`, if given."""

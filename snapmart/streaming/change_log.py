@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,35 +12,62 @@ from pyspark.sql.streaming import DataStreamWriter
 from snapmart.sources.files import Files
 from snapmart.sources.lake import Lake
 
+_FOLDER_PREFIX = "batch_id="
+_NOTE_FILE = "_published.json"
+
 
 @dataclass(frozen=True)
 class ChangeLog:
     """The table `monitors/<name>`: one folder per batch, the newest row of each `key` counting.
 
-    A batch costs as much as it changes, not as much as the table holds. A batch that is run again
+    A batch costs as much as it changes, not as much as the table holds. One in `whole_every`
+    batches writes the whole table, so readers never go back further. A batch that is run again
     after a failure overwrites its own folder, so nothing is doubled.
     """
 
     name: str
     key: str
     schema: str
-
-    def _path(self, lake: Lake) -> str:
-        return lake.path(f"monitors/{self.name}")
+    whole_every: int = 50
 
     def writer(self, lake: Lake, updates: DataFrame, mode: str = "update") -> DataStreamWriter:
         """A writer that publishes each batch of a streaming aggregation."""
-        path = self._path(lake)
-        Files(lake.spark, path).make_folder(path)
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            is_whole = mode == "complete" or batch_id == 0
+            if not is_whole and batch_id % self.whole_every == 0:
+                earlier = self._changes(lake, before=batch_id)
+                changes = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier)
+                batch, is_whole = self._newest(changes), True
+            folder = f"{self._path(lake)}/{_FOLDER_PREFIX}{batch_id}"
+            batch.write.mode("overwrite").parquet(folder)
+            Files(lake.spark, folder).write_json(f"{folder}/{_NOTE_FILE}", {"is_whole": is_whole})
 
         return updates.writeStream.outputMode(mode).foreachBatch(publish)
 
     def read(self, lake: Lake) -> DataFrame:
-        """The table as of the last batch."""
-        changes = lake.spark.read.schema(f"{self.schema}, batch_id long").parquet(self._path(lake))
+        """The table as of the last batch that was published in full."""
+        return self._newest(self._changes(lake))
+
+    def _path(self, lake: Lake) -> str:
+        return lake.path(f"monitors/{self.name}")
+
+    def _changes(self, lake: Lake, before: float = math.inf) -> DataFrame:
+        """The last whole table and the batches since, with their `batch_id`."""
+        path, schema = self._path(lake), f"{self.schema}, batch_id long"
+        files, folders = Files(lake.spark, path), []
+        batch_ids = map(int, files.partition_values(path, _FOLDER_PREFIX))
+        for batch_id in sorted(batch_ids, reverse=True):
+            folder = f"{path}/{_FOLDER_PREFIX}{batch_id}"
+            if batch_id < before and (note := files.read_json(f"{folder}/{_NOTE_FILE}")):
+                folders.append(folder)
+                if note["is_whole"]:
+                    break
+        if not folders:
+            return lake.spark.createDataFrame([], schema)
+        return lake.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (self.key, "batch_id")]
         newest = F.max_by(F.struct(*values), "batch_id")
         return changes.groupBy(self.key).agg(newest.alias("newest")).select(self.key, "newest.*")

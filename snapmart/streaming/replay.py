@@ -2,49 +2,56 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmart.sources.files import Files
 from snapmart.sources.loan_export import write_csv
 from snapmart.sources.scratch import scratch_path
 from snapmart.streaming.runs import wait_for
 
+Job = Callable[[DataFrame], Sequence[StreamingQuery]]
 
-def replay(
-    rows: DataFrame,
-    job: Callable[[DataFrame], Sequence[StreamingQuery]],
-    batches: int = 3,
-    as_csv: bool = False,
-) -> None:
-    """Deliver all `rows`, unchanged, as files in several batches; `job` restarts after the first.
+_BATCHES = 3
 
-    Rows are dealt out to the batches in turn, so every batch holds late rows and repeats of others.
+
+def replay(spark: SparkSession, path: str, job: Job) -> None:
+    """Stream all rows of the Parquet table at `path`, in several batches and with one restart.
+
+    The table is read where it lies. Only one with too few files is first copied into smaller ones.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
-    waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    files = Files(spark, folder)
-    files.make_folder(arrived)
-
-    dealt = rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
-    if as_csv:
-        export = write_csv(dealt, waiting, folders_by="batch")
-    else:
-        dealt.write.partitionBy("batch").parquet(waiting)
-    parts = list(filter(files.exists, [f"{waiting}/batch={batch}" for batch in range(batches)]))
-    files_per_batch = len(files.names_in(parts[0])) if parts else 1
-    if as_csv:
-        stream = replace(export, path=arrived).read_stream(spark, files_per_batch)
-    else:
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(arrived, recursiveFileLookup=True)
-
-    for delivery in (parts[:1], parts[1:]):
-        for part in delivery:
-            files.rename(part, f"{arrived}/{parts.index(part)}")
-        wait_for(job(stream))
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) < _BATCHES:
+        path = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    for options in _runs(rows.inputFiles()):
+        wait_for(job(spark.readStream.schema(rows.schema).options(**options).parquet(path)))
+
+
+def replay_as_csv(spark: SparkSession, path: str, job: Job) -> None:
+    """Like `replay`, with the rows arriving as the loan system sends them: in CSV files."""
+    rows = spark.read.parquet(path)
+    export = write_csv(rows, scratch_path(spark, "replay"), _rows_per_file(rows))
+    for options in _runs(export.read(spark).inputFiles()):
+        wait_for(job(export.read_stream(spark, **options)))
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """Few enough for every core to get a file in every batch."""
+    return math.ceil(rows.count() / (_BATCHES * rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _runs(files: Sequence[str]) -> list[dict]:
+    """The source's options for each run: first one file alone, then the rest in equal batches."""
+    if len(files) < 2:
+        return [{}]
+    first_name = unquote(min(files).rpartition("/")[2])
+    return [
+        {"pathGlobFilter": re.escape(first_name)},
+        {"maxFilesPerTrigger": math.ceil((len(files) - 1) / (_BATCHES - 1))},
+    ]

@@ -17,6 +17,8 @@ from tests import odd_book
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # The jobs are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

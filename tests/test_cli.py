@@ -89,6 +89,11 @@ def test_a_stream_takes_each_file_once(run, lake):
     assert labels_by_loan(lake.gold.read()) == [("007", 1), ("B", 0)]
 
 
+def test_a_monitor_shows_what_its_stream_has_published(run):
+    run("stream curve --inbox {export} --lake {lake} --start 2023-01-01 --end 2030-01-01")
+    assert "|  6|        2|        1|     0.5|" in run("monitor curve --lake {lake}")
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(line.split(" ", 1) for line in run("list"))
     assert list(listed) == list(all_queries())

@@ -23,7 +23,7 @@ CUTOFF = models.TRAINING_CUTOFF
 KEY = ["loan_id", "score_date"]
 
 DEFAULT_EXAMPLES = """
-    SELECT a.loan_id, a.snapshot_date AS score_date, b.snapshot_date AS known_on,
+    SELECT a.loan_id, a.snapshot_date AS score_date, b.snapshot_date AS known_on, a.mob,
         coalesce(a.dpd, 0) AS dpd, coalesce(b.dpd >= 30, false)::INTEGER AS truth
     FROM panel AS a JOIN panel AS b
     ON a.loan_id = b.loan_id AND b.snapshot_date = a.snapshot_date + INTERVAL 3 MONTH AND b.mob = 6
@@ -128,6 +128,29 @@ def test_training_without_any_bad_loan_is_well_defined(spark, odd_dir, tmp_path)
     assert early_default.score(goods, path).toPandas().probability.between(0, 0.5, "neither").all()
 
 
+def test_loans_are_scored_ahead_as_they_would_be_in_hindsight(spark, odd_dir, tmp_path):
+    panel, path = materialize(LoanBook(spark, odd_dir).panel(), "panel"), str(tmp_path / "model")
+    known_then = panel.where(F.col("snapshot_date") <= F.lit(CUTOFF))
+    early_default.train(early_default.default_examples(known_then), CUTOFF, path)
+
+    ahead = early_default.score(early_default.awaiting_label(known_then, CUTOFF), path).toPandas()
+    hindsight = early_default.score(early_default.default_examples(panel), path).toPandas()
+    both = ahead.merge(hindsight, on=KEY)
+    labelled_later = ask_duckdb(DEFAULT_EXAMPLES, odd_dir).query("score_date == @CUTOFF & mob == 3")
+    assert sorted(both.loan_id) == sorted(labelled_later.loan_id) != []
+    assert (both.probability_x == both.probability_y).all()
+
+
+def test_every_loan_three_months_short_of_its_label_is_scored(spark, sample_dir):
+    young = ask_duckdb(
+        """SELECT loan_id, snapshot_date AS score_date, overdue_amt > 0 AS behind
+        FROM panel WHERE snapshot_date = DATE '2024-12-01' AND mob = 3""",
+        sample_dir,
+    )
+    rows = paired(models.upcoming_default_scores(spark, sample_dir), young, KEY)
+    assert rows[rows.behind].probability.mean() > 2 * rows[~rows.behind].probability.mean()
+
+
 def test_final_arrears_are_predicted_far_better_than_by_their_mean(spark, sample_dir):
     examples = ask_duckdb(ARREARS_EXAMPLES, sample_dir)
     predicted = models.final_arrears_model(spark, sample_dir)
@@ -228,6 +251,7 @@ def test_patterns_alike_at_the_label_month_still_fill_the_groups(spark, count):
         models.vintage_quality_factors,
         models.early_default_model,
         models.default_model_backtest,
+        models.upcoming_default_scores,
         models.final_arrears_model,
         models.repayment_pattern_clusters,
     ],

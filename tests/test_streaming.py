@@ -1,5 +1,6 @@
 """Streams fed by hand, with a restart after every arrival and a look at what they published."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from snapmart.schema import feed_schema, text_schema
 from snapmart.streaming import monitors
 from snapmart.streaming.corrections import stream_label_corrections
 from snapmart.streaming.layers import stream_bronze, stream_labels
-from snapmart.streaming.replay import replay
+from snapmart.streaming.replay import replay, replay_as_csv
 from snapmart.streaming.runs import wait_for
 from tests.comparison import rows_of
 from tests.rows import bag, correction, feed, labels_by_loan, row, source
@@ -50,16 +51,18 @@ def test_a_backfilled_layer_cannot_be_streamed_into(spark, lake, arrive):
         arrive(stream_bronze, source(spark, row()))
 
 
-def test_a_replay_has_several_batches_and_one_restart(spark, lake):
+@pytest.mark.parametrize(("play", "files"), [(replay, 1), (replay, 5), (replay_as_csv, 1)])
+def test_a_replay_has_several_batches_and_one_restart(spark, lake, tmp_path, play, files):
     runs = []
 
     def job(stream):
         runs.extend(stream_bronze(lake, stream, MONTHS))
         return runs[-1:]
 
-    rows = source(spark, *[row(loan_id=number) for number in range(9)]).coalesce(1)
-    replay(rows, job, as_csv=True)
-    assert [[batch.numInputRows for batch in run.recentProgress] for run in runs] == [[3], [3, 3]]
+    rows = source(spark, *[row(loan_id=number) for number in range(10)])
+    rows.coalesce(1).write.option("maxRecordsPerFile", 10 // files).parquet(str(tmp_path / "rows"))
+    play(spark, str(tmp_path / "rows"), job)
+    assert [len(run.recentProgress) for run in runs] == [1, 2]
     assert bag(lake.bronze.read(), "loan_id") == bag(rows, "loan_id")
 
 
@@ -77,6 +80,20 @@ def test_the_watchlist_remembers_a_good_month_that_came_first(spark, lake, arriv
     assert rows_of(monitors.WATCHLIST.read(lake)) == [("L1", MAY, 1, JUNE, 0, "recovered")]
 
 
+def test_readers_start_from_the_last_whole_table_and_skip_a_torn_batch(
+    spark, lake, arrive, monkeypatch
+):
+    monkeypatch.setattr(monitors, "WATCHLIST", replace(monitors.WATCHLIST, whole_every=2))
+    for loan in "ABCD":
+        arrive(monitors.stream_watchlist, source(spark, row(loan_id=loan, overdue_amt=100)))
+    spark.sql("SELECT 'torn' AS loan_id").write.parquet(lake.path("monitors/watchlist/batch_id=4"))
+
+    watchlist = monitors.WATCHLIST.read(lake)
+    assert bag(watchlist, "loan_id") == {(loan,): 1 for loan in "ABCD"}
+    folders = {Path(file).parent.name for file in watchlist.inputFiles()}
+    assert folders == {"batch_id=2", "batch_id=3"}
+
+
 def test_an_outcome_waits_for_its_label_and_is_matched_once(spark, lake, arrive):
     final = row(installment_num=10, snapshot_date=SEPTEMBER, overdue_amt=100)
     arrive(monitors.stream_outcomes, source(spark, final))
