@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 
 Source = str | CsvExport | DataFrame
 
+# An export that this many tasks read is written by the same tasks, without a shuffle. Fewer would
+# leave cores idle. More would litter the lake, as each writes a file for every snapshot it meets.
+TASKS_THAT_WRITE_IN_PLACE = range(4, 257)
+
 
 class SnapshotReport(NamedTuple):
     """What a run did with one snapshot of one layer: `action` is `built` or `kept`."""
@@ -74,14 +78,25 @@ def _grouped(values: Mapping[date, dict]) -> list[tuple[dict, list[date]]]:
     return [(values[days[0]], days) for days in groups.values()]
 
 
+def _from_source(lake: Lake, source: Source, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `derive` makes of the export, laid out for writing by snapshot.
+
+    The rebalance gathers each snapshot's rows, and splits a large snapshot over many tasks.
+    """
+    export = read_export(lake.spark, source)
+    is_plain_scan = not isinstance(source, DataFrame)
+    if is_plain_scan and export.rdd.getNumPartitions() in TASKS_THAT_WRITE_IN_PLACE:
+        return derive(export)
+    return derive(export).hint("rebalance", "snapshot_date")
+
+
 def ingest_bronze(
     lake: Lake, source: Source, dates: Iterable[str | date], *, resume: bool = False
 ) -> list[SnapshotReport]:
     """Copy the snapshots `dates` from the source, in one pass."""
 
     def rows_of(days: list[date]) -> DataFrame:
-        # Without the rebalance every task would write a small file for every snapshot it meets.
-        return bronze_rows(read_export(lake.spark, source), days).hint("rebalance", "snapshot_date")
+        return _from_source(lake, source, lambda export: bronze_rows(export, days))
 
     return _build(lake, "bronze", {parse_day(day): {} for day in dates}, rows_of, resume)
 
@@ -118,8 +133,7 @@ def load_silver(
     """Build silver straight from the source, where no raw copy is wanted."""
 
     def rows_of(days: list[date]) -> DataFrame:
-        bronze = bronze_rows(read_export(lake.spark, source), days)
-        return silver_rows(bronze, types).hint("rebalance", "snapshot_date")
+        return _from_source(lake, source, lambda rows: silver_rows(bronze_rows(rows, days), types))
 
     inputs = {parse_day(day): {"types": dict(types)} for day in dates}
     return _build(lake, "silver", inputs, rows_of, resume=False)

@@ -29,6 +29,7 @@ class LoanBook:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.source = self.path("loan_snapshots")
 
     @cached_property
     def lake(self) -> Lake | None:
@@ -84,11 +85,11 @@ class LoanBook:
     def silver_lake(self) -> Lake:
         """A lake with only the silver layer, for jobs that read nothing else."""
         lake = self.empty_lake()
-        load_silver(lake, self.snapshots(), self.months)
+        load_silver(lake, self.source, self.months)
         return lake
 
     def backfilled_lake(self) -> Lake:
         """A lake with all three layers."""
         lake = self.empty_lake()
-        backfill(lake, self.snapshots(), self.months[0], self.months[-1])
+        backfill(lake, self.source, self.months[0], self.months[-1])
         return lake

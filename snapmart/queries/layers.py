@@ -42,7 +42,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver layer, built from stored bronze: typed rows with their days past due."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    ingest_bronze(lake, book.snapshots(), book.months)
+    ingest_bronze(lake, book.source, book.months)
     build_silver(lake, book.months)
     return lake.silver.read()
 
@@ -51,7 +51,7 @@ def silver_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's silver snapshot, built and then rebuilt on its own."""
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
-    ingest_bronze(lake, book.snapshots(), book.months)
+    ingest_bronze(lake, book.source, book.months)
     build_silver(lake, book.months[-1:])
     build_silver(lake, book.months[-1:])
     return lake.silver.read(book.months[-1:])
@@ -77,7 +77,7 @@ def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after a run on 2025-02-15 has added the months due since the backfill."""
     book = LoanBook(spark, data_dir)
     lake = book.backfilled_lake()
-    catch_up(lake, book.path("loan_snapshots"), "2025-02-15")
+    catch_up(lake, book.source, "2025-02-15")
     return lake.gold.read()
 
 

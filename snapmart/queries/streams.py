@@ -20,7 +20,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
     job = partial(stream_bronze, lake, dates=book.months)
-    replay_as_csv(spark, book.path("loan_snapshots"), job)
+    replay_as_csv(spark, book.source, job)
     return lake.bronze.read()
 
 
@@ -29,7 +29,7 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
     job = partial(stream_labels, lake, dates=book.months)
-    replay(spark, book.path("loan_snapshots"), job)
+    replay(spark, book.source, job)
     return lake.gold.read()
 
 
@@ -48,7 +48,7 @@ def stream_bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
     job = partial(monitors.stream_curve, lake, dates=book.months)
-    replay(spark, book.path("loan_snapshots"), job)
+    replay(spark, book.source, job)
     return monitors.CURVE.read(lake)
 
 
@@ -57,7 +57,7 @@ def stream_loan_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
     job = partial(monitors.stream_watchlist, lake, dates=book.months)
-    replay(spark, book.path("loan_snapshots"), job)
+    replay(spark, book.source, job)
     return monitors.WATCHLIST.read(lake)
 
 
@@ -66,7 +66,7 @@ def stream_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
     job = partial(monitors.stream_outcomes, lake, dates=book.months)
-    replay(spark, book.path("loan_snapshots"), job)
+    replay(spark, book.source, job)
     return monitors.read_outcomes(lake)
 
 

@@ -11,7 +11,9 @@ from snapmart.operators import borrowers
 from snapmart.operators.labels import label_rows, labelled_rows
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import silver_rows
+from snapmart.plans import layers
 from snapmart.queries import portfolio
+from snapmart.sources.loan_export import write_csv
 from tests.rows import bag, row, settings, source
 
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
@@ -94,6 +96,18 @@ def test_a_large_snapshot_is_written_by_many_tasks(spark, lake, lopsided):
     assert len(lake.bronze.read().inputFiles()) >= 8
 
 
+@pytest.mark.parametrize(("most_tasks", "files_written"), [(256, 8), (7, 1)])
+def test_an_export_is_gathered_only_if_many_tasks_read_it(
+    spark, lake, lopsided, tmp_path, monkeypatch, most_tasks, files_written
+):
+    monkeypatch.setattr(layers, "TASKS_THAT_WRITE_IN_PLACE", range(4, most_tasks + 1))
+    export = write_csv(lopsided.where(F.col("loan_id").endswith("000")), str(tmp_path / "export"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        ingest_bronze(lake, export, [MAY])
+    assert lake.bronze.read().count() == 59
+    assert len(lake.bronze.read().inputFiles()) == files_written
+
+
 def test_an_umbrella_account_is_spread_over_tasks(spark, lopsided):
     silver = silver_rows(lopsided)
     with settings(spark, AS_IF_LARGE):
