@@ -30,6 +30,7 @@ from snapmart.plans.status import lake_status
 from snapmart.queries import all_queries
 from snapmart.schema import MissingColumns, feed_schema
 from snapmart.session import build_session
+from snapmart.sources.inbox import arriving_files
 from snapmart.sources.lake import Lake
 from snapmart.sources.loan_export import CsvExport
 from snapmart.sources.snapshot_table import MissingSnapshot
@@ -165,7 +166,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that have arrived since its last run."""
     lake, months = Lake(spark, args.lake), month_starts(args.start, args.end)
     if args.job in _FEED_STREAMS:
-        rows = spark.readStream.schema(feed_schema()).parquet(args.inbox, recursiveFileLookup=True)
+        rows = arriving_files(spark, feed_schema()).parquet(args.inbox, recursiveFileLookup=True)
     else:
         rows = CsvExport(args.inbox, multiline=args.multiline).read_stream(spark)
     definition = LabelDefinition(args.dpd, args.mob)

@@ -147,7 +147,7 @@ def train(
 def score(loans: DataFrame, path: str) -> DataFrame:
     """The saved model's `probability` of a bad label, for the loan months from its cutoff on.
 
-    `loans` come from `default_examples`, to judge the model, or from `awaiting_label`, to use it.
+    `loans` come from `default_examples`, to test the model, or from `awaiting_label`, to use it.
     """
     model, card = load_model(loans.sparkSession, LogisticRegressionModel, path)
     unseen = loans.where(F.col("score_date") >= date.fromisoformat(card["training_cutoff"]))

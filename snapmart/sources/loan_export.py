@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from snapmart.functions.columns import column_named
 from snapmart.schema import text_schema
+from snapmart.sources.inbox import arriving_files
 
 # RFC 4180: a quote inside a quoted field is doubled; backslashes and spaces are ordinary text.
 _DIALECT = {
@@ -54,8 +55,8 @@ class CsvExport:
 
         `options` are those of Spark's file source, such as `maxFilesPerTrigger`.
         """
-        reader = spark.readStream.options(**self._options(), **options)
-        return reader.schema(self._schema(spark)).csv(self.path)
+        reader = arriving_files(spark, self._schema(spark))
+        return reader.options(**self._options(), **options).csv(self.path)
 
 
 def read_export(spark: SparkSession, source: str | CsvExport | DataFrame) -> DataFrame:

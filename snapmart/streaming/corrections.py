@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmart.operators import corrections
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
 from snapmart.plans.corrections import merged_snapshots, touched_snapshots
+from snapmart.plans.layers import definitions_in_use
 from snapmart.sources.files import Files
 from snapmart.sources.lake import Lake
 from snapmart.streaming.runs import progress_folder, start
@@ -32,6 +33,9 @@ def stream_label_corrections(
     applies the current winners of its keys, so neither a replay nor an older change that arrives
     late can undo a newer one.
     """
+    for stored, days in definitions_in_use(lake.gold.receipts(dates)):
+        if stored != definition:
+            raise ValueError(f"the labels of {days[0]} are {stored.name}, not {definition.name}")
     effects = corrections.label_effects(corrections.valid_corrections(feed, dates), definition)
     upserts = (
         corrections.winning_corrections(effects)

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from snapmart.sources.inbox import arriving_files
 from snapmart.sources.loan_export import write_csv
 from snapmart.sources.scratch import scratch_path
 from snapmart.streaming.runs import wait_for
@@ -30,7 +31,7 @@ def replay(spark: SparkSession, path: str, job: Job) -> None:
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     for options in _runs(rows.inputFiles()):
-        wait_for(job(spark.readStream.schema(rows.schema).options(**options).parquet(path)))
+        wait_for(job(arriving_files(spark, rows.schema).options(**options).parquet(path)))
 
 
 def replay_as_csv(spark: SparkSession, path: str, job: Job) -> None:

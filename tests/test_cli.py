@@ -89,6 +89,14 @@ def test_a_stream_takes_each_file_once(run, lake):
     assert labels_by_loan(lake.gold.read()) == [("007", 1), ("B", 0)]
 
 
+def test_corrections_are_streamed_into_a_backfilled_lake(spark, run, lake, tmp_path):
+    feed(spark, correction(1, 9, loan_id="007")).write.parquet(str(tmp_path / "feed"))
+    months = "--lake {lake} --start 2023-05-01 --end 2023-05-01"
+    run("backfill --source {export} " + months)
+    run("stream corrections --inbox {tmp}/feed " + months)
+    assert bag(lake.gold.read(), "Customer_ID", "label", "correction_id") == {("C1", 0, 1): 1}
+
+
 def test_a_monitor_shows_what_its_stream_has_published(run):
     run("stream curve --inbox {export} --lake {lake} --start 2023-01-01 --end 2030-01-01")
     assert "|  6|        2|        1|     0.5|" in run("monitor curve --lake {lake}")

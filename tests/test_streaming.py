@@ -1,12 +1,13 @@
 """Streams fed by hand, with a restart after every arrival and a look at what they published."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from snapmart import backfill
+from snapmart import CsvExport, LabelDefinition, backfill
 from snapmart.schema import feed_schema, text_schema
 from snapmart.streaming import monitors
 from snapmart.streaming.corrections import stream_label_corrections
@@ -39,6 +40,18 @@ def test_late_and_malformed_rows_join_their_snapshots_once(spark, lake, arrive):
     assert lake.silver.read().count() == lake.gold.read().count() == 4
 
 
+def test_a_file_written_long_before_it_arrives_still_counts(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for loan, days_old in (("new", 0), ("old", 400)):
+        file = inbox / f"{loan}.csv"
+        file.write_text(f"{','.join(row())}\n{','.join(row(loan_id=loan).values())}\n")
+        written = file.stat().st_mtime - days_old * 86400
+        os.utime(file, (written, written))
+        wait_for(stream_bronze(lake, CsvExport(str(inbox)).read_stream(spark), MONTHS))
+    assert bag(lake.bronze.read(), "loan_id") == {("new",): 1, ("old",): 1}
+
+
 def test_a_streamed_layer_cannot_be_backfilled(spark, lake, arrive):
     arrive(stream_bronze, source(spark, row()))
     with pytest.raises(ValueError, match="fed by a stream"):
@@ -123,6 +136,12 @@ def test_an_older_correction_neither_undoes_nor_revives(spark, lake, arrive):
     assert bag(quarantine, "correction_id", "reject_reason") == {(5, "unknown_op"): 1}
 
 
+def test_corrections_never_mix_two_definitions_in_a_snapshot(spark, lake, arrive):
+    backfill(lake, source(spark, row()), MAY, MAY, LabelDefinition(60, 6))
+    with pytest.raises(ValueError, match="60dpd_6mob, not 30dpd_6mob"):
+        arrive(stream_label_corrections, feed(spark, correction(1, 9)))
+
+
 def test_a_stop_while_gold_is_being_swapped_loses_no_label(spark, lake, arrive, monkeypatch):
     backfill(lake, source(spark, row(loan_id="A"), row(loan_id="B")), MAY, MAY)
 
