@@ -22,10 +22,11 @@ from snapmart.parameters import (
     month_starts,
     parse_day,
 )
+from snapmart.plans.audits import read_back_labels
 from snapmart.plans.backfill import backfill, catch_up
 from snapmart.plans.corrections import merge_corrections, refresh_labels
 from snapmart.plans.deliveries import apply_redeliveries
-from snapmart.plans.layers import build_gold, build_silver, ingest_bronze
+from snapmart.plans.layers import SnapshotReport, build_gold, build_silver, ingest_bronze
 from snapmart.plans.status import lake_status
 from snapmart.queries import all_queries
 from snapmart.schema import MissingColumns, feed_schema
@@ -107,6 +108,12 @@ def _print_lines(entries: Iterable[tuple]) -> None:
         print(*entry, sep="\t")
 
 
+def _report_labelling(lake: Lake, report: Sequence[SnapshotReport]) -> None:
+    _print_lines(report)
+    if report:
+        read_back_labels(lake)
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -116,8 +123,9 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Build bronze, silver and gold for a range of months."""
+    lake = Lake(spark, args.lake)
     report = backfill(
-        Lake(spark, args.lake),
+        lake,
         _source(args),
         args.start,
         args.end,
@@ -125,7 +133,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
         types=_MONEY[args.money],
         resume=args.resume,
     )
-    _print_lines(report)
+    _report_labelling(lake, report)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -145,8 +153,8 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Build a snapshot's labels from silver."""
-    definition = LabelDefinition(args.dpd, args.mob)
-    _print_lines(build_gold(Lake(spark, args.lake), _snapshots(args), definition))
+    lake, definition = Lake(spark, args.lake), LabelDefinition(args.dpd, args.mob)
+    _report_labelling(lake, build_gold(lake, _snapshots(args), definition))
 
 
 def _redeliver(spark: SparkSession, args: Arguments) -> None:

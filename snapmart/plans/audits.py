@@ -33,6 +33,13 @@ def _stack(layers: Mapping[str, DataFrame], *columns: str | Column) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_back_labels(lake: Lake) -> DataFrame:
+    """The whole label store, whose rows are first counted from its files and logged."""
+    labels = lake.gold.read()
+    log.info("the label store holds %d rows", labels.count())
+    return labels
+
+
 def reconcile_counts(lake: Lake, source: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The rows of the source and of each layer, per snapshot and under `all` in total.
 

@@ -158,9 +158,7 @@ def build_gold(
         day: {"silver": receipt.version, "definition": asdict(definition)}
         for day, receipt in silver.items()
     }
-    report = _build(lake, "gold", inputs, rows_of, resume)
-    log.info("the label store holds %d rows", lake.gold.row_count())
-    return report
+    return _build(lake, "gold", inputs, rows_of, resume)
 
 
 def types_in_use(silver: Mapping[date, Receipt]) -> list[tuple[dict, list[date]]]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import conform_with_losses, decimal_against_float
 from snapmart.parameters import LabelDefinition, month_starts
-from snapmart.plans.audits import plan_requests
+from snapmart.plans.audits import plan_requests, read_back_labels
 from snapmart.plans.backfill import backfill, catch_up
 from snapmart.plans.layers import build_gold, build_silver, ingest_bronze
 from snapmart.queries.book import LoanBook
@@ -19,7 +19,7 @@ def label_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     book = LoanBook(spark, data_dir)
     lake = book.empty_lake()
     backfill(lake, book.csv_export(), book.months[0], book.months[-1])
-    return lake.gold.read()
+    return read_back_labels(lake)
 
 
 def bronze_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def gold_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after 2024 is relabelled as 60 days past due at month 8; 2023 stays."""
     lake = LoanBook(spark, data_dir).backfilled_lake()
     build_gold(lake, month_starts("2024-01-01", "2024-12-01"), LabelDefinition(dpd=60, mob=8))
-    return lake.gold.read()
+    return read_back_labels(lake)
 
 
 def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:

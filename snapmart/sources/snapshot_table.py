@@ -102,10 +102,6 @@ class SnapshotTable:
             raise MissingSnapshot(f"{self.path} has no completed snapshot for {listed}")
         return receipts
 
-    def row_count(self) -> int:
-        """The rows of all completed snapshots, as counted when they were written."""
-        return sum(receipt.rows for receipt in self.receipts().values())
-
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, or all completed ones, with the columns of every one of them."""
         if self.is_streamed():

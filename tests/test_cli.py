@@ -43,7 +43,7 @@ def test_a_missing_input_snapshot_fails_the_command(run, caplog):
     assert "no completed snapshot for 2023-05-01" in caplog.text
 
 
-def test_layer_by_layer(run, lake):
+def test_layer_by_layer(run, lake, caplog):
     where = "--lake {lake} --snapshot-date 2023-05-01"
     assert run(f"bronze --source {{export}} {where} --through 2023-06-01") == [
         "bronze 2023-05-01 built 1",
@@ -51,6 +51,7 @@ def test_layer_by_layer(run, lake):
     ]
     assert run(f"silver {where} --money decimal") == ["silver 2023-05-01 built 1"]
     assert run(f"gold {where} --dpd 60") == ["gold 2023-05-01 built 1"]
+    assert "the label store holds 1 rows" in caplog.text
     assert bag(lake.gold.read(), "loan_id", "label", "label_def") == {("007", 0, "60dpd_6mob"): 1}
 
 

@@ -69,7 +69,8 @@ def test_a_snapshot_that_was_never_written_is_not_taken_for_empty(stored):
 def test_a_half_written_snapshot_is_not_read(spark, stored):
     silver(spark, row()).drop("snapshot_date").write.parquet(stored.folder(JULY))
     assert stored.dates() == [MAY, JUNE, JULY]
-    assert stored.read().count() == stored.row_count() == 2
+    assert {day: receipt.rows for day, receipt in stored.receipts().items()} == {MAY: 1, JUNE: 1}
+    assert stored.read().count() == 2
 
 
 def test_a_failed_job_keeps_the_old_snapshot(spark, stored):
