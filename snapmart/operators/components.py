@@ -7,11 +7,11 @@ the logarithm of a component's size, not with the length of its chains.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.skew import join_by_salt, salts_in_use, with_salt
-from snapmart.sources.scratch import materialize
+from snapmart.sources.scratch import Workspace, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -23,15 +23,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    links = materialize(links.distinct(), "links")
-    while True:
-        progress = Observation()
-        stars = _small_star(_large_star(links))
-        links = materialize(
-            stars.observe(progress, F.count_if("moved").alias("moved")).drop("moved"), "links"
-        )
-        if not progress.get["moved"]:
-            return links.withColumnRenamed("parent", "root")
+    with Workspace(links.sparkSession, "components") as work:
+        links = work.table(links.distinct(), "links")
+        while not _are_stars(links):
+            links = work.table(_small_star(_large_star(links)), "links")
+        return materialize(links.withColumnRenamed("parent", "root"), "roots")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one parent, and no parent has a parent itself."""
+    ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "node"))
+    demands = F.count_if(F.col("is_parent") == 0) + F.max("is_parent")
+    return ends.groupBy("node").agg(demands.alias("demands")).where("demands > 1").isEmpty()
 
 
 def _link(node: Column | str, parent: Column | str) -> Column:
@@ -51,11 +54,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     return (
         _with_smallest_parent(both_ways)
         .where(F.col("parent") > F.col("node"))
-        .select(
-            F.col("parent").alias("node"),
-            F.least("node", "smallest").alias("parent"),
-            (F.col("smallest") < F.col("node")).alias("moved"),
-        )
+        .select(F.col("parent").alias("node"), F.least("node", "smallest").alias("parent"))
     )
 
 
@@ -64,9 +63,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     has_smaller = F.col("parent") != F.col("smallest")
     return (
         _with_smallest_parent(links)
-        .groupBy(
+        .select(
             F.when(has_smaller, F.col("parent")).otherwise(F.col("node")).alias("node"),
             F.col("smallest").alias("parent"),
         )
-        .agg(F.bool_or(F.col("moved") | has_smaller).alias("moved"))
+        .distinct()
     )

@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
+
+_BYTES_PER_HASHED_ROW = 32
 _SALT = "_salt"
 _ALL_SALTS = "array(" + ", ".join(f"shiftleft(1L, {bit})" for bit in range(64)) + ")"
 
@@ -44,3 +47,16 @@ def join_by_salt(
     salts = F.when(F.bit_count(used) == 1, F.array(used)).otherwise(several)
     copies = totals.withColumn(_SALT, F.explode(salts))
     return rows.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it measures at most `limit` bytes.
+
+    A larger one is returned as it is and joined by a shuffle. Only a table whose row count, which
+    Parquet knows without reading it, leaves it a chance is measured.
+    """
+    overhead = table.count() * _BYTES_PER_HASHED_ROW
+    if overhead > limit:
+        return table
+    content = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(table) if overhead + content <= limit else table

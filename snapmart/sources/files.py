@@ -23,6 +23,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def remove(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def partition_values(self, table: str, prefix: str) -> list[str]:
         """What follows `prefix` in the names of the table's folders; none if it does not exist."""
         if not self.exists(table):

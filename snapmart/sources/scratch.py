@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.sources.files import Files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,3 +39,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     is read by column, and gives the join planner its true size.
     """
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """A new folder for the tables that a computation needs only while it runs.
+
+    Leaving the `with` block removes the folder, so the result must be stored elsewhere by then.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = scratch_path(spark, purpose)
+        self._files = Files(spark, self._folder)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.remove(self._folder)
+
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}-{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like `materialize`, but gone with the workspace."""
+        return write_table(rows, self.path(name))
