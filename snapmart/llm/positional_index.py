@@ -20,7 +20,6 @@ from snapmart.sources.scratch import Workspace, materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _END_OF_DOCUMENT = ""
-_LEADING_LISTS = 2
 
 
 def index_words(text: Column) -> Column:
@@ -89,16 +88,16 @@ class PositionalIndex:
         )
 
     def _meetings(self, plans: DataFrame, slop: int, work: Workspace) -> DataFrame:
-        """Each `phrase`, `doc` and `start` on which the lists of the rarest terms agree."""
-        leading = F.slice("terms", 1, _LEADING_LISTS)
-        probes = plans.select("phrase", F.size(leading).alias("lists"), F.inline(leading))
+        """Each `phrase`, `doc` and `start` on which the lists of the two rarest terms agree."""
+        only_word = (F.size("terms") == 1).alias("only_word")
+        probes = plans.select("phrase", only_word, F.inline(F.slice("terms", 1, 2)))
         probes = broadcast_if_small(work.table(_within(probes, slop), "probes"))
         start = (F.col("position") - F.col("distance")).alias("start")
         return (
             self._postings.join(probes, "term")
-            .groupBy("phrase", "lists", "doc", start)
-            .count()
-            .where((F.col("count") == F.col("lists")) & (F.col("start") >= 0))
+            .groupBy("phrase", "only_word", "doc", start)
+            .agg((F.min("offset") < F.max("offset")).alias("in_both"))
+            .where((F.col("in_both") | F.col("only_word")) & (F.col("start") >= 0))
             .select("phrase", "doc", "start")
         )
 
