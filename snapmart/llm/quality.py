@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import operator
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -145,10 +145,16 @@ def _measure(text: bytes, classes: np.ndarray, compressor: zstandard.ZstdCompres
         return np.zeros(_MEASURES, np.float32)
     shares = classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text)
     stutter = sum(map(operator.eq, words, words[1:])) / len(words)
-    repeats = 1 - len(set(words)) / len(words)
-    redundancy = max(0, 1 - len(compressor.compress(text)) / len(text))
-    lengths = np.log([len(text) / len(words), len(words)]) / [4, 12]
-    return np.array([*np.sqrt([*shares, stutter]), repeats, redundancy, *lengths], np.float32)
+    variety = sum(map(len, map(set, _blocks(words, 100)))) / len(words)
+    density = min(1, sum(map(len, map(compressor.compress, _blocks(text, 2000)))) / len(text))
+    word_length, brevity = np.log(len(text) / len(words)) / 4, len(words) ** -0.5
+    measures = [*np.sqrt([*shares, stutter]), variety, density, word_length, brevity]
+    return np.array(measures, np.float32)
+
+
+def _blocks(items: Sequence, size: int) -> Iterator[Sequence]:
+    """Repetition is measured block by block, as over a whole text it would grow with its length."""
+    return (items[start : start + size] for start in range(0, len(items), size))
 
 
 def _matrix(measures: pa.Array) -> np.ndarray:
