@@ -31,3 +31,53 @@ def descend(
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             parameter -= pace * mean / (np.sqrt(square) + 1e-8)
+
+
+def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights of a logistic regression with a ridge penalty."""
+
+    def loss(weights: np.ndarray) -> float:
+        margins = features @ weights
+        return (np.logaddexp(0, margins) - labels * margins).sum() + penalty / 2 * weights @ weights
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chances = sigmoid(features @ weights)
+        curvature = features.T * (chances * (1 - chances)) @ features
+        slope = (chances - labels) @ features + penalty * weights
+        return -np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
+
+    return _minimise(loss, newton_step, features.shape[1])
+
+
+def fit_support_vectors(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The direction and bias of a support vector machine with the squared hinge loss."""
+    rows = np.column_stack([features, np.ones(len(features))])
+    rows *= signs[:, None]
+
+    def loss(weights: np.ndarray) -> float:
+        return weights @ weights + costs @ np.maximum(1 - rows @ weights, 0) ** 2
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        support = rows @ weights < 1
+        scaled = rows[support] * np.sqrt(costs[support, None])
+        curvature = scaled.T @ scaled + np.eye(len(weights))
+        return np.linalg.solve(curvature, np.sqrt(costs[support]) @ scaled) - weights
+
+    weights = _minimise(loss, newton_step, rows.shape[1])
+    return weights[:-1], weights[-1]
+
+
+def _minimise(
+    loss: Callable[[np.ndarray], float], step_from: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """Take steps from zero, halved where they overshoot, until one gains less than 0.1%."""
+    weights = np.zeros(size)
+    while True:
+        before, step = loss(weights), step_from(weights)
+        while loss(weights + step) > before:
+            step /= 2
+        weights += step
+        if not loss(weights) < 0.999 * before:
+            return weights

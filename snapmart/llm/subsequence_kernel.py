@@ -22,6 +22,8 @@ MOST_SKIPPED = 2
 DECAY = 0.5
 
 _BITS = 22
+SUBSEQUENCES = 1 << _BITS
+
 _MIXER = np.uint32(0x9E3779B1)
 _LETTERS_AT_ONCE = 1 << 15
 
@@ -50,6 +52,8 @@ def _unit_vectors(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     rows = np.repeat(np.arange(len(lengths), dtype=np.int64), lengths)
     room = np.cumsum(lengths)[rows] - np.arange(len(letters))
     padded = np.pad(letters, (0, max(ORDERS) + MOST_SKIPPED))
+    # An occurrence is one number: its word, its subsequence and, in two bits, the letters skipped.
+    row_bits = rows << (_BITS + 2)
     hashes, occurrences = {(): letters * _MIXER}, []
     for offsets in _PATTERNS:
         for depth, offset in enumerate(offsets):
@@ -58,19 +62,19 @@ def _unit_vectors(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
                 letter = padded[offset : offset + len(letters)]
                 hashes[offsets[: depth + 1]] = ((head ^ head >> 15) + letter) * _MIXER
         skipped = offsets[-1] - len(offsets)
-        packed = rows << _BITS + 2 | (hashes[offsets] >> 32 - _BITS << 2 | skipped)
+        packed = row_bits | ((hashes[offsets] >> (32 - _BITS)) << 2 | skipped)
         occurrences.append(packed[room > offsets[-1]])
     occurrences = np.sort(np.concatenate(occurrences))
     is_first = run_starts(occurrences >> 2)
     values = np.bincount(np.cumsum(is_first) - 1, (DECAY ** np.arange(4))[occurrences & 3])
     cells = occurrences[is_first] >> 2
-    rows, subsequences = cells >> _BITS, cells & (1 << _BITS) - 1
+    rows, subsequences = cells >> _BITS, cells & (SUBSEQUENCES - 1)
     return rows, subsequences, values / np.sqrt(np.bincount(rows, values**2))[rows]
 
 
 def kernel_sums(words: pa.Array, subsequences: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each word, the weighted sum of kernels that `Landmarks.fold` has prepared."""
-    table = np.zeros(1 << _BITS, np.float32)
+    table = np.zeros(SUBSEQUENCES, np.float32)
     table[subsequences] = weights
     sums = np.zeros(len(words))
     for span, rows, columns, values in feature_maps(words):

@@ -12,6 +12,7 @@ spaced out are joined, and the kernel bridges inserted letters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,25 @@ from pyspark.sql import functions as F
 
 from snapmart.llm.arrays import Words, run_starts, split_words, text_slices
 from snapmart.llm.corpus import bounded_sample, id_of, text_of
-from snapmart.llm.learning import sigmoid
-from snapmart.llm.subsequence_kernel import Landmarks, feature_maps, kernel_sums
+from snapmart.llm.learning import fit_logistic, fit_support_vectors, sigmoid
+from snapmart.llm.subsequence_kernel import SUBSEQUENCES, Landmarks, feature_maps, kernel_sums
 from snapmart.llm.word_cache import WordCache
 
+_SHORTEST_SPACED_WORD = 4
 _TURNS = 4
-_WITNESSES_PER_TEXT = 2
 _HARMLESS_PER_TURN = 2000
-_SHORTEST_SPACED_WORD = 4
 _COST = 4.0
-_DISGUISE_WEIGHT = 0.1
+
+# A subsequence is presumed to have this many harmless uses, so that rare ones prove little.
+_PRESUMED_HARMLESS = 15
+# A text's witnesses may fall short of its most suspicious word by this share of its suspicion.
+_WITNESSES_PER_TEXT, _WITNESS_SLACK = 5, 0.5
+# Together, the made-up disguises weigh this share of the real witnesses.
+_DISGUISES, _DISGUISE_WEIGHT = 1000, 0.1
+# A word begins to count as evidence at this margin, and counts in full at one more.
+_LEAST_MARGIN = -0.6
+# Added to a text's length, so that the density of a very short text is not overrated.
+_PADDING_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -119,7 +129,8 @@ def plain_words(texts: pa.Array) -> Words:
     singles = np.flatnonzero(lengths[codes] == 1)
     owners = bounds.searchsorted(singles, "right")
     starts = np.flatnonzero(run_starts(singles - np.arange(len(singles)), owners))
-    runs = pa.LargeListArray.from_arrays(np.append(starts, len(singles)), plain.take(codes[singles]))
+    letters = plain.take(codes[singles])
+    runs = pa.LargeListArray.from_arrays(np.append(starts, len(singles)), letters)
     spaced = runs.value_lengths().to_numpy() >= _SHORTEST_SPACED_WORD
     joined = pc.binary_join(runs.filter(spaced), pa.scalar("", plain.type))
     codes[singles[starts[spaced]]] = len(plain) + np.arange(len(joined))
@@ -132,9 +143,9 @@ def _fit(
     texts: pa.Array, toxic: np.ndarray, landmarks: int, random: np.random.Generator
 ) -> ToxicityModel:
     words = plain_words(texts)
-    size = len(words.distinct)
-    owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    uses = np.sort(owners * size + words.codes)
+    vocabulary, size = words.distinct, len(words.distinct)
+    uses = np.repeat(np.arange(len(texts)) * size, np.diff(words.bounds)) + words.codes
+    uses.sort()
     owners, codes = np.divmod(uses[run_starts(uses)], max(size, 1))
     suspects, suspect_owners = codes[toxic[owners]], owners[toxic[owners]]
     in_toxic = np.bincount(suspects, minlength=size)
@@ -143,94 +154,82 @@ def _fit(
         silent = WordMachine(np.zeros(0, int), np.zeros(0), -1.0)
         return ToxicityModel(silent, np.array([-10.0, 0, 0]))
 
-    suspicion = _enrichment(words.distinct, in_toxic, in_harmless)
+    suspicion = _first_suspicion(vocabulary, in_toxic, in_harmless)
     harmless = np.flatnonzero(in_harmless)
     negatives = random.permutation(harmless)[:_HARMLESS_PER_TURN]
     for _ in range(_TURNS):
-        votes = np.bincount(_witnesses(suspects, suspect_owners, suspicion), minlength=size)
-        votes[in_harmless > 2 * in_toxic] = 0
-        hardest = harmless[np.argsort(-suspicion[harmless])[:_HARMLESS_PER_TURN]]
+        witnesses, votes = _witnesses(suspects, suspect_owners, suspicion)
+        hardest = harmless[np.argsort(-suspicion[harmless], kind="stable")[:_HARMLESS_PER_TURN]]
         negatives = np.union1d(negatives, hardest)
-        machine = _fit_machine(words.distinct, votes, negatives, in_harmless, hardest, landmarks, random)
-        suspicion = machine.margins(words.distinct)
-    return ToxicityModel(machine, _calibrate(_evidence(words, suspicion), toxic))
-
-
-def _enrichment(words: pa.Array, in_toxic: np.ndarray, in_harmless: np.ndarray) -> np.ndarray:
-    """A first guess at the witnesses: words whose subsequences are seen mostly in toxic texts."""
-    usual = in_toxic.sum() / (in_toxic.sum() + in_harmless.sum())
-    toxic, overall = np.zeros((2, 1 << 22), np.float32)
-    for span, rows, columns, values in feature_maps(words):
-        np.add.at(toxic, columns, (values**2 * in_toxic[span][rows]).astype(np.float32))
-        np.add.at(overall, columns, (values**2 * (in_toxic + in_harmless)[span][rows]).astype(np.float32))
-    seen = np.flatnonzero(toxic)
-    smoothing = 0.5
-    odds = (toxic[seen] + smoothing * usual) / (overall[seen] - toxic[seen] + smoothing * (1 - usual))
-    return kernel_sums(words, seen, np.maximum(np.log(odds * (1 - usual) / usual), 0) ** 2)
-
-
-def _witnesses(codes: np.ndarray, owners: np.ndarray, suspicion: np.ndarray) -> np.ndarray:
-    """The most suspicious words of each text. `owners` must be sorted."""
-    order = np.lexsort((-suspicion[codes], owners))
-    rank = np.arange(len(owners)) - owners.searchsorted(owners)
-    return codes[order[rank < _WITNESSES_PER_TEXT]]
-
-
-def _fit_machine(words, votes, negatives, in_harmless, hardest, landmarks, random) -> WordMachine:
-    positives = np.argsort(-votes, kind="stable")[: np.count_nonzero(votes)]
-    chosen = np.concatenate([positives[: landmarks // 2], hardest])[:landmarks]
-    basis = Landmarks(words.take(np.unique(chosen)))
-    insults = words.take(positives).to_pylist()
-    drawn = random.choice(len(insults), 1000, p=votes[positives] / votes.sum())
-    disguised = [_with_inserted_letter(insults[number], random) for number in drawn]
-    examples = pa.array([*insults, *disguised, *words.take(negatives).to_pylist()])
-    signs = np.where(np.arange(len(examples)) < len(insults) + len(disguised), 1.0, -1.0)
-    costs = np.concatenate(
-        [votes[positives], np.full(len(disguised), _DISGUISE_WEIGHT * votes.sum() / 1000), in_harmless[negatives]]
+        chosen = np.unique(np.append(witnesses[: landmarks // 2], hardest)[:landmarks])
+        machine = _fit_machine(
+            Landmarks(vocabulary.take(chosen)),
+            *_with_disguises(vocabulary.take(witnesses).to_pylist(), votes, random),
+            vocabulary.take(negatives).to_pylist(),
+            in_harmless[negatives],
+        )
+        suspicion = machine.margins(vocabulary)
+    return ToxicityModel(machine, fit_logistic(_evidence(words, suspicion), toxic, penalty=0.3))
+
+
+def _first_suspicion(words: pa.Array, in_toxic: np.ndarray, in_harmless: np.ndarray) -> np.ndarray:
+    """For each word, the share of toxic texts among the uses of its most telling subsequence."""
+    uses = (in_toxic + in_harmless).astype(np.float32)
+    toxic, overall = np.zeros((2, SUBSEQUENCES), np.float32)
+    for span, rows, subsequences, _ in feature_maps(words):
+        np.add.at(toxic, subsequences, in_toxic[span].astype(np.float32)[rows])
+        np.add.at(overall, subsequences, uses[span][rows])
+    shares, suspicion = toxic / (overall + _PRESUMED_HARMLESS), np.zeros(len(words), np.float32)
+    for span, rows, subsequences, _ in feature_maps(words):
+        np.maximum.at(suspicion[span], rows, shares[subsequences])
+    return suspicion * in_toxic / np.maximum(uses, 1)
+
+
+def _witnesses(
+    codes: np.ndarray, owners: np.ndarray, suspicion: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that are the most suspicious of some text, and of how many, most often first."""
+    ranked = codes[np.lexsort((-suspicion[codes], owners))]
+    firsts = owners.searchsorted(owners)
+    is_leading = np.arange(len(owners)) - firsts < _WITNESSES_PER_TEXT
+    best = suspicion[ranked[firsts]]
+    is_close = suspicion[ranked] >= best - _WITNESS_SLACK * np.abs(best)
+    witnesses, votes = np.unique(ranked[is_leading & is_close], return_counts=True)
+    order = np.argsort(-votes, kind="stable")
+    return witnesses[order], votes[order]
+
+
+def _with_disguises(
+    insults: list[str], weights: np.ndarray, random: np.random.Generator
+) -> tuple[list[str], np.ndarray]:
+    """The insults, followed by lighter copies with one letter doubled or inserted."""
+    disguised = []
+    for number in random.choice(len(insults), _DISGUISES, p=weights / weights.sum()):
+        word = insults[number]
+        place = random.integers(1, max(len(word), 2))
+        letter = word[place - 1] if random.random() < 0.5 else random.choice([*ascii_lowercase])
+        disguised.append(word[:place] + letter + word[place:])
+    lighter = np.full(_DISGUISES, _DISGUISE_WEIGHT * weights.sum() / _DISGUISES)
+    return insults + disguised, np.append(weights, lighter)
+
+
+def _fit_machine(
+    landmarks: Landmarks,
+    insults: list[str],
+    insult_weights: np.ndarray,
+    harmless: list[str],
+    harmless_weights: np.ndarray,
+) -> WordMachine:
+    direction, bias = fit_support_vectors(
+        landmarks.embed(pa.array(insults + harmless)),
+        signs=np.repeat([1.0, -1.0], [len(insults), len(harmless)]),
+        costs=_COST * np.append(insult_weights, harmless_weights),
     )
-    *direction, bias = _squared_hinge(basis.embed(examples), signs, _COST * costs)
-    return WordMachine(*basis.fold(np.array(direction)), bias)
-
-
-def _with_inserted_letter(word: str, random: np.random.Generator) -> str:
-    place = random.integers(1, max(len(word), 2))
-    letter = word[place - 1] if random.random() < 0.5 else chr(random.integers(ord("a"), ord("z") + 1))
-    return word[:place] + letter + word[place:]
-
-
-def _squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights and bias of a support vector machine, by Newton's method in the primal."""
-    rows = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - rows @ weights, 0) ** 2
-
-    weights = np.zeros(rows.shape[1])
-    while True:
-        support = rows @ weights < 1
-        scaled = rows[support] * np.sqrt(costs[support, None])
-        curvature = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(curvature, np.sqrt(costs[support]) @ scaled) - weights
-        before = objective(weights)
-        while objective(weights + step) > before:
-            step /= 2
-        weights += step
-        if objective(weights) > 0.999 * before:
-            return weights
+    return WordMachine(*landmarks.fold(direction), bias)
 
 
 def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
     """Per text: a constant, how many offending words it has, and how dense they are."""
-    offences = words.totals(np.clip(margins + 0.25, 0, 1) ** 2)
-    density = offences / (np.diff(words.bounds) + 50)
+    offences = words.totals(np.clip(margins - _LEAST_MARGIN, 0, 1) ** 2)
+    density = offences / (np.diff(words.bounds) + _PADDING_WORDS)
     return np.column_stack([np.ones(len(offences)), np.log1p(offences), np.log1p(100 * density)])
-
-
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression of the labels on the evidence."""
-    weights = np.zeros(evidence.shape[1])
-    for _ in range(50):
-        p = sigmoid(evidence @ weights)
-        h = (evidence.T * (p * (1 - p))) @ evidence + 0.3 * np.eye(len(weights))
-        weights -= np.linalg.solve(h, (p - toxic) @ evidence + 0.3 * weights)
-    return weights
