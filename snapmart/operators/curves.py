@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -39,18 +38,20 @@ def bad_rate_by_mob(silver: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     )
 
 
-def bad_rate_by_threshold(silver: DataFrame, thresholds: Iterable[int]) -> DataFrame:
-    """`bad_rate_by_mob` for all thresholds in one pass, with the `rate_change` from the mob before.
+def bad_rate_by_threshold(silver: DataFrame, requests: DataFrame) -> DataFrame:
+    """`bad_rate_by_mob` for each `dpd_threshold` in `requests`, with the monthly `rate_change`.
 
     Rows are reduced to counts per month on book and days past due before thresholds multiply them.
     """
+    thresholds = requests.agg(F.collect_set("dpd_threshold")).scalar()
     along_curve = Window.partitionBy("dpd_threshold").orderBy("mob")
     follows_on = F.lag("mob").over(along_curve) + 1 == F.col("mob")
     rate = F.col("bad_rate")
     return (
         silver.groupBy("mob", "dpd")
         .count()
-        .withColumn("dpd_threshold", F.explode(F.lit(sorted(set(thresholds))).cast("array<int>")))
+        .withColumn("thresholds", thresholds)
+        .withColumn("dpd_threshold", F.explode("thresholds"))
         .groupBy("dpd_threshold", "mob")
         .agg(
             F.sum("count").alias("row_count"),

@@ -2,48 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import sum_if
 from snapmart.functions.delinquency import is_bad
-from snapmart.operators.labels import definition_table
+from snapmart.operators.labels import requested_definitions
 from snapmart.parameters import FINAL_INSTALLMENT, FINAL_OUTCOME, LabelDefinition
 
-# Stands for unknown days past due: below every threshold, yet not null like an absent month.
-_UNKNOWN_DPD = -(2**40)
-
 
 def definition_capture(
-    silver: DataFrame,
-    definitions: Sequence[LabelDefinition],
-    outcome: LabelDefinition = FINAL_OUTCOME,
+    silver: DataFrame, requests: DataFrame, outcome: LabelDefinition = FINAL_OUTCOME
 ) -> DataFrame:
-    """Each definition's confusion matrix against `outcome`, over the loans seen at both months.
+    """Each requested definition's confusion matrix against `outcome`, over loans seen at both.
 
     `hit_rate` is the share of flagged loans that end bad, `capture_rate` the share of loans ending
-    bad that were flagged. One shuffle by loan serves all definitions.
+    bad that were flagged. Loans are reduced to counts before the definitions multiply them.
     """
-    mobs = sorted({outcome.mob, *(definition.mob for definition in definitions)})
-    dpd = F.coalesce("dpd", F.lit(_UNKNOWN_DPD))
-    worst = {mob: F.max(F.when(F.col("mob") == mob, dpd)) for mob in mobs}
-    months = [F.struct(F.lit(mob).alias("mob"), worst[mob].alias("dpd")) for mob in mobs]
+    definitions, at_outcome = requested_definitions(requests), F.col("mob") == outcome.mob
+    mobs = definitions.select(F.explode(F.array("mob", F.lit(outcome.mob))).alias("mob")).distinct()
+    final = F.max(F.when(at_outcome, is_bad(outcome.dpd))).over(Window.partitionBy("loan_id"))
     loans = (
-        silver.where(F.col("loan_id").isNotNull() & F.col("mob").isin(mobs))
-        .groupBy("loan_id")
-        .agg(F.array(months).alias("months"), (worst[outcome.mob] >= outcome.dpd).alias("ends_bad"))
-        .select("ends_bad", F.inline("months"))
-        .dropna()
+        silver.where(F.col("loan_id").isNotNull())
+        .join(mobs, "mob", "left_semi")
+        .groupBy("loan_id", "mob")
+        .agg(F.max("dpd").alias("dpd"))
+        .withColumn("ends_bad", final)
+        .dropna(subset="ends_bad")
         .groupBy("mob", "dpd", "ends_bad")
         .count()
     )
     flagged, ends_bad = is_bad(F.col("dpd_threshold")), F.col("ends_bad")
     true_pos = F.col("true_pos")
     return (
-        definition_table(silver.sparkSession, definitions)
-        .join(loans, "mob", "left")
+        definitions.join(loans, "mob", "left")
         .groupBy("dpd_threshold", "mob")
         .agg(
             sum_if(flagged & ends_bad, "count").alias("true_pos"),
@@ -60,16 +52,20 @@ def rank_definitions(
     capture: DataFrame,
     curves: DataFrame,
     final_mob: int = FINAL_INSTALLMENT,
-    monthly_discount: float = 0.1,
+    least_maturity: float = 0.9,
+    least_agreement: float = 0.75,
 ) -> DataFrame:
     """Rank the definitions of `definition_capture`, using the curves of `bad_rate_by_threshold`.
 
-    - `maturity`: how far the threshold's curve has risen towards its level at `final_mob`.
-    - `agreement`: the F1 score against the final outcome, which both kinds of error lower.
-    - `timeliness`: what a label is still worth after the wait, at `monthly_discount` a month.
+    - `maturity`: how far the threshold's curve has risen towards its level at `final_mob`. Before
+      the curve flattens, a label understates the bad rate; by default it may do so by a tenth.
+    - `agreement`: the F1 score against the final outcome, which both kinds of error lower. By
+      default about three in four flagged loans must end bad, and as many bad ones be flagged.
 
-    `score` is the mean of the first two, times the third. The best definition is `recommended`,
-    unless none of them catches a single bad loan.
+    A definition that reaches both floors is `sound`. Waiting always improves both measures but
+    withholds a month of loans from every model, so the earliest sound definition is `recommended`,
+    and of equally early ones the one that agrees best. The others follow by how near they come.
+    If none is sound, the nearest is recommended, unless it catches no bad loan at all.
     """
     rate = F.col("bad_rate")
     final_rate = F.max(F.when(F.col("mob") == final_mob, rate)).over(
@@ -81,9 +77,10 @@ def rank_definitions(
     twice_caught = 2 * F.col("true_pos")
     f1 = F.try_divide(twice_caught, twice_caught + F.col("false_pos") + F.col("false_neg"))
     # The window orders one row per definition.
-    best_first = Window.orderBy(F.desc("score"), "mob", "dpd_threshold")
-    useful = F.col("agreement") > 0
-    score = (F.col("maturity") + F.col("agreement")) / 2 * F.col("timeliness")
+    reached = F.least(
+        F.col("maturity") / least_maturity, F.col("agreement") / least_agreement, F.lit(1.0)
+    )
+    best_first = Window.orderBy(reached.desc(), "mob", F.desc("agreement"), "dpd_threshold")
     return (
         capture.join(risen, ["dpd_threshold", "mob"], "left")
         .select(
@@ -94,9 +91,8 @@ def rank_definitions(
             "capture_rate",
             F.least(F.coalesce("risen", F.lit(0.0)), F.lit(1.0)).alias("maturity"),
             F.coalesce(f1, F.lit(0.0)).alias("agreement"),
-            F.pow(1 - monthly_discount, F.greatest("mob", F.lit(0))).alias("timeliness"),
         )
-        .withColumn("score", F.when(useful, score).otherwise(0.0))
+        .withColumn("sound", reached == 1)
         .withColumn("rank_no", F.row_number().over(best_first))
-        .withColumn("recommended", useful & (F.col("rank_no") == 1))
+        .withColumn("recommended", (F.col("agreement") > 0) & (F.col("rank_no") == 1))
     )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.delinquency import bad_flag
@@ -12,9 +10,6 @@ from snapmart.operators.panel import loan_history
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
 from snapmart.schema import LABEL_COLUMNS
 
-# Definitions are settings, and each becomes part of the query plan.
-MAX_DEFINITIONS = 1000
-
 
 def labelled_rows(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """The silver rows at the definition's month on book, with `label` and `label_def` added."""
@@ -28,34 +23,16 @@ def label_rows(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL)
     return labelled_rows(silver, definition).select(*LABEL_COLUMNS)
 
 
-def _distinct_settings(requests: DataFrame, *names: str) -> list[Row]:
-    settings = requests.select(*names).dropna().distinct().take(MAX_DEFINITIONS + 1)
-    if len(settings) > MAX_DEFINITIONS:
-        raise ValueError(f"over {MAX_DEFINITIONS} label definitions: split them over several runs")
-    return sorted(settings)
-
-
-def requested_definitions(requests: DataFrame) -> list[LabelDefinition]:
-    """The distinct complete pairs of `dpd_threshold` and `mob` in a table of analysts' requests."""
-    return [LabelDefinition(*pair) for pair in _distinct_settings(requests, "dpd_threshold", "mob")]
-
-
-def requested_thresholds(requests: DataFrame) -> list[int]:
-    """The distinct thresholds in a table of analysts' requests, with or without a `mob`."""
-    return [threshold for (threshold,) in _distinct_settings(requests, "dpd_threshold")]
-
-
-def definition_table(spark: SparkSession, definitions: Sequence[LabelDefinition]) -> DataFrame:
-    """One row of `dpd_threshold`, `mob` and `label_def` per distinct definition."""
-    listed = ", ".join(f"({d.dpd:d}, {d.mob:d}, '{d.name}')" for d in sorted(set(definitions)))
-    kind = "array<struct<dpd_threshold: int, mob: int, label_def: string>>"
-    return spark.sql(f"SELECT inline(CAST(array({listed}) AS {kind}))")
+def requested_definitions(requests: DataFrame) -> DataFrame:
+    """A table's distinct complete pairs of `dpd_threshold` and `mob`, with their `label_def`."""
+    pairs = requests.select("dpd_threshold", "mob").dropna().distinct()
+    return pairs.withColumn("label_def", F.format_string("%ddpd_%dmob", "dpd_threshold", "mob"))
 
 
-def labels_per_definition(silver: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
-    """The label rows of all `definitions`, from a single pass over silver."""
+def labels_per_definition(silver: DataFrame, requests: DataFrame) -> DataFrame:
+    """The label rows of all `requested_definitions`, from a single pass over silver."""
     return (
-        silver.join(F.broadcast(definition_table(silver.sparkSession, definitions)), "mob")
+        silver.join(requested_definitions(requests), "mob")
         .withColumn("label", bad_flag(F.col("dpd_threshold")))
         .select(*LABEL_COLUMNS)
     )

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from snapmart.concurrency import run_side_by_side
 from snapmart.functions.months import is_one_of
-from snapmart.operators.labels import labels_per_definition
-from snapmart.parameters import LabelDefinition
+from snapmart.operators.labels import labels_per_definition, requested_definitions
 from snapmart.sources.files import Files
 from snapmart.sources.snapshot_table import overwrite_partitions
 
@@ -19,15 +18,15 @@ _PARTITIONS = ("label_def", "snapshot_date")
 
 
 def build_label_sets(
-    silver: DataFrame, definitions: Sequence[LabelDefinition], dates: Sequence[date], path: str
+    silver: DataFrame, requests: DataFrame, dates: Sequence[date], path: str
 ) -> DataFrame:
-    """Replace the labels of `definitions` on `dates` in the store at `path`; return the store.
+    """Replace the requested labels of `dates` in the store at `path`; return the store.
 
     Silver is read once for all definitions. Other definitions and dates stay as they are, and a
     requested pair that no longer has labels is emptied.
     """
     spark = silver.sparkSession
-    labels = labels_per_definition(silver.where(is_one_of("snapshot_date", dates)), definitions)
+    labels = labels_per_definition(silver.where(is_one_of("snapshot_date", dates)), requests)
     observed = Observation()
     overwrite_partitions(
         labels.hint("rebalance", *_PARTITIONS).observe(
@@ -37,11 +36,13 @@ def build_label_sets(
         *_PARTITIONS,
     )
     written, files = set(observed.get["written"]), Files(spark, path)
+    stored = files.partition_values(path, "label_def=")
+    replaced = requested_definitions(requests).where(F.col("label_def").isin(stored))
     without_labels = [
-        f"{path}/label_def={definition.name}/snapshot_date={day}"
-        for definition in set(definitions)
+        f"{path}/label_def={name}/snapshot_date={day}"
+        for (name,) in replaced.select("label_def").collect()
         for day in dates
-        if f"{definition.name}/{day}" not in written
+        if f"{name}/{day}" not in written
     ]
     no_rows = labels.drop(*_PARTITIONS).limit(0)
     run_side_by_side(

@@ -2,63 +2,77 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.operators import borrowers, curves, definitions, labels
 from snapmart.operators.refinancing import loan_families
+from snapmart.parameters import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT
 from snapmart.plans.label_sets import build_label_sets
 from snapmart.queries.book import LoanBook
 from snapmart.sources.scratch import scratch_path
 
 
-def cohort_dpd_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_dpd_flags(
+    spark: SparkSession, data_dir: str, cutoff: date = COHORT_CUTOFF, dpd: int = BAD_DPD
+) -> DataFrame:
     """The silver rows of loans started before 2024, each flagged if 30 or more days past due."""
-    return curves.with_dpd_flag(curves.cohort(LoanBook(spark, data_dir).silver()))
+    return curves.with_dpd_flag(curves.cohort(LoanBook(spark, data_dir).silver(), cutoff), dpd)
 
 
-def bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_rate_curve(
+    spark: SparkSession, data_dir: str, cutoff: date = COHORT_CUTOFF, dpd: int = BAD_DPD
+) -> DataFrame:
     """That cohort's bad rate by month on book, from stored silver: it shows where to label."""
     book = LoanBook(spark, data_dir)
     silver = (book.lake or book.silver_lake()).silver.read(book.months)
-    return curves.bad_rate_by_mob(curves.cohort(silver)).orderBy("mob")
+    return curves.bad_rate_by_mob(curves.cohort(silver, cutoff), dpd).orderBy("mob")
 
 
-def final_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_outcome(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = COHORT_CUTOFF,
+    dpd: int = BAD_DPD,
+    installment: int = FINAL_INSTALLMENT,
+) -> DataFrame:
     """That cohort's rows at the tenth installment, flagged if the loan really ended bad."""
-    return curves.final_installments(curves.cohort(LoanBook(spark, data_dir).silver()))
+    loans = curves.cohort(LoanBook(spark, data_dir).silver(), cutoff)
+    return curves.final_installments(loans, dpd, installment)
 
 
 def bad_rate_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-rate curve of every requested threshold, with its rise from month to month."""
     book = LoanBook(spark, data_dir)
-    thresholds = labels.requested_thresholds(book.table("label_definitions"))
-    return curves.bad_rate_by_threshold(curves.cohort(book.silver()), thresholds)
+    requests = book.table("label_definitions")
+    return curves.bad_rate_by_threshold(curves.cohort(book.silver()), requests)
 
 
 def label_definition_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each requested definition picks out the loans that end bad."""
     book = LoanBook(spark, data_dir)
-    requested = labels.requested_definitions(book.table("label_definitions"))
-    return definitions.definition_capture(curves.cohort(book.silver()), requested)
+    requests = book.table("label_definitions")
+    return definitions.definition_capture(curves.cohort(book.silver()), requests)
 
 
 def label_definition_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested definitions ranked by maturity, agreement and wait; one is recommended."""
+    """The requested definitions ranked: first the earliest that is mature and agrees enough."""
     book = LoanBook(spark, data_dir)
-    requested = labels.requested_definitions(book.table("label_definitions"))
+    requests = book.table("label_definitions")
     cohort = curves.cohort(book.silver())
     return definitions.rank_definitions(
-        definitions.definition_capture(cohort, requested),
-        curves.bad_rate_by_threshold(cohort, [definition.dpd for definition in requested]),
+        definitions.definition_capture(cohort, requests),
+        curves.bad_rate_by_threshold(cohort, requests),
     )
 
 
 def multi_definition_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store with the labels of every requested definition side by side."""
     book = LoanBook(spark, data_dir)
-    requested = labels.requested_definitions(book.table("label_definitions"))
+    requests = book.table("label_definitions")
     path = scratch_path(spark, "label-sets")
-    return build_label_sets(book.silver(), requested, book.months, path)
+    return build_label_sets(book.silver(), requests, book.months, path)
 
 
 def ever_bad_labels(spark: SparkSession, data_dir: str) -> DataFrame:

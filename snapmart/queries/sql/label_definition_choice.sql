@@ -13,11 +13,14 @@ WITH rates AS (
 scored AS (
     SELECT dpd_threshold, mob, bad_rate, hit_rate, capture_rate,
         least(coalesce(bad_rate / nullif(final_rate, 0), 0), 1) AS maturity,
-        if(true_pos > 0, 2 / (1 / hit_rate + 1 / capture_rate), 0) AS agreement,
-        pow(0.9, greatest(mob, 0)) AS timeliness,
-        if(true_pos > 0, (maturity + agreement) / 2 * timeliness, 0) AS score
+        if(true_pos > 0, 2 * true_pos / (2 * true_pos + false_pos + false_neg), 0) AS agreement,
+        maturity >= 0.9 AND agreement >= 0.75 AS sound
     FROM rates
 )
-SELECT *, row_number() OVER (ORDER BY score DESC, mob, dpd_threshold)::INTEGER AS rank_no,
+SELECT *,
+    row_number() OVER (
+        ORDER BY if(sound, 1, least(maturity / 0.9, agreement / 0.75)) DESC, mob, agreement DESC,
+            dpd_threshold
+    )::INTEGER AS rank_no,
     rank_no = 1 AND agreement > 0 AS recommended
 FROM scored
