@@ -1,13 +1,14 @@
 """Predict a loan's label some months before it is known.
 
-The model is a scorecard: a logistic regression on warning signs and the product. All predictors
-are discrete, so any number of examples reduces to a few thousand weighted cells in one pass, and
-the optimiser iterates over those cells instead of over the book.
+The model is a scorecard: a logistic regression on warning signs and on the product's risk, which is
+how far the product's odds of a bad label lie from the book's. Risks are learned with the model and
+kept beside it as a table, so there may be any number of products. All predictors are discrete, so
+the examples reduce to weighted cells in one pass, and the optimiser iterates over those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,7 +24,7 @@ from snapmart.models.examples import value_ahead, warning_signs
 from snapmart.models.model_store import load_model, save_model
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
 from snapmart.schema import LOAN_MONTH_KEY
-from snapmart.sources.scratch import materialize
+from snapmart.sources.scratch import materialize, write_table
 
 LEAD_MONTHS = 3
 PANEL_INPUTS = (
@@ -37,22 +38,25 @@ PANEL_INPUTS = (
     "dpd",
 )
 
-# Products are hashed into slots: new or misspelled ones need no vocabulary and add no cells.
-_PRODUCT_SLOTS = 32
+# Each product is taken to have this many average loans too, so a rare one is judged as average.
+_AVERAGE_LOANS = 20
 _LEAST_PROBABILITY = 1e-6
 
 
+def _signs(label_date: Column) -> list[Column]:
+    # One missed installment is under thirty days on 1 March, which the calendar tells in advance.
+    return [*warning_signs().values(), (F.month(label_date) == 3) & (F.col("overdue_amt") <= 0)]
+
+
 def _predictors(lead_months: int) -> list[Column]:
     """A loan month's key, the date of the label that it predicts, and what it predicts it from."""
     label_date = F.add_months("snapshot_date", lead_months)
-    # One missed installment is under thirty days on 1 March, which the calendar tells in advance.
-    signs = [*warning_signs().values(), (F.month(label_date) == 3) & (F.col("overdue_amt") <= 0)]
     return [
         F.col("loan_id"),
         F.col("snapshot_date").alias("score_date"),
         label_date.alias("label_date"),
-        F.array(signs).alias("signs"),
-        F.pmod(F.xxhash64("product"), F.lit(_PRODUCT_SLOTS)).cast("int").alias("product_slot"),
+        F.array(_signs(label_date)).alias("signs"),
+        F.coalesce("product", F.lit("")).alias("product"),
     ]
 
 
@@ -79,31 +83,58 @@ def awaiting_label(
     )
 
 
-def _features() -> Column:
-    slots = F.array_repeat(F.lit(False), _PRODUCT_SLOTS - 1)
-    product = F.array_insert(slots, F.col("product_slot") + 1, F.lit(True))
-    return F.concat("signs", product).cast("array<double>")
-
-
 def _cells(examples: DataFrame) -> DataFrame:
     """The examples counted by label date, label and predictors."""
-    counts = examples.groupBy("label_date", "label", "signs", "product_slot").count()
-    cells = counts.select("label_date", "label", _features().alias("x"), "count")
-    return materialize(cells, "cells")
+    return materialize(examples.groupBy("label_date", "label", "signs", "product").count(), "cells")
+
+
+def _product_risks(cells: DataFrame, totals: Mapping[date, tuple[int, int]]) -> DataFrame:
+    """Each `product`'s `risk` by the labels known at each `cutoff` of `_label_totals`."""
+    books = [
+        {"cutoff": cutoff.isoformat(), "average": (bad + 0.5) / (count + 1)}
+        for cutoff, (count, bad) in totals.items()
+    ]
+    average, count = F.col("average"), F.col("count")
+    bad = F.sum(count * F.col("label")) / average + _AVERAGE_LOANS
+    good = F.sum(count * (1 - F.col("label"))) / (1 - average) + _AVERAGE_LOANS
+    return (
+        cells.select("*", F.inline(literal_of(books, "array<struct<cutoff date, average double>>")))
+        .where(F.col("label_date") <= F.col("cutoff"))
+        .groupBy("cutoff", "product", "average")
+        .agg(F.log(bad / good).alias("risk"))
+        .drop("average")
+    )
+
 
+def _with_features(rows: DataFrame, risks: DataFrame, cutoff: Column) -> DataFrame:
+    """Add the features `x`. A product that was not known at `cutoff` counts as average."""
+    risk = F.coalesce("risk", F.lit(0.0))
+    return (
+        rows.withColumn("cutoff", cutoff)
+        .join(risks, ["cutoff", "product"], "left")
+        .withColumn("x", F.array_append(F.col("signs").cast("array<double>"), risk))
+    )
 
-def _fit(cells: DataFrame, cutoff: date, example_count: int) -> LogisticRegressionModel:
+
+def _fit(
+    cells: DataFrame, risks: DataFrame, cutoff: date, example_count: int
+) -> LogisticRegressionModel:
     """Fit on the labels known at `cutoff`, with a standard normal prior on every coefficient.
 
     Half a good and half a bad loan without any sign keep the fit defined on one-sided data.
     """
-    width = len(warning_signs()) + 1 + _PRODUCT_SLOTS
+    width = len(_signs(F.col("label_date"))) + 1
     prior = cells.sparkSession.range(0, 2, 1, 1).select(
         F.col("id").alias("label"), F.array_repeat(F.lit(0.0), width), F.lit(0.5)
     )
-    known = cells.where(F.col("label_date") <= F.lit(cutoff)).select("label", "x", "count")
-    # Eight signs, the product slots and the label allow 16,384 cells a month, whatever the book.
-    training = known.union(prior).coalesce(1).withColumn("features", array_to_vector("x"))
+    known = _with_features(cells.where(F.col("label_date") <= F.lit(cutoff)), risks, F.lit(cutoff))
+    training = (
+        known.select("label", "x", "count")
+        .union(prior)
+        .groupBy("label", "x")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("features", array_to_vector("x"))
+    )
     return LogisticRegression(
         weightCol="count", regParam=1 / (example_count + 1), standardization=False, tol=1e-5
     ).fit(training)
@@ -134,14 +165,16 @@ def train(
 ) -> None:
     """Fit on the examples whose label is known at `cutoff`, and save the model below `path`."""
     cells = _cells(examples.where(F.col("label_date") <= F.lit(cutoff)))
-    count, bad = _label_totals(cells, [cutoff])[cutoff]
+    totals = _label_totals(cells, [cutoff])
+    count, bad = totals[cutoff]
+    risks = write_table(_product_risks(cells, totals), f"{path}/product_risks")
     card = {
         "label_def": definition.name,
         "training_cutoff": cutoff.isoformat(),
         "examples": count,
         "bad_examples": bad,
     }
-    save_model(examples.sparkSession, _fit(cells, cutoff, count), card, path)
+    save_model(examples.sparkSession, _fit(cells, risks, cutoff, count), card, path)
 
 
 def score(loans: DataFrame, path: str) -> DataFrame:
@@ -150,9 +183,11 @@ def score(loans: DataFrame, path: str) -> DataFrame:
     `loans` come from `default_examples`, to test the model, or from `awaiting_label`, to use it.
     """
     model, card = load_model(loans.sparkSession, LogisticRegressionModel, path)
-    unseen = loans.where(F.col("score_date") >= date.fromisoformat(card["training_cutoff"]))
-    kept = loans.drop("label_date", "signs", "product_slot").columns
-    scored = model.transform(unseen.withColumn("features", array_to_vector(_features())))
+    cutoff = F.lit(date.fromisoformat(card["training_cutoff"]))
+    risks = loans.sparkSession.read.parquet(f"{path}/product_risks")
+    unseen = _with_features(loans.where(F.col("score_date") >= cutoff), risks, cutoff)
+    kept = loans.drop("label_date", "signs", "product").columns
+    scored = model.transform(unseen.withColumn("features", array_to_vector("x")))
     return scored.select(*kept, _strictly_inside(vector_to_array("probability")[1]))
 
 
@@ -164,23 +199,25 @@ def backtest(examples: DataFrame, score_dates: Sequence[date]) -> DataFrame:
     """
     cells = _cells(examples)
     totals = _label_totals(cells, score_dates)
+    risks = materialize(_product_risks(cells, totals), "product-risks")
 
     def weights(day: date) -> list[float]:
         count, bad = totals[day]
         if bad in (0, count):
             return []
-        model = _fit(cells, day, count)
+        model = _fit(cells, risks, day, count)
         return [model.intercept, *model.coefficients.toArray().tolist()]
 
     fitted = run_side_by_side(examples.sparkSession, weights, score_dates)
     model_no = F.col("model_no")
     all_weights = literal_of(fitted, "array<array<double>>")
-    terms = F.zip_with(all_weights[model_no], F.array_prepend(_features(), 1.0), lambda w, x: w * x)
+    terms = F.zip_with(all_weights[model_no], F.array_prepend("x", 1.0), lambda w, x: w * x)
     margin = F.coalesce(array_sum(terms), F.lit(0.0))
     train_counts = F.lit([totals[day][0] for day in score_dates]).cast("array<long>")
     position = F.array_position(date_array(score_dates), F.col("score_date"))
     return (
-        examples.withColumn("model_no", position.cast("int") - 1)
+        _with_features(examples, risks, F.col("score_date"))
+        .withColumn("model_no", position.cast("int") - 1)
         .where(model_no >= 0)
         .select(
             "loan_id",

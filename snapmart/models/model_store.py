@@ -1,12 +1,16 @@
-"""Keep a fitted Spark ML model together with a card that says what it was fitted for."""
+"""Keep a fitted Spark ML model with a card that says what it was fitted for, and its errors."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from snapmart.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 
 def save_model(spark: SparkSession, model: MLWritable, card: dict, path: str) -> None:
     """Store `model` and its `card` below `path`, which must not hold a model yet."""
@@ -17,3 +21,14 @@ def save_model(spark: SparkSession, model: MLWritable, card: dict, path: str) ->
 def load_model(spark: SparkSession, model_class: type, path: str) -> tuple:
     """The model and the card that `save_model` stored below `path`."""
     return model_class.load(f"{path}/model"), Files(spark, path).read_json(f"{path}/card.json")
+
+
+def save_errors(spark: SparkSession, errors: dict, path: str) -> None:
+    """Store beside a model how it did on loans that it had not seen."""
+    log.info("errors of %s on unseen loans: %s", path, errors)
+    Files(spark, path).write_json(f"{path}/errors.json", errors)
+
+
+def load_errors(spark: SparkSession, path: str) -> dict | None:
+    """What `save_errors` stored below `path`; None if the model has not been judged."""
+    return Files(spark, path).read_json(f"{path}/errors.json")

@@ -18,7 +18,6 @@ from snapmart.parameters import FINAL_INSTALLMENT, STANDARD_LABEL
 from snapmart.sources.scratch import materialize
 
 _MOST_MISSED = 6
-_MOST_STEPS = 200
 
 
 class Clustering(NamedTuple):
@@ -95,18 +94,20 @@ def cluster_patterns(
     months: int = FINAL_INSTALLMENT,
     label_mob: int = STANDARD_LABEL.mob,
 ) -> Clustering:
-    """Put the loans of `repayment_patterns` into `clusters` groups, or one per pattern if fewer."""
+    """Put the loans of `repayment_patterns` into `clusters` groups, or one per pattern if fewer.
+
+    The steps go on until the means repeat, when every loan is in the group with the nearest mean.
+    That must happen, as there are only so many ways to group the patterns.
+    """
     loans = materialize(patterns, "patterns")
     points = materialize(
         loans.groupBy("pattern").agg(F.count("*").alias("loans"), _values().alias("values")),
         "distinct-patterns",
     )
     assignment = F.least(F.element_at("values", label_mob), F.lit(clusters - 1))
-    groups, centres = _summarize(points, assignment, months), None
-    for _ in range(_MOST_STEPS):
-        previous, centres = centres, _next_centres(groups, clusters)
-        if centres == previous:
-            break
+    groups, tried = _summarize(points, assignment, months), []
+    while (centres := _next_centres(groups, clusters)) not in tried:
+        tried.append(centres)
         assignment = _nearest(centres)
         groups = _summarize(points, assignment, months)
 

@@ -15,10 +15,9 @@ from snapmart.functions.columns import literal_of
 from snapmart.parameters import FINAL_INSTALLMENT
 from snapmart.sources.scratch import materialize
 
-# With some patterns of empty cells the best fit lies at infinity and is only approached slowly.
-# So after `_PATIENCE` sweeps the looser tolerance is accepted.
-_TOLERANCE, _LOOSE_TOLERANCE = 1e-10, 2e-4
-_PATIENCE, _MOST_SWEEPS = 1_000, 2_000_000
+# The fit ends when every month on book has its bad loans to within this share. With some patterns
+# of empty cells the exact fit lies at infinity, so a much smaller share would take very long.
+_TOLERANCE = 2e-4
 
 
 def _fit_mob_rates(loan_months: np.ndarray, bad: np.ndarray) -> np.ndarray:
@@ -31,14 +30,12 @@ def _fit_mob_rates(loan_months: np.ndarray, bad: np.ndarray) -> np.ndarray:
     if not bad_by_mob.any():
         return bad_by_mob
     rates = ratio(bad_by_mob, loan_months.sum(axis=0))
-    for sweep in range(_MOST_SWEEPS):
+    while True:
         factors = ratio(bad_by_vintage, loan_months @ rates)
         exposure = factors @ loan_months
-        tolerance = _TOLERANCE if sweep < _PATIENCE else _LOOSE_TOLERANCE
-        if np.all(np.abs(exposure * rates - bad_by_mob) <= tolerance * bad_by_mob):
+        if np.all(np.abs(exposure * rates - bad_by_mob) <= _TOLERANCE * bad_by_mob):
             return rates * exposure.sum() / loan_months.sum()
         rates = ratio(bad_by_mob, exposure)
-    raise ArithmeticError("the vintage factors did not converge")
 
 
 def fit_vintage_factors(curves: DataFrame, last_mob: int = FINAL_INSTALLMENT) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Forecasts and models."""
+"""Forecasts and models.
+
+A model and its errors are stored below `model_dir`, which is a new scratch folder unless given.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.models import early_default, final_arrears
+from snapmart.models.model_store import save_errors
 from snapmart.models.repayment_clusters import cluster_patterns, repayment_patterns
 from snapmart.models.vintage_factors import fit_vintage_factors
 from snapmart.operators import transitions
@@ -38,24 +42,29 @@ def vintage_quality_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_vintage_factors(bad_rate_by_vintage(LoanBook(spark, data_dir).panel()))
 
 
-def early_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_default_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The chance of a bad label three months ahead, from a model trained up to January 2024."""
     panel = LoanBook(spark, data_dir).panel()
     examples = materialize(early_default.default_examples(panel), "default-examples")
-    path = scratch_path(spark, "early-default-model")
+    path = model_dir or scratch_path(spark, "early-default-model")
     early_default.train(examples, TRAINING_CUTOFF, path)
     scored = early_default.score(examples, path)
-    log.info("early default model %s on unseen loans: %s", path, early_default.evaluate(scored))
+    save_errors(spark, early_default.evaluate(scored), path)
     return scored
 
 
-def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_model_backtest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The same prediction as monthly retraining would have made it, on the labels known then."""
     panel = LoanBook(spark, data_dir).panel()
     examples = materialize(early_default.default_examples(panel), "default-examples")
     scored = early_default.backtest(examples, month_starts("2023-07-01", "2024-09-01"))
-    for score_date, count, loss in sorted(early_default.log_loss_by_date(scored).collect()):
-        log.info("backtest of %s: log loss %.4f over %d loans", score_date, loss, count)
+    losses = sorted(early_default.log_loss_by_date(scored).collect())
+    errors = {day.isoformat(): {"examples": count, "log_loss": loss} for day, count, loss in losses}
+    save_errors(spark, errors, model_dir or scratch_path(spark, "backtest"))
     return scored
 
 
@@ -68,15 +77,17 @@ def upcoming_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return early_default.score(early_default.awaiting_label(panel, today), path)
 
 
-def final_arrears_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_arrears_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The share of the amount lent that will be overdue at the end, predicted four months ahead."""
     panel = LoanBook(spark, data_dir).panel()
     examples = materialize(final_arrears.arrears_examples(panel), "arrears-examples")
-    path = scratch_path(spark, "final-arrears-model")
+    path = model_dir or scratch_path(spark, "final-arrears-model")
     final_arrears.train(examples, TRAINING_CUTOFF, path)
     predicted = final_arrears.predict(examples, path)
     error = final_arrears.root_mean_squared_error(predicted)
-    log.info("final arrears model %s on unseen loans: root mean squared error %s", path, error)
+    save_errors(spark, {"root_mean_squared_error": error}, path)
     return predicted
 
 

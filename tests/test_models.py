@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from snapmart.functions import markov
 from snapmart.functions.columns import literal_of
 from snapmart.models import early_default, final_arrears
+from snapmart.models.model_store import load_errors
 from snapmart.models.repayment_clusters import cluster_patterns
+from snapmart.operators.panel import loan_months
 from snapmart.operators.transitions import STATES
 from snapmart.queries import models
 from snapmart.queries.book import LoanBook
 from snapmart.sources.files import Files
 from snapmart.sources.scratch import materialize
-from tests.comparison import ask_duckdb
-from tests.rows import bag
+from tests.comparison import ask_duckdb, rows_of
+from tests.rows import bag, row, silver
 
 CUTOFF = models.TRAINING_CUTOFF
 KEY = ["loan_id", "score_date"]
@@ -61,9 +63,9 @@ def paired(result, expected, key):
     return rows
 
 
-def test_early_defaults_are_predicted_better_than_by_arrears_alone(spark, sample_dir):
+def test_early_defaults_are_predicted_better_than_by_arrears_alone(spark, sample_dir, tmp_path):
     examples = ask_duckdb(DEFAULT_EXAMPLES, sample_dir)
-    scored = models.early_default_model(spark, sample_dir)
+    scored = models.early_default_model(spark, sample_dir, str(tmp_path))
     rows = paired(scored, examples[examples.score_date >= CUTOFF], KEY)
 
     loss = log_loss(rows.truth, rows.probability)
@@ -71,7 +73,7 @@ def test_early_defaults_are_predicted_better_than_by_arrears_alone(spark, sample
     assert (rows.label == rows.truth).all()
     assert loss <= 0.85 * log_loss(rows.truth, examples[examples.known_on <= CUTOFF].truth.mean())
     assert auc >= area_under_curve(rows.truth, rows.dpd)
-    assert early_default.evaluate(scored) == pytest.approx({"log_loss": loss, "auc": auc})
+    assert load_errors(spark, str(tmp_path)) == pytest.approx({"log_loss": loss, "auc": auc})
 
 
 def test_the_fit_stays_sound_when_every_cell_holds_many_examples(spark, sample_dir, tmp_path):
@@ -85,16 +87,49 @@ def test_the_fit_stays_sound_when_every_cell_holds_many_examples(spark, sample_d
     assert losses[1] == pytest.approx(losses[0], rel=0.1)
 
 
-def test_the_backtest_learns_from_the_labels_known_at_each_date(spark, sample_dir):
+def test_the_backtest_learns_from_the_labels_known_at_each_date(spark, sample_dir, tmp_path):
     examples = ask_duckdb(DEFAULT_EXAMPLES, sample_dir)
     wanted = examples[examples.score_date.between(date(2023, 7, 1), date(2024, 9, 1))]
-    rows = paired(models.default_model_backtest(spark, sample_dir), wanted, KEY)
+    rows = paired(models.default_model_backtest(spark, sample_dir, str(tmp_path)), wanted, KEY)
 
     known = {day: examples[examples.known_on <= day].truth for day in set(rows.score_date)}
     assert (rows.label == rows.truth).all()
     assert (rows.train_count == rows.score_date.map(lambda day: len(known[day]))).all()
     bad_rates = rows.score_date.map(lambda day: known[day].mean())
     assert log_loss(rows.truth, rows.probability) <= 0.85 * log_loss(rows.truth, bad_rates)
+    errors = load_errors(spark, str(tmp_path))
+    for day, own in rows.groupby("score_date"):
+        loss = pytest.approx(log_loss(own.truth, own.probability))
+        assert errors[day.isoformat()] == {"examples": len(own), "log_loss": loss}
+
+
+def loans_of(product, count, bad, scored_on, labelled_on):
+    """Loans that are paid up at month 3, of which `bad` are two installments behind at month 6."""
+    for number in range(count):
+        loan = {"loan_id": f"{product} {scored_on} {number}", "product": product}
+        yield row(**loan, installment_num=3, snapshot_date=scored_on)
+        yield row(**loan, snapshot_date=labelled_on, overdue_amt=200 * (number < bad))
+
+
+def test_every_product_has_its_own_risk_from_the_day_it_is_known(spark, tmp_path):
+    bad = {"education": 6, "small_business": 15, None: 24, **{f"rare {n}": 10 for n in range(40)}}
+    past = [r for name in bad for r in loans_of(name, 40, bad[name], "2023-02-01", "2023-05-01")]
+    names = ["education", "new", "small_business", None]
+    now = [r for name in names for r in loans_of(name, 1, 0, CUTOFF, "2024-04-01")]
+    later = list(loans_of("new", 50, 50, "2023-12-01", "2024-03-01"))
+
+    def chances(scored):
+        found = dict(rows_of(scored.select("loan_id", "probability")))
+        return [found[f"{name} {CUTOFF} 0"] for name in names]
+
+    def examples(*rows):
+        return early_default.default_examples(loan_months(silver(spark, *rows)))
+
+    early_default.train(examples(*past), CUTOFF, str(tmp_path))
+    saved = chances(early_default.score(examples(*now), str(tmp_path)))
+    assert (np.diff(saved) > 0.05).all()
+    replayed = chances(early_default.backtest(examples(*past, *now, *later), [CUTOFF]))
+    assert replayed == pytest.approx(saved)
 
 
 def test_nothing_after_the_score_date_informs_a_prediction(spark, odd_dir):
@@ -151,9 +186,9 @@ def test_every_loan_three_months_short_of_its_label_is_scored(spark, sample_dir)
     assert rows[rows.behind].probability.mean() > 2 * rows[~rows.behind].probability.mean()
 
 
-def test_final_arrears_are_predicted_far_better_than_by_their_mean(spark, sample_dir):
+def test_final_arrears_are_predicted_far_better_than_by_their_mean(spark, sample_dir, tmp_path):
     examples = ask_duckdb(ARREARS_EXAMPLES, sample_dir)
-    predicted = models.final_arrears_model(spark, sample_dir)
+    predicted = models.final_arrears_model(spark, sample_dir, str(tmp_path))
     rows = paired(predicted, examples[examples.score_date >= CUTOFF], KEY)
 
     def error(prediction):
@@ -161,7 +196,7 @@ def test_final_arrears_are_predicted_far_better_than_by_their_mean(spark, sample
 
     training_mean = examples[examples.known_on <= CUTOFF].truth.mean()
     assert error(rows.predicted_share) <= 0.6 * error(training_mean)
-    reported = final_arrears.root_mean_squared_error(predicted)
+    reported = load_errors(spark, str(tmp_path))["root_mean_squared_error"]
     assert reported == pytest.approx(error(rows.predicted_share))
 
 
