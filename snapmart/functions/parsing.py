@@ -22,6 +22,8 @@ DATE_FORMAT = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 CENTS = "decimal(18,2)"
 
+_DIGITS_OF_A_DOUBLE = 15
+
 
 def read_text(text: Column) -> Column:
     """The text unchanged, except that empty text is null."""
@@ -52,7 +54,16 @@ def read_float(text: Column, kind: str = "float") -> Column:
 
 def read_int(text: Column) -> Column:
     """A number without its fraction, if that fits 32 bits."""
-    return _cast_number(text, "double").try_cast("int")
+    # A double rounds `5.99999999999999999` up to 6. That shows in the text's leading digits.
+    rounded = text.try_cast("double")
+    digits = F.rpad(F.regexp_replace(text, r"^[ +\-0.]+|\.|[eE ].*", ""), 10, "0")
+    rounded_up = (
+        (F.octet_length(text) > _DIGITS_OF_A_DOUBLE)
+        & (F.abs(rounded) >= 1)
+        & ~digits.startswith(F.abs(rounded).try_cast("long").cast("string"))
+    )
+    excess = F.when(rounded_up, F.signum(rounded)).otherwise(0)
+    return (_cast_number(text, "double") - excess).try_cast("int")
 
 
 def read_cents(text: Column) -> Column:

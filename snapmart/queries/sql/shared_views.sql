@@ -106,9 +106,30 @@ well_formed AS (
 cast_values AS (
     SELECT raw, well_formed AS digits,
         TRY_CAST(COLUMNS(['loan_start_date', 'snapshot_date']) AS DATE),
-        TRY_CAST(trunc(TRY_CAST(COLUMNS(['tenure', 'installment_num']) AS DOUBLE)) AS INTEGER),
+        whole_parts[1] AS tenure, whole_parts[2] AS installment_num,
         TRY_CAST(COLUMNS(['loan_amt', 'due_amt', 'paid_amt', 'overdue_amt', 'balance']) AS REAL)
-    FROM well_formed
+    FROM (
+        SELECT *,
+            list_transform(
+                list_transform(
+                    [tenure, installment_num],
+                    lambda t: regexp_extract(
+                        t, '^([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)', ['sign', 'head', 'tail', 'power']
+                    )
+                ),
+                lambda n: TRY_CAST(
+                    n.sign || '0' || rpad(
+                        nullif(n.head || n.tail, ''),
+                        least(
+                            greatest(len(n.head) + coalesce(TRY_CAST(n.power AS DOUBLE), 0), 0),
+                            len(n.head || n.tail) + 11
+                        )::INTEGER,
+                        '0'
+                    ) AS INTEGER
+                )
+            ) AS whole_parts
+        FROM well_formed
+    ) AS well_formed
 ),
 typed AS (
     SELECT raw, digits, raw.loan_id, raw.Customer_ID,

@@ -1,10 +1,15 @@
 WITH cents AS (
     SELECT loan_id, Customer_ID, snapshot_date, mob,
-        coalesce(TRY_CAST(digits.loan_amt AS DECIMAL(18, 2)), 0) AS loan_amt,
-        coalesce(TRY_CAST(digits.due_amt AS DECIMAL(18, 2)), 0) AS due_amt,
-        coalesce(TRY_CAST(digits.paid_amt AS DECIMAL(18, 2)), 0) AS paid_amt,
-        coalesce(TRY_CAST(digits.overdue_amt AS DECIMAL(18, 2)), 0) AS overdue_amt,
-        coalesce(TRY_CAST(digits.balance AS DECIMAL(18, 2)), 0) AS balance,
+        coalesce(TRY_CAST(TRY_CAST(digits.loan_amt AS DECIMAL(38, 2)) AS DECIMAL(18, 2)), 0)
+            AS loan_amt,
+        coalesce(TRY_CAST(TRY_CAST(digits.due_amt AS DECIMAL(38, 2)) AS DECIMAL(18, 2)), 0)
+            AS due_amt,
+        coalesce(TRY_CAST(TRY_CAST(digits.paid_amt AS DECIMAL(38, 2)) AS DECIMAL(18, 2)), 0)
+            AS paid_amt,
+        coalesce(TRY_CAST(TRY_CAST(digits.overdue_amt AS DECIMAL(38, 2)) AS DECIMAL(18, 2)), 0)
+            AS overdue_amt,
+        coalesce(TRY_CAST(TRY_CAST(digits.balance AS DECIMAL(38, 2)) AS DECIMAL(18, 2)), 0)
+            AS balance,
         dpd AS float_dpd
     FROM derived WHERE raw.origin = 'source'
 ),

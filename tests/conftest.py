@@ -40,6 +40,8 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A book of about four thousand loans."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

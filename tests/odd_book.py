@@ -53,6 +53,7 @@ ODD_NUMBERS = [
     *"n/a NaN Infinity -inf 1,250.00 12f 6d 0x10 0x1p3 1e . - 1.2.3 --5 ٦ ６".split(),
     *"6 6.0 6.9 +6 006 .5 5. -0 -0.0 -3 -250.00 0.6e1 1.2E+03 0.005 1e-60 1e400".split(),
     *"2147483647 2147483648 -2147483648 -2147483649 99999999999".split(),
+    *"5.99999999999999999 2147483647.99999999 599999999999999999999e-20".split(),
     " 6 ",
     "\t6",
     "6\n",

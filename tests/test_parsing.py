@@ -25,6 +25,14 @@ def strings_over(alphabet, longest):
 
 
 NUMBERS = [*ODD_NUMBERS, *strings_over("05.-+eExpf \t", 4), "3.4e38", "3.5e38", "1e16", "1e-999999"]
+# More digits than a double holds, on both sides of a whole number.
+NUMBERS += [
+    f"{sign}{whole}{fraction}{power}"
+    for sign in ("", "-", " +00")
+    for whole in (0, 5, 9, 100, 2147483647, 2147483648)
+    for fraction in ("." + "9" * 17, "." + "9" * 60, "." + "0" * 20, ".5" + "0" * 20, "9" * 20)
+    for power in ("", "e1", "E-20 ")
+]
 DATES = [
     *ODD_DATES,
     *[f"{y}-{m:02d}-{d:02d}" for y in (1900, 2023, 2024) for m in range(14) for d in range(33)],
