@@ -6,18 +6,15 @@ by borrower, or else the large borrowers' rows are spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import array_sum
 from snapmart.functions.delinquency import is_bad
-from snapmart.operators.sketches import heavy_borrowers
 from snapmart.operators.skew import join_by_salt, salts_in_use, with_salt
 from snapmart.parameters import BAD_DPD
 from snapmart.sources.scratch import materialize
 
-_BORROWER_MONTH = ["Customer_ID", "snapshot_date"]
-
 
 def borrower_labels(labels: DataFrame) -> DataFrame:
     """One label per borrower, bad if any loan is, with the first bad and the latest label."""
@@ -69,66 +66,37 @@ def history_at_origination(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _exposure(loans: Column, balance: Column, worst: Column, runner_up: Column) -> Column:
-    """A borrower's month: its loans, their balance and their two greatest days past due."""
-    return F.struct(
-        loans.alias("loans"),
-        balance.alias("balance"),
-        worst.alias("worst"),
-        runner_up.alias("runner_up"),
-    )
-
-
-def _large_exposures(rows: DataFrame, share: float) -> DataFrame:
-    """The monthly `exposure` of the borrowers with `share` of the rows: at most 2 / `share`."""
-    large = heavy_borrowers(rows, share, slack=0.25).select("Customer_ID")
-    # Days past due span whole months, so the calendar bounds this list.
-    levels = F.collect_list(F.array_repeat("dpd", F.least("loans", F.lit(2)).cast("int")))
-    worst_first = F.sort_array(F.flatten(levels), asc=False)
-    exposure = _exposure(
-        F.sum("loans"), F.sum("balance"), F.get(worst_first, 0), F.get(worst_first, 1)
-    )
-    return (
-        rows.join(F.broadcast(large), "Customer_ID", "semi")
-        .groupBy(*_BORROWER_MONTH, "dpd")
-        .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance"))
-        .groupBy(*_BORROWER_MONTH)
-        .agg(exposure.alias("exposure"))
-    )
-
-
-def cross_defaults(
-    panel: DataFrame, threshold: int = BAD_DPD, large_share: float = 0.001
-) -> DataFrame:
+def cross_defaults(panel: DataFrame, threshold: int = BAD_DPD) -> DataFrame:
     """Each loan month beside its borrower's whole exposure and worst other loan in that month.
 
     `cross_default` marks a loan that is not bad itself while another of its borrower's is. A loan
     without a borrower stands alone.
-
-    Ordinary borrowers are summed in a window. The few with `large_share` of all rows or more are
-    summed where their rows lie, and those totals are broadcast. Both ways give the same result.
     """
-    dpd, exposure = F.col("dpd"), F.col("exposure")
-    rows = materialize(panel.select("loan_id", *_BORROWER_MONTH, dpd, "balance"), "loan-months")
-    kept_apart = F.when(exposure.isNotNull() | F.col("Customer_ID").isNull(), F.col("loan_id"))
-    group = (
-        Window.partitionBy(F.hash(*_BORROWER_MONTH), *_BORROWER_MONTH, kept_apart)
-        .orderBy(dpd.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dpd = F.col("dpd")
+    alone = F.when(F.col("Customer_ID").isNull(), F.col("loan_id")).alias("alone")
+    group = F.struct("Customer_ID", "snapshot_date", alone).alias("group")
+    rows = with_salt(panel.select(group, "loan_id", dpd, "balance"), "loan_id")
+    # Days past due span whole months, so the calendar bounds this set.
+    levels = F.sort_array(F.collect_set(dpd), asc=False)
+    first_of_worst = F.min(F.when(dpd.isNotNull(), F.struct(-dpd, "loan_id"))).loan_id
+    worst_is_shared = first_of_worst != F.max(F.struct(dpd, "loan_id")).loan_id
+    totals = rows.groupBy("group").agg(
+        F.count("*").alias("loans"),
+        F.sum("balance").alias("total"),
+        F.get(levels, 0).alias("worst"),
+        F.get(levels, F.when(worst_is_shared, 0).otherwise(1)).alias("runner_up"),
+        salts_in_use(),
     )
-    totals = (F.count("*"), F.sum("balance"), F.max(dpd), F.nth_value(dpd, 2))
-    in_window = _exposure(*[total.over(group) for total in totals])
-    other_max_dpd = F.when(dpd == exposure.worst, exposure.runner_up).otherwise(exposure.worst)
+    other_max_dpd = F.when(dpd == F.col("worst"), F.col("runner_up")).otherwise(F.col("worst"))
     return (
-        rows.join(F.broadcast(_large_exposures(rows, large_share)), _BORROWER_MONTH, "left")
-        .withColumn("exposure", F.coalesce(exposure, in_window))
+        join_by_salt(rows, totals.where(F.col("loans") > 1), ["group"], "left")
         .select(
             "loan_id",
-            "snapshot_date",
-            "Customer_ID",
+            "group.snapshot_date",
+            "group.Customer_ID",
             dpd,
-            exposure.loans.alias("customer_loans"),
-            exposure.balance.alias("customer_balance"),
+            F.coalesce("loans", F.lit(1)).alias("customer_loans"),
+            F.coalesce("total", "balance").alias("customer_balance"),
             other_max_dpd.alias("other_max_dpd"),
         )
         .withColumn("cross_default", is_bad(threshold, "other_max_dpd") & ~is_bad(threshold))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.columns import all_that_hold, computed_once
 from snapmart.functions.months import month_index
 from snapmart.operators.panel import loan_history, month_before
+from snapmart.operators.skew import join_past_nulls
 from snapmart.parameters import STANDARD_LABEL
 from snapmart.schema import LOAN_MONTH_KEY
 
@@ -40,7 +41,7 @@ def repeated_keys(silver: DataFrame) -> DataFrame:
 def failing_rows(silver: DataFrame, repeated: DataFrame) -> DataFrame:
     """The silver rows that break a rule, with their `failed_rules`; see `repeated_keys`."""
     return (
-        silver.join(repeated, LOAN_MONTH_KEY, "left")
+        join_past_nulls(silver, repeated, LOAN_MONTH_KEY, "left")
         .withColumn("failed_rules", computed_once(all_that_hold(_rules())))
         .where(F.col("failed_rules") != "")
         .withColumn("failed_rules", F.split("failed_rules", ","))

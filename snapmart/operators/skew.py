@@ -49,6 +49,16 @@ def join_by_salt(
     return rows.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_past_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `left` or `left_anti` join that rows with a null first key bypass.
+
+    They could match nothing, and a shuffle would send them all to the same few tasks.
+    """
+    is_null = F.col(keys[0]).isNull()
+    joined = rows.where(~is_null).join(other, list(keys), how)
+    return rows.where(is_null).unionByName(joined, allowMissingColumns=True)
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if it measures at most `limit` bytes.
 
