@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.functions.parsing import CENTS
 from snapmart.operators.curves import bad_rate_by_mob, cohort
 from snapmart.operators.silver import DECIMAL_MONEY, FLOAT_MONEY
 from snapmart.parameters import (
@@ -29,7 +30,7 @@ from snapmart.plans.deliveries import apply_redeliveries
 from snapmart.plans.layers import SnapshotReport, build_gold, build_silver, ingest_bronze
 from snapmart.plans.status import lake_status
 from snapmart.queries import all_queries
-from snapmart.schema import MissingColumns, feed_schema
+from snapmart.schema import REQUIRED_TYPES, MissingColumns, feed_schema, standard_name
 from snapmart.session import build_session
 from snapmart.sources.inbox import arriving_files
 from snapmart.sources.lake import Lake
@@ -38,13 +39,15 @@ from snapmart.sources.snapshot_table import MissingSnapshot
 from snapmart.streaming import monitors
 from snapmart.streaming.corrections import stream_label_corrections
 from snapmart.streaming.layers import stream_bronze, stream_labels
-from snapmart.streaming.runs import wait_for
+from snapmart.streaming.runs import ChangedSettings, wait_for
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
 _MONEY = {"float": FLOAT_MONEY, "decimal": DECIMAL_MONEY}
+_KINDS = {"int": "int", "float": "float", "double": "double", "decimal": CENTS, "date": "date"}
+_QUERY_SETTINGS = ("cutoff", "dpd", "installment")
 _EXPORT_STREAMS = ("bronze", "labels", "curve", "watchlist", "outcomes")
 _FEED_STREAMS = ("corrections", "correction-activity")
 _MONITORS = {
@@ -62,12 +65,19 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _column_type(text: str) -> tuple[str, str]:
+    name, _, kind = text.rpartition("=")
+    if not name or kind not in _KINDS or standard_name(name) in REQUIRED_TYPES:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an extra column's COLUMN=TYPE")
+    return standard_name(name), _KINDS[kind]
+
+
 _PATH = {"required": True, "metavar": "PATH"}
 _DAY = {"type": _day, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--lake": {**_PATH, "help": "folder that holds the layers"},
     "--source": {**_PATH, "help": "the export: CSV with a header, or a path ending in .parquet"},
-    "--multiline": {"action": "store_true", "help": "values in the CSV may hold line breaks"},
+    "--split-files": {"action": "store_true", "help": "spread huge CSV files over many tasks"},
     "--start": {**_DAY, "required": True, "help": "a day in the first month"},
     "--end": {**_DAY, "required": True, "help": "a day in the last month"},
     "--snapshot-date": {**_DAY, "required": True, "help": "the snapshot to build"},
@@ -76,6 +86,14 @@ _OPTIONS = {
     "--dpd": {"type": int, "default": STANDARD_LABEL.dpd, "help": "days past due of a bad loan"},
     "--mob": {"type": int, "default": STANDARD_LABEL.mob, "help": "month on book of the label"},
     "--money": {"choices": list(_MONEY), "default": "float", "help": "type of silver's amounts"},
+    "--type": {
+        "type": _column_type,
+        "action": "append",
+        "default": [],
+        "metavar": "COLUMN=TYPE",
+        "help": f"read an extra column as one of: {', '.join(_KINDS)}; may be repeated",
+    },
+    "--installment": {"type": int, "help": "the installment at which a loan has ended"},
     "--resume": {"action": "store_true", "help": "keep snapshots that are complete and current"},
     "--deliveries": {**_PATH, "help": "Parquet table of redelivered files"},
     "--lines": {**_PATH, "help": "Parquet table of those files' lines"},
@@ -87,6 +105,7 @@ _OPTIONS = {
     "--on": {**_DAY, "help": "only this snapshot"},
     "--output": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to print, unless --output is given"},
+    "--scratch": {"metavar": "PATH", "help": "shared folder for working tables"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "layer": {"choices": ("bronze", "silver", "gold")},
     "monitor": {"choices": list(_MONITORS)},
@@ -96,7 +115,15 @@ _OPTIONS = {
 
 
 def _source(args: Arguments) -> str | CsvExport:
-    return CsvExport(args.source, multiline=True) if args.multiline else args.source
+    return CsvExport(args.source, split_files=True) if args.split_files else args.source
+
+
+def _types(args: Arguments) -> dict[str, str]:
+    return {**_MONEY[args.money], **dict(args.type)}
+
+
+def _query_settings(args: Arguments) -> dict:
+    return {name: vars(args)[name] for name in _QUERY_SETTINGS if vars(args)[name] is not None}
 
 
 def _snapshots(args: Arguments) -> Sequence[date]:
@@ -130,7 +157,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
         args.start,
         args.end,
         LabelDefinition(args.dpd, args.mob),
-        types=_MONEY[args.money],
+        types=_types(args),
         resume=args.resume,
     )
     _report_labelling(lake, report)
@@ -148,7 +175,7 @@ def _bronze(spark: SparkSession, args: Arguments) -> None:
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Build a silver snapshot from bronze."""
-    _print_lines(build_silver(Lake(spark, args.lake), _snapshots(args), _MONEY[args.money]))
+    _print_lines(build_silver(Lake(spark, args.lake), _snapshots(args), _types(args)))
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
@@ -176,7 +203,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.job in _FEED_STREAMS:
         rows = arriving_files(spark, feed_schema()).parquet(args.inbox, recursiveFileLookup=True)
     else:
-        rows = CsvExport(args.inbox, multiline=args.multiline).read_stream(spark)
+        rows = CsvExport(args.inbox).read_stream(spark)
     definition = LabelDefinition(args.dpd, args.mob)
     job, *settings = {
         "bronze": [stream_bronze],
@@ -216,29 +243,26 @@ def _curve(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    _deliver(all_queries()[args.name](spark, args.data, **_query_settings(args)), args)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "backfill": (
         _backfill,
-        "--source --lake --start --end --dpd --mob --money --resume --multiline",
+        "--source --lake --start --end --dpd --mob --money --type --resume --split-files",
     ),
-    "catch-up": (_catch_up, "--source --lake --run-date --multiline"),
-    "bronze": (_bronze, "--source --lake --snapshot-date --through --multiline"),
-    "silver": (_silver, "--lake --snapshot-date --through --money"),
+    "catch-up": (_catch_up, "--source --lake --run-date --split-files"),
+    "bronze": (_bronze, "--source --lake --snapshot-date --through --split-files"),
+    "silver": (_silver, "--lake --snapshot-date --through --money --type"),
     "gold": (_gold, "--lake --snapshot-date --through --dpd --mob"),
     "redeliver": (_redeliver, "--lake --deliveries --lines"),
     "correct": (_correct, "--lake --feed"),
-    "stream": (
-        _stream,
-        "job --inbox --lake --start --end --dpd --mob --cutoff --every --multiline",
-    ),
+    "stream": (_stream, "job --inbox --lake --start --end --dpd --mob --cutoff --every"),
     "monitor": (_monitor, "monitor --lake --output --rows"),
     "status": (_status, "--lake"),
     "show": (_show, "layer --lake --on --rows"),
     "curve": (_curve, "--lake --dpd --cutoff --output --rows"),
-    "query": (_query, "name --data --output --rows"),
+    "query": (_query, "name --data --cutoff --dpd --installment --output --rows"),
 }
 
 
@@ -251,26 +275,33 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in (*options.split(), "--master"):
+        for option in (*options.split(), "--scratch", "--master"):
             command.add_argument(option, **_OPTIONS[option])
+    commands.choices["query"].set_defaults(**dict.fromkeys(_QUERY_SETTINGS))
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         _print_lines((name, inspect.getdoc(query)) for name, query in all_queries().items())
         return 0
+    if args.command == "query":
+        taken = inspect.signature(all_queries()[args.name]).parameters
+        for name in _query_settings(args).keys() - taken:
+            parser.error(f"{args.name} has no setting --{name}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("snapmart").setLevel(logging.INFO)
     running = SparkSession.getActiveSession()
-    spark = running or build_session(args.master)
+    settings = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
+    spark = running or build_session(args.master, settings)
     try:
         args.run(spark, args)
-    except (MissingColumns, MissingSnapshot) as error:
+    except (ChangedSettings, MissingColumns, MissingSnapshot) as error:
         log.error("%s", error)
         return 1
     finally:

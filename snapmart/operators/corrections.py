@@ -17,9 +17,13 @@ from snapmart.functions.delinquency import bad_flag
 from snapmart.functions.months import names_one_of
 from snapmart.operators.bronze import bronze_rows
 from snapmart.operators.silver import FLOAT_MONEY, silver_rows
+from snapmart.operators.skew import join_past_nulls
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
 from snapmart.schema import LABEL_COLUMNS, LOAN_MONTH_KEY
 
+# All that is needed to tell which correction of a loan and snapshot wins.
+RANKING_COLUMNS = (*LOAN_MONTH_KEY, "changed_at", "correction_id")
+
 
 def _requirements(dates: Iterable[date]) -> dict[str, Column]:
     """What a correction must meet, each under the reason for rejecting one that does not."""
@@ -53,8 +57,8 @@ def made_by(corrections: DataFrame, moment: datetime) -> DataFrame:
 def winning_corrections(valid: DataFrame) -> DataFrame:
     """Per loan and snapshot, the correction made last; of equal times, that with the greater id.
 
-    An aggregation rather than a window, so it runs on streams too, and a key that is corrected
-    over and over shrinks to one row per task before the shuffle.
+    An aggregation rather than a window, so a key that is corrected over and over shrinks to one
+    row per task before the shuffle.
     """
     values = [name for name in valid.columns if name not in LOAN_MONTH_KEY]
     latest = F.max_by(F.struct(*values), F.struct("changed_at", "correction_id"))
@@ -64,12 +68,12 @@ def winning_corrections(valid: DataFrame) -> DataFrame:
 
 def winning_ids(valid: DataFrame) -> DataFrame:
     """`winning_corrections` without the rows that they carry, which need not be shuffled then."""
-    return winning_corrections(valid.select(*LOAN_MONTH_KEY, "changed_at", "correction_id"))
+    return winning_corrections(valid.select(*RANKING_COLUMNS))
 
 
 def replace_keys(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """Remove all `rows` of the loans and snapshots in `keys`, then add `replacements`."""
-    kept = rows.join(keys.select(*LOAN_MONTH_KEY), LOAN_MONTH_KEY, "left_anti").to(rows.schema)
+    kept = join_past_nulls(rows, keys.select(*LOAN_MONTH_KEY), LOAN_MONTH_KEY, "left_anti")
     return kept.unionByName(replacements, allowMissingColumns=True)
 
 
@@ -78,13 +82,15 @@ def upserted_rows(winners: DataFrame, types: Mapping[str, str] = FLOAT_MONEY) ->
     return silver_rows(winners.where(F.col("op") == "upsert").drop("op", "changed_at"), types)
 
 
-def label_effects(valid: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
+def label_effects(
+    valid: DataFrame,
+    definition: LabelDefinition = STANDARD_LABEL,
+    types: Mapping[str, str] = FLOAT_MONEY,
+) -> DataFrame:
     """The `label` that each correction leaves its loan and snapshot with; null for none."""
     gives_label = (F.col("op") == "upsert") & (F.col("mob") == definition.mob)
-    return silver_rows(valid).select(
-        *LOAN_MONTH_KEY,
-        "changed_at",
-        "correction_id",
+    return silver_rows(valid, types).select(
+        *RANKING_COLUMNS,
         "Customer_ID",
         F.when(gives_label, bad_flag(definition.dpd)).alias("label"),
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from snapmart.operators.silver import FLOAT_MONEY
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition, month_starts, parse_day
 from snapmart.plans.layers import SnapshotReport, Source, build_gold, build_silver, ingest_bronze
+from snapmart.sources.files import Files
 from snapmart.sources.lake import Lake
 from snapmart.sources.snapshot_table import MissingSnapshot
 
@@ -41,17 +42,43 @@ def backfill(
 def catch_up(lake: Lake, source: Source, run_date: str | date) -> list[SnapshotReport]:
     """Add the months after the last completed one, up to `run_date`, under that month's settings.
 
-    Gold is written last, so its newest monthly snapshot marks how far the store is complete.
+    Gold is written last, so its newest monthly snapshot marks how far the store is complete. The
+    latest months may be empty only because the export did not hold them yet. They are looked for
+    again on every later run date, until they or a later month arrive.
     """
     run_date = parse_day(run_date)
     completed = {day: receipt for day, receipt in lake.gold.receipts().items() if day.day == 1}
     if not completed:
         raise MissingSnapshot(f"{lake.root} has no completed month to continue: run a backfill")
     last = max(completed)
-    due = month_starts(last, run_date)[1:]
-    if not due:
+    files, note = Files(lake.spark, lake.root), lake.path("progress/catch_up.json")
+    previous = files.read_json(note) or {}
+    awaited = list(map(parse_day, previous.get("unfinished", [])))
+    if previous.get("run_date", "") < run_date.isoformat():
+        awaited = sorted({*awaited, *_trailing_empty_months(lake, completed)})
+    new = month_starts(last, run_date)[1:]
+    if not awaited and not new:
         log.info("nothing is due: the store is complete up to %s", last)
         return []
+
+    files.write_json(note, {"unfinished": [day.isoformat() for day in awaited]})
     definition = LabelDefinition(**completed[last].built_from["definition"])
-    types = lake.silver.require([last])[last].built_from["types"]
-    return backfill(lake, source, due[0], due[-1], definition, types=types, resume=True)
+    silver = lake.silver.receipts(completed) or lake.silver.require([last])
+    types = silver[max(silver)].built_from["types"]
+    due = sorted({*awaited, *new})
+    report = [
+        *ingest_bronze(lake, source, due),
+        *build_silver(lake, due, types),
+        *build_gold(lake, due, definition),
+    ]
+    files.write_json(note, {"run_date": run_date.isoformat()})
+    for day in _trailing_empty_months(lake, due):
+        log.warning("the export has no rows for %s yet: a later run will look again", day)
+    return report
+
+
+def _trailing_empty_months(lake: Lake, months: Iterable[date]) -> list[date]:
+    """The latest `months` for which the export held no rows. An empty redelivery is meant so."""
+    bronze = lake.bronze.receipts(months)
+    arrived = [day for day, kept in bronze.items() if kept.rows or "delivery" in kept.built_from]
+    return [day for day in bronze if not arrived or day > arrived[-1]]

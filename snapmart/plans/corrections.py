@@ -6,7 +6,6 @@ import logging
 from collections.abc import Iterable
 from datetime import date, datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,95 +15,34 @@ from snapmart.operators import corrections
 from snapmart.operators.label_versions import label_versions
 from snapmart.operators.labels import label_rows
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
-from snapmart.plans.layers import build_gold, definitions_in_use, types_in_use
-from snapmart.sources.files import Files
+from snapmart.plans.layers import build_gold, corrected_silver, definitions_in_use
+from snapmart.plans.ledger import Ledger
 from snapmart.sources.lake import Lake
-from snapmart.sources.scratch import materialize, write_table
+from snapmart.sources.scratch import Workspace, materialize, write_table
 
 log = logging.getLogger(__name__)
 
-_LEDGER = "bronze/corrections"
-
-# Corrected keys are broadcast up to this size, each taking its id's length and a fixed overhead.
-BROADCAST_BYTES = 64 * 2**20
-_KEY_OVERHEAD_BYTES = 64
-
-
-class Touch(NamedTuple):
-    """The corrections of one snapshot: a digest that changes with them, and their keys' size."""
-
-    fingerprint: str
-    key_bytes: int
-
-
-def touched_snapshots(winners: DataFrame) -> dict[date, Touch]:
-    """The snapshots that winning corrections name, oldest first."""
-    summary = winners.groupBy("snapshot_date").agg(
-        F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(F.xxhash64("correction_id")))),
-        F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES),
-    )
-    return {day: Touch(*touch) for day, *touch in sorted(summary.collect())}
-
-
-def merged_snapshots(
-    stored: DataFrame, winners: DataFrame, new_rows: DataFrame, key_bytes: int
-) -> DataFrame:
-    """`stored` with the keys of `winners` replaced by `new_rows`, laid out for writing.
-
-    Few keys are broadcast, so the stored rows go from file to file without a shuffle. Many keys
-    are joined by shuffle, after which the rows have to be gathered into snapshots again.
-    """
-    if key_bytes <= BROADCAST_BYTES:
-        gathered = new_rows.hint("rebalance", "snapshot_date")
-        return corrections.replace_keys(stored, F.broadcast(winners), gathered)
-    return corrections.replace_keys(stored, winners, new_rows).hint("rebalance", "snapshot_date")
-
-
-def read_ledger(lake: Lake, dates: Iterable[date]) -> DataFrame:
-    """All valid corrections of the snapshots `dates` that any merge has been given."""
-    ledger = lake.spark.read.parquet(lake.path(_LEDGER), mergeSchema=True)
-    return ledger.where(is_one_of("snapshot_date", dates))
-
-
-def _add_to_ledger(lake: Lake, valid: DataFrame) -> None:
-    """Append the corrections that the ledger lacks, so that a feed sent again adds nothing."""
-    path = lake.path(_LEDGER)
-    if Files(lake.spark, path).exists(path):
-        known = lake.spark.read.schema("correction_id long").parquet(path)
-        valid = valid.join(known, "correction_id", "left_anti")
-    valid.write.mode("append").parquet(path)
-
 
 def merge_corrections(lake: Lake, feed: DataFrame) -> list[date]:
     """Merge corrections into stored silver and quarantine invalid ones; return the dates changed.
 
-    `feed` may be any part of the whole feed, in any order. Its corrections first join a ledger of
-    all that came before, so a late arrival cannot undo a newer change, and a snapshot that has been
-    rebuilt from bronze gets its corrections back. A snapshot is read and written only if it does
-    not hold its winning corrections yet. Corrected rows carry their `correction_id`.
+    `feed` may be any part of the whole feed, in any order. Its corrections first join the ledger of
+    all that came before, so a late arrival cannot undo a newer change. A snapshot is read and
+    written only if it lacks winning corrections, and only those are applied. Corrected rows carry
+    their `correction_id`.
     """
-    stored = lake.silver.receipts()
+    stored, ledger = lake.silver.receipts(), Ledger(lake)
     invalid = corrections.invalid_corrections(feed, stored)
     write_table(invalid, lake.run_path("quarantine/corrections"))
-    _add_to_ledger(lake, corrections.valid_corrections(feed, stored))
+    ledger.add(corrections.valid_corrections(feed, stored))
 
-    ledger = read_ledger(lake, stored)
-    touched = touched_snapshots(corrections.winning_ids(ledger))
-    inputs = {
-        day: {**stored[day].built_from, "corrections": touch.fingerprint}
-        for day, touch in touched.items()
-    }
-    due = {day: stored[day] for day in touched if not stored[day].covers(inputs[day])}
+    due = {day: stored[day] for day in ledger.lacking(stored)}
     log.info("corrections change %d of %d snapshots", len(due), len(stored))
-    for types, days in types_in_use(due):
-        winners = corrections.winning_corrections(ledger.where(is_one_of("snapshot_date", days)))
-        merged = merged_snapshots(
-            lake.silver.read(days),
-            winners,
-            corrections.upserted_rows(winners, types),
-            sum(touched[day].key_bytes for day in days),
-        )
-        lake.silver.replace(merged, days, inputs)
+    latest = ledger.latest
+    inputs = {day: {**due[day].built_from, "corrections": latest[day]} for day in due}
+    with Workspace(lake.spark, "corrections") as work:
+        for days, merged in corrected_silver(lake, due, work):
+            lake.silver.replace(merged, days, inputs)
     return list(due)
 
 
@@ -129,15 +67,17 @@ def refresh_labels(lake: Lake) -> DataFrame:
         if not receipt.covers({"silver": silver[day].version})
     }
     before = lake.gold.scan(gold).where(is_one_of("snapshot_date", stale))
-    relabelled = [
-        label_rows(lake.silver.read(days), definition)
-        for definition, days in definitions_in_use(stale)
-    ]
-    after = reduce(DataFrame.union, relabelled) if stale else before
-    winners = corrections.winning_ids(read_ledger(lake, stale))
-    changes = write_table(
-        corrections.label_changes(before, after, winners), lake.run_path("gold/label_changes")
-    )
+    winners = corrections.winning_ids(Ledger(lake).read(stale))
+    with Workspace(lake.spark, "corrections") as work:
+        relabelled = [
+            label_rows(rows, definition)
+            for definition, days in definitions_in_use(stale)
+            for _, rows in corrected_silver(lake, {day: silver[day] for day in days}, work)
+        ]
+        after = reduce(DataFrame.union, relabelled) if stale else before
+        changes = write_table(
+            corrections.label_changes(before, after, winners), lake.run_path("gold/label_changes")
+        )
     for definition, days in definitions_in_use(stale):
         build_gold(lake, days, definition)
     return changes

@@ -2,7 +2,8 @@
 
 Each step takes any number of dates and runs as one Spark job over all of them. Running it again
 replaces the same snapshots and leaves the others alone. With `resume`, a snapshot that is complete
-is kept, unless the snapshot below it or the settings have changed since it was built.
+is kept, unless the snapshot below it or the settings have changed since it was built. Silver and
+gold are always built with the corrections that the lake's ledger holds.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,18 +24,16 @@ from snapmart.operators.bronze import bronze_rows
 from snapmart.operators.labels import label_rows
 from snapmart.operators.silver import FLOAT_MONEY, silver_rows
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition, parse_day
+from snapmart.plans.ledger import Ledger, with_corrections
 from snapmart.sources.lake import Lake
 from snapmart.sources.loan_export import CsvExport, read_export
+from snapmart.sources.scratch import Workspace
 from snapmart.sources.snapshot_table import Receipt, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 Source = str | CsvExport | DataFrame
 
-# An export that this many tasks read is written by the same tasks, without a shuffle. Fewer would
-# leave cores idle. More would litter the lake, as each writes a file for every snapshot it meets.
-TASKS_THAT_WRITE_IN_PLACE = range(4, 257)
-
 
 class SnapshotReport(NamedTuple):
     """What a run did with one snapshot of one layer: `action` is `built` or `kept`."""
@@ -78,16 +78,41 @@ def _grouped(values: Mapping[date, dict]) -> list[tuple[dict, list[date]]]:
     return [(values[days[0]], days) for days in groups.values()]
 
 
-def _from_source(lake: Lake, source: Source, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What `derive` makes of the export, laid out for writing by snapshot.
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Laid out for writing: each snapshot's rows together, a large one split over many tasks."""
+    return rows.hint("rebalance", "snapshot_date")
 
-    The rebalance gathers each snapshot's rows, and splits a large snapshot over many tasks.
-    """
-    export = read_export(lake.spark, source)
-    is_plain_scan = not isinstance(source, DataFrame)
-    if is_plain_scan and export.rdd.getNumPartitions() in TASKS_THAT_WRITE_IN_PLACE:
-        return derive(export)
-    return derive(export).hint("rebalance", "snapshot_date")
+
+def _build_silver(
+    lake: Lake,
+    inputs: Mapping[date, dict],
+    uncorrected: Callable[[list[date]], DataFrame],
+    types: Mapping[str, str],
+    resume: bool,
+) -> list[SnapshotReport]:
+    ledger = Ledger(lake)
+    latest = ledger.latest
+    inputs = {day: {**sources, "types": dict(types)} for day, sources in inputs.items()}
+    for day in inputs.keys() & latest:
+        inputs[day]["corrections"] = latest[day]
+    with Workspace(lake.spark, "corrections") as work:
+
+        def rows_of(days: list[date]) -> DataFrame:
+            from_the_first = {day: 0 for day in days if day in latest}
+            return with_corrections(uncorrected(days), ledger, from_the_first, types, work)
+
+        return _build(lake, "silver", inputs, rows_of, resume)
+
+
+def corrected_silver(
+    lake: Lake, receipts: Mapping[date, Receipt], work: Workspace
+) -> Iterator[tuple[list[date], DataFrame]]:
+    """These stored silver snapshots with the corrections that they lack, by their column types."""
+    ledger = Ledger(lake)
+    for types, days in types_in_use(receipts):
+        stored = {day: receipts[day] for day in days}
+        rows = lake.silver.scan(stored)
+        yield days, with_corrections(rows, ledger, ledger.lacking(stored), types, work)
 
 
 def ingest_bronze(
@@ -96,7 +121,7 @@ def ingest_bronze(
     """Copy the snapshots `dates` from the source, in one pass."""
 
     def rows_of(days: list[date]) -> DataFrame:
-        return _from_source(lake, source, lambda export: bronze_rows(export, days))
+        return _gathered(bronze_rows(read_export(lake.spark, source), days))
 
     return _build(lake, "bronze", {parse_day(day): {} for day in dates}, rows_of, resume)
 
@@ -119,8 +144,8 @@ def build_silver(
         return silver_rows(lake.bronze.scan({day: bronze[day] for day in days}), types)
 
     def build(days: list[date]) -> list[SnapshotReport]:
-        inputs = {day: {"bronze": bronze[day].version, "types": dict(types)} for day in days}
-        return _build(lake, "silver", inputs, rows_of, resume)
+        inputs = {day: {"bronze": bronze[day].version} for day in days}
+        return _build_silver(lake, inputs, rows_of, types, resume)
 
     layouts = _grouped({day: receipt.schema for day, receipt in bronze.items()})
     reports = run_side_by_side(lake.spark, build, [days for _, days in layouts])
@@ -133,10 +158,9 @@ def load_silver(
     """Build silver straight from the source, where no raw copy is wanted."""
 
     def rows_of(days: list[date]) -> DataFrame:
-        return _from_source(lake, source, lambda rows: silver_rows(bronze_rows(rows, days), types))
+        return _gathered(silver_rows(bronze_rows(read_export(lake.spark, source), days), types))
 
-    inputs = {parse_day(day): {"types": dict(types)} for day in dates}
-    return _build(lake, "silver", inputs, rows_of, resume=False)
+    return _build_silver(lake, {parse_day(day): {} for day in dates}, rows_of, types, resume=False)
 
 
 def build_gold(
@@ -148,17 +172,19 @@ def build_gold(
 ) -> list[SnapshotReport]:
     """Build the labels of the snapshots `dates` from stored silver."""
     silver = _require(lake.silver, dates)
-
-    def rows_of(days: list[date]) -> DataFrame:
-        labels = label_rows(lake.silver.scan({day: silver[day] for day in days}), definition)
-        # Labels are a sliver of silver, so gathering them into files of a good size is cheap.
-        return labels.hint("rebalance", "snapshot_date")
-
     inputs = {
         day: {"silver": receipt.version, "definition": asdict(definition)}
         for day, receipt in silver.items()
     }
-    return _build(lake, "gold", inputs, rows_of, resume)
+    with Workspace(lake.spark, "corrections") as work:
+
+        def rows_of(days: list[date]) -> DataFrame:
+            parts = corrected_silver(lake, {day: silver[day] for day in days}, work)
+            labels = [label_rows(rows, definition) for _, rows in parts]
+            # Labels are a sliver of silver, so gathering them into files of a good size is cheap.
+            return _gathered(reduce(DataFrame.union, labels))
+
+        return _build(lake, "gold", inputs, rows_of, resume)
 
 
 def types_in_use(silver: Mapping[date, Receipt]) -> list[tuple[dict, list[date]]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
+from snapmart.plans.ledger import Ledger
 from snapmart.sources.lake import Lake
 
 
@@ -12,7 +13,7 @@ class SnapshotStatus(NamedTuple):
     """One snapshot of one layer. Its `state` is one of:
 
     - `current`: complete, and built from the snapshot below it as that is now;
-    - `stale`: complete, but a layer below it has changed since;
+    - `stale`: complete, but a layer below it has changed since, or silver lacks corrections;
     - `unfinished`: its write was cut short, so readers skip it;
     - `missing`: absent, although a layer below has it;
     - `streamed`: fed by a stream, and so never final.
@@ -33,6 +34,7 @@ def lake_status(lake: Lake) -> list[SnapshotStatus]:
             statuses += [SnapshotStatus(layer, day, "streamed", None) for day in folders]
             continue
         receipts = table.receipts()
+        uncorrected = Ledger(lake).lacking(receipts) if table is lake.silver else {}
         expected.update(folders)
         for day in sorted(expected):
             receipt = receipts.get(day)
@@ -43,7 +45,7 @@ def lake_status(lake: Lake) -> list[SnapshotStatus]:
                 for source, version in receipt.built_from.items()
                 if source in lake.layers
             ):
-                state = "current"
+                state = "stale" if day in uncorrected else "current"
                 current.add((day, receipt.version))
             else:
                 state = "stale"

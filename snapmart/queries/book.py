@@ -14,7 +14,7 @@ from snapmart.parameters import STANDARD_MONTHS, month_starts
 from snapmart.plans.backfill import backfill
 from snapmart.plans.layers import load_silver
 from snapmart.sources.lake import Lake
-from snapmart.sources.loan_export import CsvExport, write_csv
+from snapmart.sources.loan_export import write_csv
 from snapmart.sources.scratch import scratch_path
 
 
@@ -61,8 +61,8 @@ class LoanBook:
         """The redelivered files and their lines."""
         return self.table("snapshot_deliveries"), self.table("delivery_lines")
 
-    def csv_export(self) -> CsvExport:
-        """The snapshots in the form in which the loan system sends them."""
+    def csv_export(self) -> str:
+        """A folder with the snapshots in the form in which the loan system sends them."""
         return write_csv(self.snapshots(), scratch_path(self.spark, "export"))
 
     def bronze(self) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapmart.functions.columns import column_named
 from snapmart.schema import text_schema
 from snapmart.sources.inbox import arriving_files
 
@@ -21,6 +20,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -30,33 +30,41 @@ class CsvExport:
     `columns` are the header's names; without them the first header line is looked up. A file whose
     header differs fails the read, rather than landing in the wrong columns.
 
-    Set `multiline` only if values hold line breaks: each file must then be read by one task,
-    whereas otherwise a file of any size is split over the cluster.
+    Quoted values may hold line breaks. Since a record then cannot be told from the middle of a
+    file, each file is read by one task. For an export of a few huge files, set `split_files`: a
+    quick first pass finds the files with such line breaks, and all others are split over tasks.
     """
 
     path: str
     columns: Sequence[str] | None = None
-    multiline: bool = False
-
-    def _options(self) -> dict:
-        files = {"enforceSchema": False, "recursiveFileLookup": True}
-        return {**_DIALECT, **files, "multiLine": self.multiline}
+    split_files: bool = False
 
     def _schema(self, spark: SparkSession) -> StructType:
-        reader = spark.read.options(**self._options())
-        return text_schema(self.columns or reader.csv(self.path).columns)
+        return text_schema(self.columns or spark.read.options(**_READING).csv(self.path).columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all files below `path`."""
-        return spark.read.options(**self._options()).schema(self._schema(spark)).csv(self.path)
+        schema = self._schema(spark)
+
+        def rows(**options: bool) -> DataFrame:
+            return spark.read.options(**{**_READING, **options}).schema(schema).csv(self.path)
+
+        if not self.split_files:
+            return rows()
+        file = F.col("_metadata.file_path")
+        lines = spark.read.text(self.path, recursiveFileLookup=True)
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        torn = [path for (path,) in lines.where(quotes % 2 == 1).select(file).distinct().collect()]
+        return rows(multiLine=False).where(~file.isin(torn)).union(rows().where(file.isin(torn)))
 
     def read_stream(self, spark: SparkSession, **options: str | int) -> DataFrame:
         """The files below `path` as they arrive. Without `columns`, one must be there already.
 
-        `options` are those of Spark's file source, such as `maxFilesPerTrigger`.
+        `options` are those of Spark's file source, such as `maxFilesPerTrigger`. Arriving files are
+        never split.
         """
         reader = arriving_files(spark, self._schema(spark))
-        return reader.options(**self._options(), **options).csv(self.path)
+        return reader.options(**_READING, **options).csv(self.path)
 
 
 def read_export(spark: SparkSession, source: str | CsvExport | DataFrame) -> DataFrame:
@@ -70,12 +78,7 @@ def read_export(spark: SparkSession, source: str | CsvExport | DataFrame) -> Dat
     return CsvExport(source).read(spark)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> CsvExport:
-    """Write `rows` to a new folder in the export's format; return how to read the text back."""
-    record = F.concat_ws("", *map(column_named, rows.columns))
-    line_breaks = Observation()
-    writer = rows.observe(
-        line_breaks, F.count_if(record.contains("\n") | record.contains("\r")).alias("rows")
-    ).write
-    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(path)
-    return CsvExport(path, rows.columns, multiline=line_breaks.get["rows"] > 0)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> str:
+    """Write `rows` to the new folder `path` in the export's format; return the path."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(path)
+    return path

@@ -48,16 +48,19 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = scratch_path(spark, purpose)
-        self._files = Files(spark, self._folder)
+        self._spark = spark
+        self._purpose = purpose
+        self._folder: str | None = None
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._files.remove(self._folder)
+        if self._folder:
+            Files(self._spark, self._folder).remove(self._folder)
 
     def path(self, name: str) -> str:
+        self._folder = self._folder or scratch_path(self._spark, self._purpose)
         return f"{self._folder}/{name}-{uuid.uuid4().hex}"
 
     def table(self, rows: DataFrame, name: str) -> DataFrame:

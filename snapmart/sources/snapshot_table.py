@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from snapmart.concurrency import run_side_by_side
 from snapmart.functions.months import is_one_of
 from snapmart.sources.files import Files
+from snapmart.sources.inbox import arriving_files
 
 log = logging.getLogger(__name__)
 
@@ -162,13 +163,21 @@ class SnapshotTable:
         """A writer that adds a stream's rows to their snapshots, however late, exactly once.
 
         No snapshot is ever final then, so there are no receipts. Spark's file sink lists the files
-        of finished batches instead, and readers of the table's folder see only those.
+        of finished batches instead, and readers of the table's folder see only those. Each batch is
+        gathered by snapshot, so that it adds few files.
         """
         if not self.is_streamed() and self.receipts():
             raise ValueError(f"{self.path} holds backfilled snapshots, which a stream would hide")
         self._files.write_json(self._stream_schema, rows.schema.toNullable().jsonValue())
-        writer = rows.writeStream.format("parquet").partitionBy("snapshot_date")
-        return writer.option("path", self.path)
+        writer = rows.hint("rebalance", "snapshot_date").writeStream.partitionBy("snapshot_date")
+        return writer.format("parquet").option("path", self.path)
+
+    def read_stream(self) -> DataFrame:
+        """The rows that `append_stream` commits, as a stream of their own."""
+        stored = StructType.fromJson(self._files.read_json(self._stream_schema))
+        # A partition column comes last in every batch, even if no folder shows it yet.
+        fields = sorted(stored, key=lambda field: field.name == "snapshot_date")
+        return arriving_files(self.spark, StructType(fields)).parquet(self.path)
 
     def _read_streamed(self, dates: Iterable[date] | None) -> DataFrame:
         schema = StructType.fromJson(self._files.read_json(self._stream_schema))

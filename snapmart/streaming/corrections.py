@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.operators import corrections
+from snapmart.operators.skew import broadcast_if_small
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
-from snapmart.plans.corrections import merged_snapshots, touched_snapshots
-from snapmart.plans.layers import definitions_in_use
-from snapmart.sources.files import Files
+from snapmart.plans.corrections import with_correction_id
+from snapmart.plans.layers import build_gold, definitions_in_use, types_in_use
+from snapmart.plans.ledger import Ledger, Winners
+from snapmart.schema import LOAN_MONTH_KEY
 from snapmart.sources.lake import Lake
-from snapmart.streaming.runs import progress_folder, start
-
-_JOB = "label_corrections"
+from snapmart.sources.scratch import Workspace
+from snapmart.streaming.runs import ChangedSettings, start
 
 
 def stream_label_corrections(
@@ -29,54 +32,68 @@ def stream_label_corrections(
 ) -> list[StreamingQuery]:
     """Upsert and delete labels in the backfilled snapshots `dates`; quarantine invalid changes.
 
-    The query's state holds the winning correction of every corrected key, deletes included. A batch
-    applies the current winners of its keys, so neither a replay nor an older change that arrives
-    late can undo a newer one.
+    Each batch first joins the lake's ledger, and then the ledger's winners for its keys are
+    applied. So neither a replay nor an older change that arrives late can undo a newer one, and a
+    rebuilt snapshot keeps its corrections. Silver follows with the next merge or rebuild.
     """
-    for stored, days in definitions_in_use(lake.gold.receipts(dates)):
-        if stored != definition:
-            raise ValueError(f"the labels of {days[0]} are {stored.name}, not {definition.name}")
-    effects = corrections.label_effects(corrections.valid_corrections(feed, dates), definition)
-    upserts = (
-        corrections.winning_corrections(effects)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda winners, batch_id: apply_batch(lake, winners, batch_id, definition))
-    )
-    quarantine = (
-        corrections.invalid_corrections(feed, dates)
-        .writeStream.format("parquet")
-        .option("path", lake.path("quarantine/streamed_corrections"))
-    )
-    writers = {_JOB: upserts, "invalid_corrections": quarantine}
-    return [start(writer, lake, job, every) for job, writer in writers.items()]
+    _require_definition(lake, dates, definition)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        quarantine = lake.path(f"quarantine/streamed_corrections/batch_id={batch_id}")
+        corrections.invalid_corrections(batch, dates).write.mode("overwrite").parquet(quarantine)
+        _correct_labels(lake, corrections.valid_corrections(batch, dates), definition)
+
+    writer = feed.writeStream.foreachBatch(apply_batch)
+    return [start(writer, lake, "label_corrections", every, dates=dates)]
 
 
-def _set_aside(rows: DataFrame, path: str) -> DataFrame:
-    """Store a batch's working copy in place of the one before, so that none pile up."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _require_definition(lake: Lake, dates: Sequence[date], definition: LabelDefinition) -> None:
+    for stored, days in definitions_in_use(lake.gold.receipts(dates)):
+        if stored != definition:
+            message = f"the labels of {days[0]} are {stored.name}, not {definition.name}"
+            raise ChangedSettings(message)
 
 
-def apply_batch(lake: Lake, winners: DataFrame, batch_id: int, definition: LabelDefinition) -> None:
-    """Rewrite the gold snapshots that one batch of winning corrections touches.
+def _correct_labels(lake: Lake, valid: DataFrame, definition: LabelDefinition) -> None:
+    """Rewrite, once, only the gold snapshots in which one of these corrections has an effect.
 
-    The new content is stored aside before gold is touched. If the job stops while the snapshots
-    are being swapped, the repeated batch finishes from that copy, not from half-replaced labels.
+    A snapshot that an earlier attempt left half replaced is built again from silver and the ledger.
     """
-    folder = progress_folder(lake, _JOB)
-    winners = _set_aside(winners, f"{folder}/winners")
-    touched = touched_snapshots(winners)
-    if not touched:
+    ledger = Ledger(lake)
+    dates = ledger.add(valid)
+    if not dates:
         return
+    _require_definition(lake, dates, definition)
+    build_gold(lake, set(dates) - lake.gold.receipts(dates).keys(), definition)
+    gold = lake.gold.require(dates)
+    with Workspace(lake.spark, "corrections") as work:
+        keys = broadcast_if_small(work.table(valid.select(*LOAN_MONTH_KEY).distinct(), "keys"))
+
+        def of_batch(rows: DataFrame) -> DataFrame:
+            return rows.join(keys, LOAN_MONTH_KEY, "left_semi")
+
+        effects = [
+            corrections.label_effects(of_batch(ledger.read(days)), definition, types)
+            for types, days in types_in_use(lake.silver.require(dates))
+        ]
+        winners = corrections.winning_corrections(reduce(DataFrame.union, effects))
+        due = Winners(_not_yet_in(of_batch(lake.gold.scan(gold)), winners), work)
+        if touched := {day: gold[day] for day in due.dates}:
+            new_labels = corrections.corrected_labels(due.rows, definition)
+            merged = due.merged_into(lake.gold.scan(touched), new_labels)
+            lake.gold.replace(merged, touched, {day: gold[day].built_from for day in touched})
 
-    files, staged = Files(lake.spark, folder), f"{folder}/labels"
-    note = f"{staged}/_batch_{batch_id}.json"
-    built_from = files.read_json(note)
-    if built_from is None:
-        stored = lake.gold.require(touched)
-        built_from = [receipt.built_from for receipt in stored.values()]
-        new_labels = corrections.corrected_labels(winners, definition)
-        key_bytes = sum(touch.key_bytes for touch in touched.values())
-        _set_aside(merged_snapshots(lake.gold.scan(stored), winners, new_labels, key_bytes), staged)
-        files.write_json(note, built_from)
-    lake.gold.replace(lake.spark.read.parquet(staged), touched, dict(zip(touched, built_from)))
+
+def _not_yet_in(labels: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that bring a label or remove one, unless `labels` hold them already."""
+    stored = (
+        with_correction_id(labels)
+        .groupBy(*LOAN_MONTH_KEY)
+        .agg(F.count("*").alias("stored_rows"), F.max("correction_id").alias("stored_id"))
+    )
+    has_effect = F.col("label").isNotNull() | F.col("stored_rows").isNotNull()
+    return (
+        winners.join(stored, LOAN_MONTH_KEY, "left")
+        .where(has_effect & ~F.col("correction_id").eqNullSafe(F.col("stored_id")))
+        .drop("stored_rows", "stored_id")
+    )

@@ -1,4 +1,4 @@
-"""Feed the layers from a stream of source rows. These jobs keep no state and shuffle nothing."""
+"""Feed the layers from a stream of source rows. These jobs keep no state."""
 
 from __future__ import annotations
 
@@ -13,14 +13,15 @@ from snapmart.operators.labels import label_rows
 from snapmart.operators.silver import silver_rows
 from snapmart.parameters import STANDARD_LABEL, LabelDefinition
 from snapmart.sources.lake import Lake
-from snapmart.streaming.runs import start
+from snapmart.streaming.runs import start, wait_for
 
 
 def stream_bronze(
     lake: Lake, source: DataFrame, dates: Sequence[date], *, every: str | None = None
 ) -> list[StreamingQuery]:
     """Add each arriving row of the snapshots `dates` to bronze."""
-    return [start(lake.bronze.append_stream(bronze_rows(source, dates)), lake, "bronze", every)]
+    writer = lake.bronze.append_stream(bronze_rows(source, dates))
+    return [start(writer, lake, "bronze", every, dates=dates)]
 
 
 def stream_labels(
@@ -33,12 +34,18 @@ def stream_labels(
 ) -> list[StreamingQuery]:
     """Add each arriving row of the snapshots `dates` to silver, and its label to gold.
 
-    Each layer has a query of its own, so each gets every row exactly once whichever of the two is
-    further along at a stop.
+    The source is read and parsed once. Gold follows the batches that silver has committed, so each
+    layer gets every row exactly once, wherever the two stood at a stop. Without `every`, this call
+    waits for silver, so that gold sees all that has arrived.
     """
-    silver = silver_rows(bronze_rows(source, dates))
-    writers = {
-        "silver": lake.silver.append_stream(silver),
-        "gold": lake.gold.append_stream(label_rows(silver, definition)),
-    }
-    return [start(writer, lake, layer, every) for layer, writer in writers.items()]
+    settings = {"dates": dates, "label_def": definition.name}
+    to_silver = lake.silver.append_stream(silver_rows(bronze_rows(source, dates)))
+    silver = start(to_silver, lake, "silver", every, **settings)
+    try:
+        if not every:
+            wait_for([silver])
+        to_gold = lake.gold.append_stream(label_rows(lake.silver.read_stream(), definition))
+        return [silver, start(to_gold, lake, "gold", every, **settings)]
+    except BaseException:
+        silver.stop()
+        raise

@@ -61,7 +61,8 @@ def stream_curve(
 ) -> list[StreamingQuery]:
     """Publish the cohort's whole bad-rate curve to `CURVE` after each batch."""
     curve = bad_rate_by_mob(cohort(silver_rows(bronze_rows(source, dates)), cutoff), threshold)
-    return [start(CURVE.writer(lake, curve, "complete"), lake, CURVE.name, every)]
+    settings = {"dates": dates, "cutoff": cutoff.isoformat(), "threshold": threshold}
+    return [start(CURVE.writer(lake, curve, "complete"), lake, CURVE.name, every, **settings)]
 
 
 def stream_watchlist(
@@ -97,7 +98,8 @@ def stream_watchlist(
             first_that_holds(statuses, otherwise="recovered").alias("status"),
         )
     )
-    return [start(WATCHLIST.writer(lake, watched), lake, WATCHLIST.name, every)]
+    writer = WATCHLIST.writer(lake, watched)
+    return [start(writer, lake, WATCHLIST.name, every, dates=dates, threshold=threshold)]
 
 
 def stream_outcomes(
@@ -130,7 +132,8 @@ def stream_outcomes(
         .select("loan_id", "label_date", "outcome_date", "label", "outcome")
     )
     writer = matches.writeStream.format("parquet").option("path", lake.path(_OUTCOMES_TABLE))
-    return [start(writer, lake, "label_outcomes", every)]
+    settings = {"label_def": label.name, "outcome": outcome.name, "within_months": within_months}
+    return [start(writer, lake, "label_outcomes", every, dates=dates, **settings)]
 
 
 def read_outcomes(lake: Lake) -> DataFrame:
@@ -158,4 +161,5 @@ def stream_correction_activity(
         .withColumn("window_start", F.col("window.start").cast("date"))
         .drop("window")
     )
-    return [start(CORRECTION_WINDOWS.writer(lake, activity), lake, CORRECTION_WINDOWS.name, every)]
+    writer = CORRECTION_WINDOWS.writer(lake, activity)
+    return [start(writer, lake, CORRECTION_WINDOWS.name, every, dates=dates, days=days)]

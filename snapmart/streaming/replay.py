@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.sources.inbox import arriving_files
-from snapmart.sources.loan_export import write_csv
+from snapmart.sources.loan_export import CsvExport, write_csv
 from snapmart.sources.scratch import scratch_path
 from snapmart.streaming.runs import wait_for
 
@@ -37,7 +37,7 @@ def replay(spark: SparkSession, path: str, job: Job) -> None:
 def replay_as_csv(spark: SparkSession, path: str, job: Job) -> None:
     """Like `replay`, with the rows arriving as the loan system sends them: in CSV files."""
     rows = spark.read.parquet(path)
-    export = write_csv(rows, scratch_path(spark, "replay"), _rows_per_file(rows))
+    export = CsvExport(write_csv(rows, scratch_path(spark, "replay"), _rows_per_file(rows)))
     for options in _runs(export.read(spark).inputFiles()):
         wait_for(job(export.read_stream(spark, **options)))
 

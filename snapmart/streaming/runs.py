@@ -2,23 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from snapmart.sources.files import Files
 from snapmart.sources.lake import Lake
 
 
+class ChangedSettings(ValueError):
+    """A stream was asked to continue under other settings than its output was made with."""
+
+
 def progress_folder(lake: Lake, job: str) -> str:
     """Where a streaming job keeps what it needs to continue after a stop."""
     return lake.path(f"progress/{job}")
 
 
-def start(writer: DataStreamWriter, lake: Lake, job: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter,
+    lake: Lake,
+    job: str,
+    every: str | None,
+    dates: Iterable[date],
+    **settings: str | int,
+) -> StreamingQuery:
     """Start a query that runs a batch `every` so often, such as `10 minutes`.
 
     Without `every` it works off what has arrived and ends, which suits a scheduler.
+
+    A stream never reads a file twice. Under other `dates` or `settings` it would lack the rows that
+    it has passed over, or mix two kinds of result; so a restart with others is refused.
     """
+    settings = {"dates": sorted({day.isoformat() for day in dates}), **settings}
+    note = f"{progress_folder(lake, job)}/settings.json"
+    files = Files(lake.spark, note)
+    if (first := files.read_json(note)) is None:
+        files.write_json(note, settings)
+    elif changed := [name for name, value in settings.items() if first.get(name) != value]:
+        raise ChangedSettings(
+            f"the {job} stream began with other {' and '.join(changed)}: continue with those in "
+            f"{note}, or stream into a new lake"
+        )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{progress_folder(lake, job)}/checkpoint").start()
 

@@ -136,6 +136,30 @@ def test_catching_up_adds_the_due_months_under_the_stored_settings(lake, export)
     assert files_in(lake.root) == after
 
 
+def test_a_month_that_arrives_a_day_late_gets_in(spark, lake, export, caplog):
+    without_june = source(spark, row(loan_id="A"))
+    backfill(lake, without_june, MAY, MAY)
+    catch_up(lake, without_june, "2023-06-01")
+    assert "no rows for 2023-06-01 yet" in caplog.text
+    assert catch_up(lake, export, "2023-06-01") == []
+
+    assert built(catch_up(lake, export, "2023-06-02")) == [(layer, JUNE) for layer in lake.layers]
+    assert labels_by_loan(lake.gold.read()) == [("A", 0), ("B", 0), ("B", 0)]
+    assert catch_up(lake, export, "2023-06-03") == []
+
+
+def test_a_late_month_is_finished_after_a_stop(spark, lake, export, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped halfway")
+
+    backfill(lake, source(spark, row(loan_id="A")), MAY, JUNE)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped halfway"):
+        patch.setattr(lake.gold, "replace", stop)
+        catch_up(lake, export, "2023-06-02")
+    catch_up(lake, export, "2023-06-02")
+    assert (not_current(lake), lake.gold.read([JUNE]).count()) == ([], 2)
+
+
 def test_an_empty_lake_cannot_catch_up(lake, export):
     with pytest.raises(MissingSnapshot, match="run a backfill"):
         catch_up(lake, export, JULY)
@@ -159,10 +183,11 @@ def test_rows_that_break_rules_are_copied_with_the_rules(spark, tmp_path):
 
 
 def test_each_definition_and_snapshot_of_a_label_set_is_replaced_alone(spark, tmp_path):
-    path, strict = str(tmp_path / "sets"), LabelDefinition(60, 6)
+    path = str(tmp_path / "sets")
+    both = spark.sql("VALUES (30, 6), (60, 6) AS requests(dpd_threshold, mob)")
     rows = silver(spark, row(overdue_amt=100), row(snapshot_date=JUNE))
-    build_label_sets(rows, [LabelDefinition(), strict], [MAY, JUNE], path)
-    store = build_label_sets(silver(spark), [strict], [JUNE], path)
+    build_label_sets(rows, both, [MAY, JUNE], path)
+    store = build_label_sets(silver(spark), both.where("dpd_threshold = 60"), [JUNE], path)
     assert sorted(bag(store, "label_def", "snapshot_date", "label").elements()) == [
         ("30dpd_6mob", MAY, 1),
         ("30dpd_6mob", JUNE, 0),

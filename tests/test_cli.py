@@ -7,7 +7,7 @@ import pytest
 
 from snapmart.cli import main
 from snapmart.queries import all_queries
-from tests.rows import bag, correction, feed, labels_by_loan, row, table
+from tests.rows import bag, correction, feed, labels_by_loan, row, source, table
 
 ROWS = [row(loan_id="007", overdue_amt=100), row(loan_id="B", snapshot_date="2023-06-01")]
 
@@ -107,3 +107,79 @@ def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(line.split(" ", 1) for line in run("list"))
     assert list(listed) == list(all_queries())
     assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "bronze --source {tmp}/typed --snapshot-date 2023-05-01",
+        "bronze --source {tmp}/typed --snapshot-date 2023-05-01 --split-files",
+        "stream bronze --inbox {tmp}/typed --start 2023-05-01 --end 2023-05-01",
+    ],
+)
+def test_quoted_line_breaks_lose_nothing(run, lake, tmp_path, command):
+    (tmp_path / "typed").mkdir()
+    (tmp_path / "typed/loans.csv").write_text(
+        "remark,loan_id,customer_id,loan_start_date,tenure,installment_num,loan_amt,due_amt,"
+        "paid_amt,overdue_amt,balance,snapshot_date\n"
+        "plain,A,C1,2022-11-01,10,6,1000,100,100,0,400,2023-05-01\n"
+        '"two\nlines",B,C1,2022-11-01,10,6,1000,100,100,0,400,2023-05-01\n'
+        ',C,"C\n2",2022-11-01,10,6,1000,100,0,100,500,2023-05-01\n'
+    )
+    run(command + " --lake {lake}")
+    assert sorted(bag(lake.bronze.read(), "loan_id", "Customer_ID", "remark").elements()) == [
+        ("A", "C1", "plain"),
+        ("B", "C1", "two\nlines"),
+        ("C", "C\n2", None),
+    ]
+
+
+@pytest.mark.parametrize(
+    "correct",
+    [
+        "correct --feed {tmp}/feed",
+        "stream corrections --inbox {tmp}/feed --start 2023-05-01 --end 2023-05-01",
+    ],
+)
+def test_a_corrected_label_survives_every_rebuild(spark, run, lake, tmp_path, correct):
+    may_again = {"delivery_id": 1, "snapshot_date": "2023-05-01", "header_text": ",".join(row())}
+    line = {"line_id": 1, "delivery_id": 1, "line_text": ",".join(ROWS[0].values())}
+    table(spark, "snapshot_deliveries", [may_again]).write.parquet(str(tmp_path / "files"))
+    table(spark, "delivery_lines", [line]).write.parquet(str(tmp_path / "lines"))
+    feed(spark, correction(1, 9, loan_id="007")).write.parquet(str(tmp_path / "feed"))
+    run("backfill --source {export} --lake {lake} --start 2023-05-01 --end 2023-05-01")
+    assert labels_by_loan(lake.gold.read()) == [("007", 1)]
+
+    redeliver = "redeliver --deliveries {tmp}/files --lines {tmp}/lines"
+    for command in (correct, "gold --snapshot-date 2023-05-01", redeliver):
+        run(command + " --lake {lake}")
+        assert labels_by_loan(lake.gold.read()) == [("007", 0)]
+    assert all("current" in line for line in run("status --lake {lake}"))
+
+
+def test_extra_columns_can_be_typed(spark, run, lake, tmp_path):
+    rows = source(spark, row(loan_id="A"), row(loan_id="B"))
+    extras = rows.selectExpr("*", "if(loan_id = 'A', '4.5', 'n/a') AS rate", "'12.9' AS calls")
+    extras.write.parquet(str(tmp_path / "all.parquet"))
+    command = "backfill --source {tmp}/all.parquet --lake {lake}"
+    command += " --start 2023-05-01 --end 2023-05-01"
+    run(command + " --type rate=double --type calls=int")
+    assert set(bag(lake.silver.read(), "rate", "calls")) == {(4.5, 12), (0.0, 12)}
+    with pytest.raises(SystemExit):
+        run(command + " --type rate=percent")
+
+
+def test_the_final_outcome_takes_its_own_settings(spark, run, tmp_path):
+    rows = [
+        row(loan_id="two behind", installment_num=7, overdue_amt=200),
+        row(loan_id="one behind", installment_num=7, overdue_amt=100),
+        row(loan_id="too young", installment_num=7, loan_start_date="2022-12-01"),
+        row(loan_id="other installment", installment_num=10),
+    ]
+    source(spark, *rows).write.parquet(str(tmp_path / "loan_snapshots.parquet"))
+    settings = "--data {tmp} --cutoff 2022-12-01 --dpd 60 --installment 7"
+    run("query final_outcome --output {tmp}/outcome " + settings)
+    outcome = spark.read.parquet(str(tmp_path / "outcome"))
+    assert set(bag(outcome, "loan_id", "dpd_flag")) == {("two behind", 1), ("one behind", 0)}
+    with pytest.raises(SystemExit):
+        run("query month_spine " + settings)

@@ -1,12 +1,15 @@
 """Late changes to single rows, merged into a stored lake."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from snapmart import LabelDefinition, backfill, build_gold, build_silver
-from snapmart.plans import corrections
-from snapmart.plans.corrections import merge_corrections, read_ledger, refresh_labels
+from snapmart.plans import ledger
+from snapmart.plans.corrections import merge_corrections, refresh_labels
+from snapmart.plans.ledger import Ledger
+from snapmart.sources.files import Files
 from tests.comparison import rows_of
 from tests.rows import bag, correction, feed, files_in, labels_by_loan, row, source
 
@@ -29,9 +32,9 @@ def filled(spark, lake):
     return lake
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, corrections.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, ledger.BROADCAST_BYTES])
 def test_users_are_told_which_labels_changed(spark, filled, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(corrections, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(ledger, "BROADCAST_BYTES", broadcast_bytes)
     june = [files_in(layer.folder(JUNE)) for layer in filled.layers.values()]
 
     assert merge_corrections(filled, feed(spark, *CHANGES)) == [MAY]
@@ -54,7 +57,7 @@ def test_older_changes_and_replays_that_arrive_later_change_nothing(spark, fille
     layers = [files_in(layer.path) for layer in filled.layers.values()]
 
     assert merge_corrections(filled, feed(spark, *CHANGES)) == []
-    assert read_ledger(filled, [MAY]).count() == len(CHANGES)
+    assert Ledger(filled).read([MAY]).count() == len(CHANGES)
     assert refresh_labels(filled).count() == 0
     assert [files_in(layer.path) for layer in filled.layers.values()] == layers
     assert labels_by_loan(filled.gold.read()) == CORRECTED
@@ -65,8 +68,43 @@ def test_a_rebuilt_snapshot_gets_its_corrections_back(spark, filled):
     merged = bag(filled.silver.read())
     assert [entry.action for entry in build_silver(filled, [MAY], resume=True)] == ["kept"]
     build_silver(filled, [MAY])
-    assert merge_corrections(filled, feed(spark)) == [MAY]
     assert bag(filled.silver.read()) == merged
+    assert merge_corrections(filled, feed(spark)) == []
+
+
+def test_a_feed_of_one_row_reads_one_month_of_the_ledger_and_applies_one_row(spark, filled):
+    in_june = correction(6, 9, loan_id="C", snapshot_date=JUNE, overdue_amt=100)
+    assert merge_corrections(filled, feed(spark, *CHANGES, in_june)) == [MAY, JUNE]
+    # June's files are corrupted on purpose, so that any read of them fails.
+    for file in Path(filled.path(f"bronze/corrections/snapshot_date={JUNE}")).iterdir():
+        file.write_text("not Parquet")
+
+    assert merge_corrections(filled, feed(spark, correction(7, 12, "delete", loan_id="A"))) == [MAY]
+    assert bag(Ledger(filled).winners({MAY: 1}), "correction_id") == {(7,): 1}
+    assert bag(filled.silver.read(), "loan_id", "correction_id") == {("new", 5): 1, ("C", 6): 1}
+
+
+def test_a_feed_that_was_filed_but_not_noted_counts_when_it_is_sent_again(
+    spark, filled, monkeypatch
+):
+    def stop(*_):
+        raise OSError("stopped halfway")
+
+    merge_corrections(filled, feed(spark, CHANGES[0]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped halfway"):
+        patch.setattr(Files, "write_json", stop)
+        merge_corrections(filled, feed(spark, *CHANGES))
+    assert merge_corrections(filled, feed(spark, *CHANGES)) == [MAY]
+    refresh_labels(filled)
+    assert labels_by_loan(filled.gold.read()) == CORRECTED
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, ledger.BROADCAST_BYTES])
+def test_rows_without_an_id_stay(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ledger, "BROADCAST_BYTES", broadcast_bytes)
+    backfill(lake, source(spark, row(loan_id=None), row(loan_id=None), row()), MAY, MAY)
+    merge_corrections(lake, feed(spark, correction(1, 9, "delete")))
+    assert bag(lake.silver.read(), "loan_id") == {(None,): 2}
 
 
 def test_each_refreshed_snapshot_keeps_its_label_definition(spark, filled):

@@ -6,15 +6,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart import backfill, ingest_bronze
+from snapmart import CsvExport, backfill, ingest_bronze
 from snapmart.operators import borrowers
+from snapmart.operators.corrections import replace_keys
 from snapmart.operators.labels import label_rows, labelled_rows
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import silver_rows
-from snapmart.plans import layers
+from snapmart.operators.skew import broadcast_if_small
 from snapmart.queries import portfolio
 from snapmart.sources.loan_export import write_csv
-from tests.rows import bag, row, settings, source
+from snapmart.streaming.layers import stream_bronze
+from snapmart.streaming.runs import wait_for
+from tests.rows import row, settings, source
 
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
 ROWS = 60_000
@@ -24,6 +27,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+BY_FILE = {"spark.sql.files.maxPartitionBytes": "64k"}
 
 
 @pytest.fixture
@@ -96,16 +100,23 @@ def test_a_large_snapshot_is_written_by_many_tasks(spark, lake, lopsided):
     assert len(lake.bronze.read().inputFiles()) >= 8
 
 
-@pytest.mark.parametrize(("most_tasks", "files_written"), [(256, 8), (7, 1)])
-def test_an_export_is_gathered_only_if_many_tasks_read_it(
-    spark, lake, lopsided, tmp_path, monkeypatch, most_tasks, files_written
-):
-    monkeypatch.setattr(layers, "TASKS_THAT_WRITE_IN_PLACE", range(4, most_tasks + 1))
+def test_a_small_snapshot_is_gathered_however_many_tasks_read_it(spark, lake, lopsided, tmp_path):
     export = write_csv(lopsided.where(F.col("loan_id").endswith("000")), str(tmp_path / "export"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+    with settings(spark, BY_FILE):
         ingest_bronze(lake, export, [MAY])
     assert lake.bronze.read().count() == 59
-    assert len(lake.bronze.read().inputFiles()) == files_written
+    assert len(lake.bronze.read().inputFiles()) == 1
+
+
+@pytest.mark.parametrize(("file_size", "files"), [("64m", range(1, 3)), ("100k", range(4, 99))])
+def test_a_streamed_batch_is_written_in_files_of_the_wanted_size(
+    spark, lake, lopsided, tmp_path, file_size, files
+):
+    export = CsvExport(write_csv(lopsided, str(tmp_path / "export")))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size, **BY_FILE}):
+        wait_for(stream_bronze(lake, export.read_stream(spark), [MAY]))
+    assert lake.bronze.read().count() == ROWS
+    assert len(lake.bronze.read().inputFiles()) in files
 
 
 def test_an_umbrella_account_is_spread_over_tasks(spark, lopsided):
@@ -116,6 +127,28 @@ def test_an_umbrella_account_is_spread_over_tasks(spark, lopsided):
 
 
 def test_large_and_ordinary_borrowers_are_summed_alike(lopsided):
-    panel = loan_months(silver_rows(lopsided))
-    none_large = borrowers.cross_defaults(panel, large_share=1)
-    assert bag(borrowers.cross_defaults(panel)) == bag(none_large)
+    rows = borrowers.cross_defaults(loan_months(silver_rows(lopsided))).toPandas()
+    dpd = rows.groupby("Customer_ID").dpd
+    ranked = rows.sort_values("dpd").groupby("Customer_ID")
+    runner_up = rows.Customer_ID.map(ranked.nth(-2).set_index("Customer_ID").dpd)
+    others_worst = runner_up.where(rows.dpd == dpd.transform("max"), dpd.transform("max"))
+    assert rows.customer_loans.max() == ROWS / 3
+    assert (rows.customer_loans == dpd.transform("size")).all()
+    assert (rows.customer_balance == 400 * rows.customer_loans).all()
+    assert (rows.other_max_dpd.fillna(-1) == others_worst.fillna(-1)).all()
+
+
+def test_rows_without_an_id_are_not_gathered_by_a_join(spark, lopsided):
+    umbrella = F.col("Customer_ID") == "-1"
+    silver = silver_rows(lopsided).withColumn("loan_id", F.when(~umbrella, F.col("loan_id")))
+    keys = silver_rows(source(spark, row(loan_id="absent")))
+    with settings(spark, AS_IF_LARGE):
+        assert largest_task_share(replace_keys(silver, keys, silver.limit(0))) < 0.2
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(100, False), (5000, False), (50_000, True)])
+def test_only_a_table_that_measures_small_is_broadcast(spark, plan_of, limit, broadcast):
+    table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 100))
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(spark.range(1000).join(broadcast_if_small(table, limit), "id"))
+    assert ("BroadcastHashJoin" in plan) == broadcast

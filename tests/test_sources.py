@@ -11,23 +11,33 @@ from pyspark.sql import functions as F
 from snapmart import CsvExport
 from snapmart.operators.bronze import blanks_as_null
 from snapmart.sources.loan_export import read_export, write_csv
-from snapmart.sources.scratch import materialize, write_table
+from snapmart.sources.scratch import Workspace, materialize, write_table
 from snapmart.sources.snapshot_table import MissingSnapshot
 from tests.odd_book import ODD_TEXTS
-from tests.rows import bag, files_in, row, silver, source
+from tests.rows import bag, files_in, row, settings, silver, source
 
 MAY, JUNE, JULY = date(2023, 5, 1), date(2023, 6, 1), date(2023, 7, 1)
 
 
+@pytest.mark.parametrize("split_files", [False, True])
 @pytest.mark.parametrize("line_breaks", [False, True])
-def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, line_breaks):
+def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, line_breaks, split_files):
     texts = [text for text in ODD_TEXTS if line_breaks or not set(text or "") & set("\r\n")]
     rows = source(spark, *[row(loan_id=text, remark=text) for text in texts])
-    export = write_csv(rows, str(tmp_path / "export"))
-    assert export.multiline == line_breaks
+    export = CsvExport(write_csv(rows, str(tmp_path / "an export"), 5), split_files=split_files)
     assert bag(export.read(spark)) == bag(blanks_as_null(rows))
 
 
+def test_only_files_without_quoted_line_breaks_are_split(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,note\n" + '1,"a ""b"", c"\n' * 1000)
+    (tmp_path / "broken_lines.csv").write_text("id,note\n" + '2,"two\nlines"\n' * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = CsvExport(str(tmp_path), split_files=True).read(spark)
+        tasks = rows.select("id", F.spark_partition_id()).distinct()
+        assert bag(tasks, "id") == {("1",): 4, ("2",): 1}
+        assert bag(rows) == {("1", 'a "b", c'): 1000, ("2", "two\nlines"): 1000}
+
+
 def test_a_csv_path_is_read_as_text_under_its_own_header(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('note,loan_id\n"a ""b"", c",007\n')
@@ -120,3 +130,11 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     (file,) = materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_a_workspace_takes_only_its_own_tables_with_it(spark):
+    with Workspace(spark, "test") as work:
+        passing = work.table(spark.range(0, 3, 1, 1), "numbers")
+        result = materialize(passing, "result")
+    assert not Path(passing.inputFiles()[0].removeprefix("file:")).exists()
+    assert result.count() == 3

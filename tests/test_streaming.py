@@ -8,14 +8,16 @@ from pathlib import Path
 import pytest
 
 from snapmart import CsvExport, LabelDefinition, backfill
+from snapmart.plans.corrections import merge_corrections
+from snapmart.plans.status import lake_status
 from snapmart.schema import feed_schema, text_schema
 from snapmart.streaming import monitors
 from snapmart.streaming.corrections import stream_label_corrections
 from snapmart.streaming.layers import stream_bronze, stream_labels
 from snapmart.streaming.replay import replay, replay_as_csv
-from snapmart.streaming.runs import wait_for
+from snapmart.streaming.runs import ChangedSettings, wait_for
 from tests.comparison import rows_of
-from tests.rows import bag, correction, feed, labels_by_loan, row, source
+from tests.rows import bag, correction, feed, files_in, labels_by_loan, row, source
 
 MONTHS = MAY, JUNE, SEPTEMBER = date(2023, 5, 1), date(2023, 6, 1), date(2023, 9, 1)
 
@@ -24,11 +26,11 @@ MONTHS = MAY, JUNE, SEPTEMBER = date(2023, 5, 1), date(2023, 6, 1), date(2023, 9
 def arrive(spark, lake, tmp_path):
     """Add rows to the inbox, then start a job and let it work them off."""
 
-    def run(job, rows):
+    def run(job, rows, months=MONTHS, **settings):
         inbox = str(tmp_path / "inbox")
         rows.coalesce(1).write.mode("append").parquet(inbox)
         schema = feed_schema() if "op" in rows.columns else text_schema()
-        wait_for(job(lake, spark.readStream.schema(schema).parquet(inbox), MONTHS))
+        wait_for(job(lake, spark.readStream.schema(schema).parquet(inbox), months, **settings))
 
     return run
 
@@ -156,3 +158,68 @@ def test_a_stop_while_gold_is_being_swapped_loses_no_label(spark, lake, arrive,
         arrive(stream_label_corrections, feed(spark, turns_bad))
     arrive(stream_label_corrections, feed(spark))
     assert labels_by_loan(lake.gold.read()) == [("A", 1), ("B", 0)]
+
+
+def test_a_batch_that_touches_no_label_rewrites_no_gold_file(spark, lake, arrive):
+    rows = row(loan_id="A"), row(loan_id="young", installment_num=2)
+    backfill(lake, source(spark, *rows), MAY, JUNE)
+    turns_bad = correction(5, 9, loan_id="A", overdue_amt=100)
+    arrive(stream_label_corrections, feed(spark, turns_bad))
+    before = files_in(lake.gold.path)
+    without_effect = [
+        turns_bad,
+        correction(1, 8, "delete", loan_id="A"),
+        correction(6, 9, loan_id="young", installment_num=3),
+        correction(7, 9, "delete", loan_id="unknown", snapshot_date=JUNE),
+    ]
+    arrive(stream_label_corrections, feed(spark, *without_effect))
+    assert files_in(lake.gold.path) == before
+
+
+def test_batch_and_stream_share_one_order_of_corrections(spark, lake, arrive):
+    backfill(lake, source(spark, row(loan_id="A"), row(loan_id="B")), MAY, MAY)
+    merge_corrections(lake, feed(spark, correction(2, 9, loan_id="A", overdue_amt=100)))
+    streamed = correction(1, 8, "delete", loan_id="A"), correction(3, 9, "delete", loan_id="B")
+    arrive(stream_label_corrections, feed(spark, *streamed))
+    assert labels_by_loan(lake.gold.read()) == [("A", 1)]
+    assert ("silver", MAY, "stale", 2) in lake_status(lake)
+    assert merge_corrections(lake, feed(spark)) == [MAY]
+    assert ("silver", MAY, "current", 1) in lake_status(lake)
+
+
+@pytest.mark.parametrize(
+    ("job", "other"),
+    [
+        (stream_bronze, {"months": [*MONTHS, date(2023, 10, 1)]}),
+        (stream_labels, {"definition": LabelDefinition(60, 6)}),
+        (monitors.stream_curve, {"cutoff": MAY}),
+        (monitors.stream_watchlist, {"threshold": 60}),
+        (monitors.stream_outcomes, {"within_months": 3}),
+        (monitors.stream_correction_activity, {"days": 3}),
+    ],
+)
+def test_a_restart_with_other_settings_is_refused(spark, lake, arrive, job, other):
+    is_feed = job is monitors.stream_correction_activity
+    rows = feed(spark, correction(1, 9)) if is_feed else source(spark, row())
+    arrive(job, rows)
+    before = files_in(lake.root)
+    with pytest.raises(ChangedSettings, match="began with other"):
+        arrive(job, rows, **other)
+    assert files_in(lake.root).keys() == before.keys()
+
+
+def test_gold_follows_stored_silver_while_both_keep_running(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(text_schema()).parquet(str(inbox))
+    queries = stream_labels(lake, stream, MONTHS, every="100 milliseconds")
+    try:
+        rows = source(spark, *[row(loan_id=number) for number in range(8)])
+        rows.repartition(4).write.mode("append").parquet(str(inbox))
+        for query in queries:
+            query.processAllAvailable()
+        assert lake.silver.path in queries[1].lastProgress["sources"][0]["description"]
+    finally:
+        for query in queries:
+            query.stop()
+    assert bag(lake.gold.read(), "label", "snapshot_date") == {(0, MAY): 8}
