@@ -21,7 +21,8 @@ RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
 def all_pairs(rows, width, similarity):
     def shingled(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1) if words else 0)
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets = [shingled(words_of(lowered(text))) for _, text in rows]
     groups, links = list(range(len(rows))), Counter()
@@ -92,10 +93,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-ENTRIES = st.lists(st.tuples(st.integers(0, 2), st.integers(40, 56), st.integers(0, 12)), min_size=1)
+ENTRY = st.tuples(st.integers(0, 2), st.integers(40, 56), st.integers(0, 12))
 
 
-@given(ENTRIES, st.sampled_from([0.8, 0.9]))
+@given(st.lists(ENTRY, min_size=1), st.sampled_from([0.8, 0.9]))
 def test_skipping_blocks_keeps_exactly_the_entries_with_a_possible_partner(entries, similarity):
     threshold = Threshold.of(similarity)
     elements, sizes, positions = np.array(sorted(entries, key=lambda entry: entry[0])).T

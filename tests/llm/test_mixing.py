@@ -67,9 +67,9 @@ def test_named_weights_leave_other_sources_out(spark):
 def test_odd_rows_keep_their_columns_and_are_each_reported(spark):
     table = documents(spark, [*ODD_ROWS, (1, "w " * 200_000), (2, None, "without words")])
     mix = mix_sources(table, [1], share=3)
-    assert bag(mix.report(), "doc_id", "size", "taken") == Counter(
-        (row.doc_id, len(words_of(row.text)), 3 * len(words_of(row.text))) for row in table.collect()
-    )
+    sizes = [(row.doc_id, len(words_of(row.text))) for row in table.collect()]
+    expected = Counter((doc_id, size, 3 * size) for doc_id, size in sizes)
+    assert bag(mix.report(), "doc_id", "size", "taken") == expected
     assert mix.documents().columns == table.columns
     thrice = {row: 3 * count for row, count in bag(table.where("source IS NULL")).items()}
     assert bag(mix.documents()) == thrice

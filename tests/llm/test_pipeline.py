@@ -35,7 +35,8 @@ def planted(spark, tmp_path):
     rows = [(doc_id, text, ("a", "b", None)[doc_id % 3]) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id not in JUNK)) for doc_id in texts if doc_id % 2]
     labels += [(None, 1), (2, None)]
-    return write_tables(spark, tmp_path, [*rows, rows[9], *ODD_ROWS], labels, [(1, item), (2, None)])
+    rows += [rows[9], *ODD_ROWS]
+    return write_tables(spark, tmp_path, rows, labels, [(1, item), (2, None)])
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):

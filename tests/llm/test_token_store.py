@@ -62,7 +62,8 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     ("name", "end_id"), [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)]
 )
 def test_every_row_comes_back_in_order(spark, tmp_path, name, end_id):
-    rows, file = [*ODD_ROWS, *corpus(100), (850, prose(random.Random(2), 8000))], tokenizer_file(name)
+    rows = [*ODD_ROWS, *corpus(100), (850, prose(random.Random(2), 8000))]
+    file = tokenizer_file(name)
     with settings(spark, MANY_SHARDS):
         store = write_token_store(documents(spark, rows), str(tmp_path / "a store"), file, end_id)
     assert store.index().select("file").distinct().count() > 1

@@ -57,7 +57,7 @@ def model(spark):
 
 def test_the_kernel_counts_shared_subsequences():
     vectors, words = list(map(subsequences, WORDS)), pa.array(WORDS)
-    expected = [[sum(v * b.get(part, 0) for part, v in a.items()) for b in vectors] for a in vectors]
+    expected = [[sum(a[part] * b.get(part, 0) for part in a) for b in vectors] for a in vectors]
     landmarks = kernel.Landmarks(words)
     assert np.allclose(landmarks.kernel(words), expected)
     assert np.allclose(landmarks.embed(words) @ landmarks.embed(words).T, expected, atol=1e-5)
