@@ -11,11 +11,12 @@ from snapmart.sources.files import Files
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's own folder. Only a session that is one process may do without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="snapmart-"))
     return context.getCheckpointDir()
