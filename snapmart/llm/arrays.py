@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 6 << 20
 
 
 class Words(NamedTuple):

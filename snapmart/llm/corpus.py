@@ -4,13 +4,24 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.operators.skew import broadcast_if_small
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DRAWS = 1 << 40
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    Spark's default suits short rows. With documents it makes buffers of hundreds of megabytes on
+    both sides, which an executor keeps while it runs later stages.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def id_of(documents: DataFrame) -> Column:

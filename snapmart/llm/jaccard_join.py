@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.arrays import run_starts, text_spans, whole_groups
-from snapmart.llm.corpus import key_of, text_of, with_keys, without_keys
+from snapmart.llm.corpus import key_of, text_of, use_small_batches, with_keys, without_keys
 from snapmart.llm.set_relations import SetIndex, Threshold, similar_pairs, viable_entries
 from snapmart.llm.shingles import frequency_grades, rarest_first, shingle_sets
 from snapmart.operators.components import component_roots
@@ -65,6 +65,7 @@ def near_duplicate_groups(
     if width < 1:
         raise ValueError("width must be positive")
     spark, threshold = documents.sparkSession, Threshold.of(similarity)
+    use_small_batches(spark)
     texts = documents.select(key_of(documents), text_of(documents))
     grades = spark.sparkContext.broadcast(frequency_grades(texts, width, frequency_bits))
     steps = _Steps(width, threshold, grades)

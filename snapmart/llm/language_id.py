@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.arrays import bytes_and_bounds, ranges, text_slices
-from snapmart.llm.corpus import bounded_sample, id_of, text_of
+from snapmart.llm.corpus import bounded_sample, id_of, text_of, use_small_batches
 from snapmart.llm.learning import descend, softmax
 
 UNDETERMINED = "und"
@@ -145,6 +145,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `UNDETERMINED`, with a score of 0. A tie goes to the
     language that sorts first. Rows are scored one by one, so null and repeated ids pass through.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:

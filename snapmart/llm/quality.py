@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.corpus import bounded_sample, id_of, text_of
+from snapmart.llm.corpus import bounded_sample, id_of, text_of, use_small_batches
 from snapmart.llm.learning import descend, sigmoid
 from snapmart.sources.scratch import materialize
 
@@ -89,6 +89,7 @@ def text_measures(text: Column) -> Column:
 
 def measure_documents(documents: DataFrame) -> DataFrame:
     """A stored table of each row's `doc_id` and `measures`, to train on and to score."""
+    use_small_batches(documents.sparkSession)
     measures = text_measures(text_of(documents)).alias("measures")
     return materialize(documents.select(id_of(documents), measures), "measures")
 
@@ -136,6 +137,7 @@ def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that score at least `threshold`. Nothing is shuffled."""
+    use_small_batches(documents.sparkSession)
     return documents.where(model.score(text_measures(text_of(documents))) >= threshold)
 
 

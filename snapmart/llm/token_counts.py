@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.arrays import split_words, text_slices
-from snapmart.llm.corpus import id_of, text_of
+from snapmart.llm.corpus import id_of, text_of, use_small_batches
 from snapmart.llm.word_cache import WordCache
 
 CONTINUATION = "##"
@@ -128,6 +128,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     gets stuck is unknown and counts as one token. Null and empty texts count 0. Rows are counted
     one by one, without a shuffle, so null and repeated ids pass through.
     """
+    use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     tables = context.broadcast(vars(PieceAutomaton.of(vocabulary)))
     cache = WordCache(context)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.arrays import spans, text_spans
-from snapmart.llm.corpus import bounded_sample, id_of, key_of, text_of
+from snapmart.llm.corpus import bounded_sample, id_of, key_of, text_of, use_small_batches
 from snapmart.llm.tokenization import IdEncoder
 from snapmart.sources.files import Files
 
@@ -60,6 +60,7 @@ def write_token_store(
     if files.exists(path):
         raise FileExistsError(path)
     path = files.qualified(path)
+    use_small_batches(spark)
     encoder = IdEncoder(spark.sparkContext, tokenizer_file, end_id)
     dictionary = _train_dictionary(documents, encoder, sample_documents, dictionary_bytes)
     system, folder = _open(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.arrays import Words, run_starts, split_words, text_slices
-from snapmart.llm.corpus import bounded_sample, id_of, text_of
+from snapmart.llm.corpus import bounded_sample, id_of, text_of, use_small_batches
 from snapmart.llm.learning import fit_logistic, fit_support_vectors, sigmoid
 from snapmart.llm.subsequence_kernel import SUBSEQUENCES, Landmarks, feature_maps, kernel_sums
 from snapmart.llm.word_cache import WordCache
@@ -102,6 +102,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null or has no letters gets the low score of a text without any evidence. Rows
     are scored one by one, without a shuffle, so null and repeated ids pass through.
     """
+    use_small_batches(documents.sparkSession)
     cache = WordCache(documents.sparkSession.sparkContext)
 
     def score_slice(texts: pa.Array) -> np.ndarray:
