@@ -18,7 +18,9 @@ from snapmart.llm.corpus import ascii_lower, key_of, text_of
 from snapmart.operators.skew import broadcast_if_small
 from snapmart.sources.scratch import Workspace, materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The separators are listed one by one: Java looks those up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _END_OF_DOCUMENT = ""
 
 
