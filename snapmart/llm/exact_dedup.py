@@ -18,6 +18,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from snapmart.llm.corpus import ascii_lower, id_of, text_of
 from snapmart.operators.skew import broadcast_if_small, join_by_salt, salts_in_use, with_salt
@@ -63,22 +65,28 @@ class DuplicateLedger:
         self._folder = folder
         self._digest = digest
 
-    def catch_up(self, batch_bytes: int = 64 << 30) -> None:
-        """Take in the files that are new since the last call, even if that one was cut short."""
-        stream = (
-            arriving_files(self._spark, self._spark.read.parquet(self._source).schema)
-            .option("maxBytesPerTrigger", batch_bytes)
-            .parquet(_as_pattern(self._source))
-        )
-        writer = (
-            self._changes(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._record)
-            .option("checkpointLocation", f"{self._folder}/checkpoint")
-            .trigger(availableNow=True)
-        )
+    def catch_up(self, files_per_batch: int = 512) -> None:
+        """Take in the files that are new since the last call, even if that one was cut short.
+
+        One stream reduces the texts to digests, and a second one runs those through the state.
+        """
+
+        def stream(path: str, schema: StructType) -> DataFrame:
+            reader = arriving_files(self._spark, schema)
+            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+        def run(writer: DataStreamWriter, name: str) -> None:
+            writer = writer.option("checkpointLocation", f"{self._folder}/progress/{name}")
+            writer.trigger(availableNow=True).start().awaitTermination()
+
+        texts = stream(_as_pattern(self._source), self._spark.read.parquet(self._source).schema)
+        digest = self._digest(ascii_lower(text_of(texts))).alias("digest")
+        arrivals = texts.select(digest, id_of(texts), _locator(texts))
+        path = f"{self._folder}/digests"
+        run(arrivals.writeStream.format("parquet").option("path", path), "digests")
+        changes = _changes(stream(path, arrivals.schema))
         with _settings(self._spark, _STATE_ON_DISK):
-            writer.start().awaitTermination()
+            run(changes.writeStream.outputMode("update").foreachBatch(self._record), "groups")
 
     def verdicts(self) -> DataFrame:
         """One row per row taken in: `doc_id`, `keep_id`, `group_size`, `kept` and `digest`."""
@@ -102,21 +110,6 @@ class DuplicateLedger:
     def _table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{name}").drop("batch")
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        """A batch's arrivals, followed by the new state of each digest among them."""
-        digest = self._digest(ascii_lower(text_of(stream))).alias("digest")
-        # Both branches below read this one shuffle, so each text is read and hashed once.
-        arrivals = stream.select(digest, id_of(stream), _locator(stream)).repartition("locator")
-        arrivals = with_salt(arrivals, "locator")
-        timed = arrivals.withColumn("seen_at", F.current_timestamp())
-        states = timed.groupBy("digest").agg(
-            F.min(F.struct("seen_at", "locator")).alias("first"),
-            F.max(F.struct("doc_id", "locator")).alias("keeper"),
-            F.count("*").alias("group_size"),
-            salts_in_use(),
-        )
-        return arrivals.unionByName(states, allowMissingColumns=True)
-
     def _record(self, changes: DataFrame, batch: int) -> None:
         """Store a batch and check its hits. A replayed batch overwrites its first attempt."""
         path = f"{self._folder}/changes/batch={batch}"
@@ -147,6 +140,19 @@ def _locator(rows: DataFrame) -> Column:
     return F.struct(origin.file_path.alias("file"), origin.row_index.alias("row")).alias("locator")
 
 
+def _changes(arrivals: DataFrame) -> DataFrame:
+    """A batch's arrivals, followed by the new state of each digest among them."""
+    arrivals = with_salt(arrivals, "locator")
+    timed = arrivals.withColumn("seen_at", F.current_timestamp())
+    states = timed.groupBy("digest").agg(
+        F.min(F.struct("seen_at", "locator")).alias("first"),
+        F.max(F.struct("doc_id", "locator")).alias("keeper"),
+        F.count("*").alias("group_size"),
+        salts_in_use(),
+    )
+    return arrivals.unionByName(states, allowMissingColumns=True)
+
+
 def _arrivals_and_states(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_state = F.col("group_size").isNotNull()
     return (

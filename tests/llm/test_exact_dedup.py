@@ -60,7 +60,7 @@ def test_colliding_digests_are_told_apart_across_restarts(spark, tmp_path):
         ledger.catch_up()
         arrived += rows
         assert bag(ledger.verdicts(), *VERDICT) == by_full_text(arrived)
-    assert list((tmp_path / "ledger/checkpoint/state").rglob("*.changelog"))
+    assert list((tmp_path / "ledger/progress/groups/state").rglob("*.changelog"))
 
 
 def test_a_batch_that_was_cut_short_counts_once(spark, tmp_path, monkeypatch):
