@@ -44,8 +44,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     rows = documents.select(key_of(documents), documents["text"].cast("string").alias("text"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(staying, lambda line: F.get("lines", line)), "\n")
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares a sort.
     return (
-        rows.join(removals, "key", "left")
+        rows.join(removals.hint("shuffle_hash"), "key", "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "key.doc_id",
