@@ -67,9 +67,9 @@ def catch_up(lake: Lake, source: Source, run_date: str | date) -> list[SnapshotR
     types = silver[max(silver)].built_from["types"]
     due = sorted({*awaited, *new})
     report = [
-        *ingest_bronze(lake, source, due),
-        *build_silver(lake, due, types),
-        *build_gold(lake, due, definition),
+        *ingest_bronze(lake, source, sorted({*due} - {*_arrived(lake, due)})),
+        *build_silver(lake, due, types, resume=True),
+        *build_gold(lake, due, definition, resume=True),
     ]
     files.write_json(note, {"run_date": run_date.isoformat()})
     for day in _trailing_empty_months(lake, due):
@@ -77,8 +77,13 @@ def catch_up(lake: Lake, source: Source, run_date: str | date) -> list[SnapshotR
     return report
 
 
-def _trailing_empty_months(lake: Lake, months: Iterable[date]) -> list[date]:
-    """The latest `months` for which the export held no rows. An empty redelivery is meant so."""
+def _arrived(lake: Lake, months: Iterable[date]) -> list[date]:
+    """The `months` whose bronze snapshot has rows, or was redelivered without any."""
     bronze = lake.bronze.receipts(months)
-    arrived = [day for day, kept in bronze.items() if kept.rows or "delivery" in kept.built_from]
-    return [day for day in bronze if not arrived or day > arrived[-1]]
+    return [day for day, kept in bronze.items() if kept.rows or "delivery" in kept.built_from]
+
+
+def _trailing_empty_months(lake: Lake, months: Iterable[date]) -> list[date]:
+    ingested = lake.bronze.receipts(months)
+    latest = max(_arrived(lake, ingested), default=date.min)
+    return [day for day in ingested if day > latest]

@@ -23,6 +23,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def qualified(self, path: str) -> str:
         """`path` in full, with the scheme of its file system."""
         return self._system.makeQualified(self._path(path)).toString()
