@@ -1,10 +1,11 @@
 """Remove passages that an earlier document already has, by aligning documents in pairs.
 
-Documents are reduced to outlines: a hash and a word count per line. In every stretch of already
-seen lines that is long enough to matter, the rarest line names a partner: the first document that
-had it. So common lines pair documents only where nothing rarer does, and a passage in a million
-documents makes a million pairs, not their square. Each pair of outlines is aligned by patience
-diff, and the long common blocks are deleted from the later document.
+Documents are reduced to outlines: a hash and a word count per line. In every stretch of shared
+lines that is long enough to matter, the rarest line names a partner: the first document that had
+it. Where even that line is too common to be sure, the partner is the first document with the whole
+stretch. So no passage is missed, and one in a million documents makes a million pairs, not their
+square. Each pair of outlines is aligned by patience diff, and the long common blocks are deleted
+from the later document.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapmart.llm.corpus import key_of, text_of, word_count
@@ -72,7 +73,8 @@ def repeated_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     with Workspace(documents.sparkSession, "alignment") as work:
         outlines = documents.select(key_of(documents), outline).dropDuplicates(["key"])
         outlines = work.table(outlines, "outlines")
-        pairs = work.table(with_salt(_partners(outlines, min_words), "key"), "pairs")
+        stretches = work.table(_shared_stretches(outlines, min_words), "stretches")
+        pairs = work.table(with_salt(_partners(stretches), "key"), "pairs")
         earlier = outlines.select(F.col("key").alias("earlier"), F.col("outline").alias("theirs"))
         earlier = pairs.groupBy("earlier").agg(salts_in_use()).join(earlier, "earlier")
         their_lines = F.filter("theirs", lambda line: line.words > 0).hash
@@ -86,8 +88,8 @@ def _line_summary(line: Column) -> Column:
     return F.struct(F.xxhash64(bare).alias("hash"), word_count(line).alias("words"))
 
 
-def _partners(outlines: DataFrame, min_words: int) -> DataFrame:
-    """Each document's `key` with the `earlier` documents that its rarest shared lines point to."""
+def _shared_stretches(outlines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of shared lines that reach `min_words`, from and up to each line."""
     filled = F.filter("outline", lambda line: line.words > 0)
     lines = outlines.select("key", F.posexplode(filled).alias("place", "line"))
     lines = with_salt(lines.select("key", "place", "line.*"), "key", "place")
@@ -96,20 +98,37 @@ def _partners(outlines: DataFrame, min_words: int) -> DataFrame:
         .agg(F.count("*").alias("uses"), F.min("key").alias("earlier"), salts_in_use())
         .where(F.col("uses") > 1)
     )
-    in_order = Window.partitionBy("key").orderBy("place")
-    ahead = Window.partitionBy("key", "run").orderBy("offset").rangeBetween(0, min_words - 1)
+    in_order, run = Window.partitionBy("key").orderBy("place"), Window.partitionBy("key", "run")
+    ahead = run.orderBy(F.col("end") - F.col("words")).rangeBetween(0, min_words - 1)
+    behind = run.orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def stretch(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.sum("words").over(frame).alias("words"),
+            F.collect_list("hash").over(frame).alias("hashes"),
+            F.min(F.struct("uses", "earlier")).over(frame).alias("rarest"),
+        )
+
     return (
         join_by_salt(lines, shared, ["hash"])
-        .where(F.col("earlier") != F.col("key"))
         .withColumn("run", F.col("place") - F.row_number().over(in_order))
-        .withColumn("offset", F.sum("words").over(in_order) - F.col("words"))
-        .select(
-            "key",
-            F.sum("words").over(ahead).alias("stretch"),
-            F.min(F.struct("uses", "earlier")).over(ahead).alias("rarest"),
-        )
-        .where(F.col("stretch") >= min_words)
+        .withColumn("end", F.sum("words").over(in_order))
+        .select("key", F.array_distinct(F.array(stretch(ahead), stretch(behind))).alias("both"))
+        .select("key", F.inline("both"))
+        .where(F.col("words") >= min_words)
+    )
+
+
+def _partners(stretches: DataFrame) -> DataFrame:
+    """Each document's `key` with the `earlier` documents that it must be aligned with."""
+    is_sure = (F.col("rarest.uses") == 2) | (F.size("hashes") == 1)
+    others = with_salt(stretches.where(~is_sure), "key").withColumn("hash", F.xxhash64("hashes"))
+    firsts = others.groupBy("hash").agg(F.min("key").alias("earlier"), salts_in_use())
+    return (
+        stretches.where(is_sure)
         .select("key", "rarest.earlier")
+        .union(join_by_salt(others, firsts, ["hash"]).select("key", "earlier"))
+        .where(F.col("earlier") != F.col("key"))
         .distinct()
     )
 

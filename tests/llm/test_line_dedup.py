@@ -54,6 +54,22 @@ def test_planted_passages_stay_only_in_their_first_document(spark):
     assert cleaned(spark, texts) == expected
 
 
+def test_the_lines_that_go_are_those_of_a_search_through_all_earlier_texts(spark):
+    chance = random.Random(3)
+    pool = [" ".join(invented_words(chance, chance.choice([3, 8, 14, 30]))) for _ in range(60)]
+    texts, expected, seen = {}, {}, set()
+    for doc_id in range(200):
+        starts = chance.choices(range(60), k=4)
+        drawn = [line for start in starts for line in pool[start : start + chance.randint(1, 3)]]
+        text = texts[doc_id] = list(dict.fromkeys(drawn))
+        runs = [tuple(text[start:end]) for end in range(len(text) + 1) for start in range(end)]
+        long_runs = {run for run in runs if len(" ".join(run).split()) >= 25}
+        gone = {line for run in long_runs & seen for line in run}
+        expected[doc_id] = [line for line in text if line not in gone] or [""]
+        seen |= long_runs
+    assert cleaned(spark, texts) == expected
+
+
 def test_moved_doubled_and_respaced_passages_go_but_short_blocks_stay(spark):
     chance = random.Random(2)
     first, second, own = lines(chance, 3), lines(chance, 3), lines(chance, 3)
