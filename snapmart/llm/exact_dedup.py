@@ -19,7 +19,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from snapmart.llm.corpus import ascii_lower, id_of, text_of
 from snapmart.operators.skew import broadcast_if_small, join_by_salt, salts_in_use, with_salt
@@ -70,23 +69,22 @@ class DuplicateLedger:
 
         One stream reduces the texts to digests, and a second one runs those through the state.
         """
-
-        def stream(path: str, schema: StructType) -> DataFrame:
-            reader = arriving_files(self._spark, schema)
-            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-        def run(writer: DataStreamWriter, name: str) -> None:
-            writer = writer.option("checkpointLocation", f"{self._folder}/progress/{name}")
-            writer.trigger(availableNow=True).start().awaitTermination()
-
-        texts = stream(_as_pattern(self._source), self._spark.read.parquet(self._source).schema)
+        stored = self._spark.read.parquet(self._source).select("doc_id", "text")
+        is_file = Files(self._spark, self._source).is_file(self._source)
+        texts = (
+            arriving_files(self._spark, stored.schema)
+            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+            .parquet(_as_pattern(self._source) if is_file else self._source)
+        )
         digest = self._digest(ascii_lower(text_of(texts))).alias("digest")
-        arrivals = texts.select(digest, id_of(texts), _locator(texts))
+        digests = texts.select(digest, id_of(texts), _locator(texts))
         path = f"{self._folder}/digests"
-        run(arrivals.writeStream.format("parquet").option("path", path), "digests")
-        changes = _changes(stream(path, arrivals.schema))
+        self._run(digests.writeStream.format("parquet").option("path", path), "digests")
+
+        reader = arriving_files(self._spark, digests.schema)
+        changes = _changes(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
         with _settings(self._spark, _STATE_ON_DISK):
-            run(changes.writeStream.outputMode("update").foreachBatch(self._record), "groups")
+            self._run(changes.writeStream.outputMode("update").foreachBatch(self._record), "groups")
 
     def verdicts(self) -> DataFrame:
         """One row per row taken in: `doc_id`, `keep_id`, `group_size`, `kept` and `digest`."""
@@ -107,6 +105,10 @@ class DuplicateLedger:
             "digest",
         )
 
+    def _run(self, writer: DataStreamWriter, name: str) -> None:
+        writer = writer.option("checkpointLocation", f"{self._folder}/progress/{name}")
+        writer.trigger(availableNow=True).start().awaitTermination()
+
     def _table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{name}").drop("batch")
 

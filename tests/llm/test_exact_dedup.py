@@ -29,7 +29,7 @@ def by_full_text(rows):
 
 
 def deliver(file: Path, rows):
-    file.parent.mkdir(exist_ok=True)
+    file.parent.mkdir(parents=True, exist_ok=True)
     ids, texts = zip(*rows)
     columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     extras = dict.fromkeys(("_metadata", "digest", "locator"), ["extra"] * len(rows))
@@ -55,7 +55,7 @@ def test_colliding_digests_are_told_apart_across_restarts(spark, tmp_path):
         [(9, "XYZ"), (4, "abc"), (7, "new"), (8, "LONG"), (6, None)],
     ]
     for number, rows in enumerate(deliveries):
-        deliver(inbox / f"part [{9 - number}].parquet", rows)
+        deliver(inbox / f"day={9 - number}" / "part [0].parquet", rows)
         ledger = DuplicateLedger(spark, str(inbox), str(tmp_path / "ledger"), digest=F.length)
         ledger.catch_up()
         arrived += rows
