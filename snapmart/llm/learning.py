@@ -53,17 +53,21 @@ def fit_support_vectors(
     features: np.ndarray, signs: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The direction and bias of a support vector machine with the squared hinge loss."""
-    rows = np.column_stack([features, np.ones(len(features))])
+    rows = np.column_stack([features, np.ones(len(features), features.dtype)])
     rows *= signs[:, None]
 
+    def shortfall(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - rows @ weights.astype(rows.dtype), 0)
+
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - rows @ weights, 0) ** 2
+        return weights @ weights + costs @ shortfall(weights) ** 2
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
-        support = rows @ weights < 1
-        scaled = rows[support] * np.sqrt(costs[support, None])
+        support = np.flatnonzero(missing := shortfall(weights))
+        scales, scaled = np.sqrt(costs[support], dtype=rows.dtype), rows[support]
+        scaled *= scales[:, None]
         curvature = scaled.T @ scaled + np.eye(len(weights))
-        return np.linalg.solve(curvature, np.sqrt(costs[support]) @ scaled) - weights
+        return np.linalg.solve(curvature, (scales * missing[support]) @ scaled - weights)
 
     weights = _minimise(loss, newton_step, rows.shape[1])
     return weights[:-1], weights[-1]

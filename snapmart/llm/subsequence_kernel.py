@@ -26,6 +26,7 @@ SUBSEQUENCES = 1 << _BITS
 
 _MIXER = np.uint32(0x9E3779B1)
 _LETTERS_AT_ONCE = 1 << 15
+_WORDS_AT_ONCE = 500
 
 # For each way to pick a subsequence: where its later letters lie, counted from its first.
 _PATTERNS = sorted(
@@ -109,7 +110,8 @@ class Landmarks:
 
     def embed(self, words: pa.Array) -> np.ndarray:
         """Vectors whose dot products approximate the kernel, and equal it for the landmarks."""
-        return self.kernel(words) @ self._whitening
+        parts = (self.kernel(words[span]) for span in spans(np.ones(len(words)), _WORDS_AT_ONCE))
+        return np.concatenate([(part @ self._whitening).astype(np.float32) for part in parts])
 
     def fold(self, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subsequences and weights with which `kernel_sums` is `embed(words) @ direction`."""
