@@ -1,7 +1,12 @@
 """Prepare a text corpus for training a language model: filter, deduplicate, mix and encode it.
 
-The operators take a table of documents with an integer `doc_id` and a `text`. They read the columns
-that they need by name and ignore all others, whatever those are called.
+The operators take a table of documents with an integer `doc_id` and a `text`. For all of them:
+
+- Other columns are ignored whatever they are called, and steps that filter rows pass them on.
+- A text is processed in full, however long it is.
+- An empty table gives an empty result with the usual columns.
+
+Each operator says what it makes of nulls, ties and repeated rows.
 """
 
 import sys

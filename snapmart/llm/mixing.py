@@ -6,7 +6,8 @@ queues are merged in order of that time and cut off at the budget, so that not o
 every prefix of it holds the sources in the wanted proportions.
 
 Both cumulative sums are taken within ranges of the sort key and then shifted by the totals of the
-ranges before. No task ever holds a whole source.
+ranges before. No task ever holds a whole source; only the targets are worked out in one place,
+from one row per source.
 """
 
 from __future__ import annotations

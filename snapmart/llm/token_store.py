@@ -15,7 +15,6 @@ names belong to the store, so a failed or repeated task can do no harm.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator

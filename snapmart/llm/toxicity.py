@@ -11,6 +11,7 @@ spaced out are joined, and the kernel bridges inserted letters.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -26,7 +27,9 @@ from snapmart.llm.learning import fit_logistic, fit_support_vectors, sigmoid
 from snapmart.llm.subsequence_kernel import SUBSEQUENCES, Landmarks, feature_maps, kernel_sums
 from snapmart.llm.word_cache import WordCache
 
-_SHORTEST_SPACED_WORD = 4
+_SHORTEST_SPACED_WORD, _LONGEST_WORD = 4, 500
+_OVERLONG = re.compile(rf"\S{{{_LONGEST_WORD}}}", re.ASCII)
+
 _TURNS = 4
 _HARMLESS_PER_TURN = 2000
 _COST = 4.0
@@ -120,8 +123,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The texts' words in lower case and reduced to their letters, with spaced-out words joined."""
+    """The texts' words in lower case and reduced to their letters, with spaced-out words joined.
+
+    An overlong word is taken as several, which bounds the memory that the kernel needs for it.
+    """
     raw = split_words(texts)
+    if pc.utf8_length(raw.distinct).to_numpy().max(initial=0) > _LONGEST_WORD:
+        cut = [_OVERLONG.sub(r"\g<0> ", text) for text in texts.to_pylist()]
+        raw = split_words(pa.array(cut, texts.type))
     plain = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"[^\pL\pM]+", "")
     lengths = pc.utf8_length(plain).to_numpy()
     places = np.flatnonzero(lengths[raw.codes])
