@@ -133,10 +133,13 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     tables = context.broadcast(vars(PieceAutomaton.of(vocabulary)))
     cache = WordCache(context)
 
+    def count_words(words: pa.Array) -> pa.Array:
+        count_word = PieceAutomaton(**tables.value).count
+        return pa.array(map(count_word, words.to_numpy(zero_copy_only=False)), pa.int64())
+
     def count_slice(texts: pa.Array) -> pa.StructArray:
-        automaton, words = PieceAutomaton(**tables.value), split_words(texts)
-        pieces = cache.values(words.distinct, lambda new: map(automaton.count, new))
-        pieces = np.array(pieces, np.int64)
+        words = split_words(texts)
+        pieces = cache.values(words.distinct, count_words).to_numpy()
         unknown = words.totals((pieces == 0).astype(np.int64))
         counts = [np.diff(words.bounds), words.totals(pieces) + unknown, unknown]
         return pa.StructArray.from_arrays(counts, ["n_words", "n_tokens", "n_unknown"])

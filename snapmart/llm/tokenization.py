@@ -50,18 +50,18 @@ class IdEncoder:
             return [self._ids(text.as_py())[0].tobytes() + self._end for text in texts]
         words = split_words(texts)
         encoded = self._cache.values(words.distinct, self._encode_words)
-        data, bounds = bytes_and_bounds(pa.array(encoded, pa.large_binary()).take(words.codes))
+        data, bounds = bytes_and_bounds(encoded.take(words.codes))
         return [data[a:b].tobytes() + self._end for a, b in pairwise(bounds[words.bounds])]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         encoded = []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             ids, owners = self._ids(some)
             bounds = np.searchsorted(owners, np.arange(len(some) + 1)) * ids.itemsize
             data = ids.tobytes()
             encoded += [data[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
+        return pa.array(encoded, pa.binary())
 
     def _ids(self, text: str | list[str]) -> tuple[np.ndarray, list[int]]:
         """The ids of a text or of a list of words, and the word that each came from."""

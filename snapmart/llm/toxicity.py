@@ -110,10 +110,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score_slice(texts: pa.Array) -> np.ndarray:
         words = plain_words(texts)
-        margins = cache.values(
-            words.distinct, lambda new: model.machine.margins(pa.array(new, pa.string())).tolist()
-        )
-        return model.scores(words, np.array(margins))
+        margins = cache.values(words.distinct, lambda new: pa.array(model.machine.margins(new)))
+        return model.scores(words, margins.to_numpy())
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -2,38 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import islice
-from typing import TypeVar
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 
-Value = TypeVar("Value")
-
 _LONGEST_KEPT = 32
 
 
 class WordCache:
     """Holds at most `capacity` words in each worker. It changes the speed only, never a result."""
 
-    def __init__(self, context: SparkContext, capacity: int = 500_000):
+    def __init__(self, context: SparkContext, capacity: int = 1_500_000):
         # A worker keeps its own copy of a broadcast value for as long as its tasks use it.
-        self._known = context.broadcast({})
+        self._memory = context.broadcast({})
         self._capacity = capacity
 
-    def values(
-        self, words: pa.Array, compute: Callable[[list[str]], Iterable[Value]]
-    ) -> list[Value]:
+    def values(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The value of each of the distinct `words`. `compute` gets those that are not known."""
-        known = self._known.value
-        keys = words.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, compute([keys[place] for place in missing]), strict=True):
-            values[place] = value
-        # Frequent words come early, so a full cache gains nothing from replacing its entries.
-        short = (place for place in missing if len(keys[place]) <= _LONGEST_KEPT)
-        for place in islice(short, self._capacity - len(known)):
-            known[keys[place]] = values[place]
-        return values
+        memory = self._memory.value
+        if not memory:
+            memory["known"] = pa.record_batch({"word": words[:0], "value": compute(words[:0])})
+        known = memory["known"]
+        places = pc.index_in(known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        unknown = words.take(missing)
+        new = pa.record_batch({"word": unknown, "value": compute(unknown)})
+
+        # Frequent words come early, so a full cache would gain little from replacing its entries.
+        short = new.filter(pc.binary_length(unknown).to_numpy() <= _LONGEST_KEPT)
+        if len(added := short[: self._capacity - len(known)]):
+            memory["known"] = pa.concat_batches([known, added])
+
+        order = np.empty(len(words), np.int64)
+        order[np.append(found, missing)] = np.arange(len(words))
+        values = [known["value"].filter(places.is_valid()), new["value"]]
+        return pa.concat_arrays(values).take(order)

@@ -4,11 +4,14 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from snapmart.llm.token_counts import PieceAutomaton, count_tokens, read_vocabulary
+from snapmart.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from tests.rows import bag
 
@@ -64,3 +67,16 @@ def test_a_word_of_any_length_is_counted_in_full(spark):
 def test_tables_without_rows_or_words(spark):
     assert not bag(count_tokens(documents(spark, []), ["a"]))
     assert bag(count_tokens(documents(spark, [(1, None)]), [])) == {(1, 0, 0, 0): 1}
+
+
+def test_a_full_cache_still_gives_every_value(spark):
+    cache, asked = WordCache(spark.sparkContext, capacity=3), []
+
+    def upper(words):
+        asked.extend(words.to_pylist())
+        return pc.utf8_upper(words)
+
+    for letters in ("ab", "dcba", "", "cad"):
+        values = cache.values(pa.array(letters, pa.string()), upper)
+        assert values.to_pylist() == list(letters.upper())
+    assert asked == list("abdcc")
