@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.skew import broadcast_if_small
 
+KEY_TYPE = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _DRAWS = 1 << 40
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"

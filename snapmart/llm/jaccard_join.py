@@ -4,55 +4,56 @@
    sets must meet there. Equal sets count as one.
 2. The index lists are cut block by block, by size and position. Sets with too few entries left can
    have no partner, and most of the corpus ends here.
-3. Lists that begin with the same set are merged into a cell, so that a set travels once per cell
-   and not once per shingle. A large cell is split into tiles of bounded size.
-4. Within a tile, each set's overlaps are derived from those of the similar set before it. A pair
-   counts only in the cell of its first common shingle, and so counts once. A tile reports how many
-   links each set has and a spanning forest of them, never the pairs.
-5. The forests are merged into connected components.
+3. The sets that still share a list are compared in full, each one's overlaps being derived from
+   those of the similar set before it.
+4. The links are merged into connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.arrays import run_starts, text_spans, whole_groups
-from snapmart.llm.corpus import key_of, text_of, use_small_batches, with_keys, without_keys
-from snapmart.llm.set_relations import SetIndex, Threshold, similar_pairs, viable_entries
+from snapmart.llm.arrays import text_spans, whole_groups
+from snapmart.llm.corpus import (
+    KEY_TYPE,
+    key_of,
+    text_of,
+    use_small_batches,
+    with_keys,
+    without_keys,
+)
+from snapmart.llm.jaccard_cells import Comparison, connecting_links, counted_links, seats_in_cells
+from snapmart.llm.set_relations import Threshold, viable_entries
 from snapmart.llm.shingles import frequency_grades, rarest_first, shingle_sets
 from snapmart.operators.components import component_roots
 from snapmart.operators.skew import join_by_salt, salts_in_use, with_salt
 from snapmart.sources.scratch import Workspace, materialize
 
-_KEY = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
-_PREFIXES = f"key {_KEY}, set_id binary, size long, rare array<long>, frequent array<long>"
+_PREFIXES = f"key {KEY_TYPE}, set_id binary, size long, rare array<long>, frequent array<long>"
 _ENTRIES = "shingle long, size long, position int, set_id binary"
-_LINKS = f"key {_KEY}, parent {_KEY}, links long"
-
-_SHINGLES_PER_SEAT = 2048
 
 
 def near_duplicate_groups(
     documents: DataFrame,
     width: int = 5,
     similarity: float = 0.8,
+    count_links: bool = False,
     tile_side: int = 512,
     frequency_bits: int = 23,
 ) -> DataFrame:
     """Link the rows whose sets of `width`-word shingles have at least the given `similarity`.
 
     Every row gets its `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to,
-    its own included), `n_links` (the other rows that it is linked with), its `key` and the key of
-    its component's `first` row.
+    its own included), its `key` and the key of its component's `first` row. `count_links` adds
+    `n_links`, the other rows that it is linked with, at the price of comparing all near copies.
 
     A text of fewer than `width` words is one shingle. A null text, or one without words, has none
     and is linked with nothing. Repeated rows are linked like any copies. A null id is larger than
@@ -68,7 +69,7 @@ def near_duplicate_groups(
     use_small_batches(spark)
     texts = documents.select(key_of(documents), text_of(documents))
     grades = spark.sparkContext.broadcast(frequency_grades(texts, width, frequency_bits))
-    steps = _Steps(width, threshold, grades)
+    steps, comparison = _IndexSteps(width, threshold, grades), Comparison(width, threshold, grades)
     with Workspace(spark, "jaccard") as work:
         prefixes = work.table(texts.mapInArrow(steps.prefixes, _PREFIXES), "prefixes")
         members = with_salt(prefixes.select("key", "set_id", "size"), "key")
@@ -76,11 +77,15 @@ def near_duplicate_groups(
             F.min("key").alias("key"), F.count("*").alias("copies"), salts_in_use()
         )
         sets = work.table(sets, "sets")
-        seats = _cells(work.table(_candidate_entries(prefixes, steps), "entries"))
-        seats = work.table(seats.join(sets.select("set_id", "key", "copies"), "set_id"), "seats")
-        tiles = _tiles(seats, documents, tile_side)
-        links = work.table(tiles.mapInArrow(steps.links, _LINKS), "links")
-        return materialize(_groups(members, sets, links), "near-duplicates")
+        seats = seats_in_cells(work.table(_candidate_entries(prefixes, steps), "entries"))
+        seats = seats.join(sets.select("set_id", "key", "copies"), "set_id").drop("set_id")
+        seats = work.table(seats, "seats")
+        seated = with_keys(documents, seats)
+        seated = seated.select(key_of(seated), text_of(seated)).dropDuplicates(["key"])
+        find_links = counted_links if count_links else connecting_links
+        links = find_links(seats, work.table(seated, "texts"), comparison, tile_side, work)
+        groups = _groups(members, sets, links)
+        return materialize(groups if count_links else groups.drop("n_links"), "near-duplicates")
 
 
 def drop_near_duplicates(
@@ -90,9 +95,10 @@ def drop_near_duplicates(
 
     Rows without words belong to no group and all stay.
     """
-    linked = near_duplicate_groups(documents, width, similarity).where(F.col("n_links") > 0)
     surplus = (
-        linked.groupBy("key", (F.col("key") == F.col("first")).alias("stays"))
+        near_duplicate_groups(documents, width, similarity)
+        .where(F.col("n_shingles") > 0)
+        .groupBy("key", (F.col("key") == F.col("first")).alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
     )
@@ -105,13 +111,13 @@ def drop_near_duplicates(
     return single.union(once.select("row.*"))
 
 
-def _candidate_entries(prefixes: DataFrame, steps: _Steps) -> DataFrame:
+def _candidate_entries(prefixes: DataFrame, steps: _IndexSteps) -> DataFrame:
     """The entries that may be the first common shingle of a similar pair.
 
     The lists of frequent shingles may be too long for a task, so they are kept without a look.
     """
 
-    def entries(column: str, first_position) -> DataFrame:
+    def entries(column: str, first_position: Column) -> DataFrame:
         return prefixes.select("*", F.posexplode(column).alias("place", "shingle")).select(
             "shingle", "size", (first_position + F.col("place")).alias("position"), "set_id"
         )
@@ -130,40 +136,6 @@ def _candidate_entries(prefixes: DataFrame, steps: _Steps) -> DataFrame:
     )
 
 
-def _cells(entries: DataFrame) -> DataFrame:
-    """A seat for each set in each `cell`, with the `positions` of the shingles that led there."""
-    entries = with_salt(entries, "set_id")
-    lists = entries.groupBy("shingle").agg(
-        F.min(F.xxhash64("set_id")).alias("cell"), F.count("*").alias("sets"), salts_in_use()
-    )
-    return (
-        join_by_salt(entries, lists.where(F.col("sets") > 1), ["shingle"])
-        .groupBy("cell", "set_id", "size")
-        .agg(F.collect_list("position").alias("positions"))
-    )
-
-
-def _tiles(seats: DataFrame, documents: DataFrame, tile_side: int) -> DataFrame:
-    """The seats with their texts, sorted into one tile for each two strips of a cell."""
-    needed = with_keys(documents, seats)
-    texts = needed.select(key_of(needed), text_of(needed)).dropDuplicates(["key"])
-    seats = with_salt(seats, "set_id")
-    room = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_SEAT, F.lit(1)))
-    strips = F.least(F.ceil(room / tile_side), F.count("*")).alias("strips")
-    cells = seats.groupBy("cell").agg(strips, salts_in_use())
-    tile = F.least("strip", "other") * F.col("strips") + F.greatest("strip", "other")
-    return (
-        join_by_salt(seats, cells, ["cell"])
-        .join(texts, "key")
-        .withColumn("strip", F.pmod(F.hash("set_id"), F.col("strips")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-        .withColumn("tile", tile)
-        .select("cell", "tile", "strip", "other", "key", "copies", "positions", "size", "text")
-        .repartition("cell", "tile")
-        .sortWithinPartitions("cell", "tile", "strip", "size")
-    )
-
-
 def _groups(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     roots = component_roots(links.select("key", "parent")).withColumnRenamed("node", "key")
     sets = (
@@ -186,8 +158,8 @@ def _groups(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Steps:
-    """The parts of the join that run on Arrow batches."""
+class _IndexSteps:
+    """The steps that build and cut the index lists, on Arrow batches."""
 
     width: int
     threshold: Threshold
@@ -235,49 +207,3 @@ class _Steps:
                 {"shingle": shingles, "size": sizes, "position": positions, "set_id": ids}
             )
             yield entries.filter(positions.to_numpy() < self.threshold.prefix(sizes.to_numpy()))
-
-    def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each linked seat of a tile: the rows that it is linked with, and a `parent`."""
-        for seats in whole_groups(batches, "cell", "tile"):
-            cells, tiles, strips, others, copies = (
-                seats[name].to_numpy() for name in ("cell", "tile", "strip", "other", "copies")
-            )
-            sets = shingle_sets(seats["text"], self.width)
-            positions = seats["positions"].to_numpy(zero_copy_only=False)
-            parents, counts = np.arange(len(seats)), np.zeros(len(seats), np.int64)
-            for start, end in pairwise([*np.flatnonzero(run_starts(cells, tiles)), len(seats)]):
-                tile, members = slice(start, end), list(islice(sets, end - start))
-                found = self._links_in_tile(members, positions[tile], strips[tile] - others[tile])
-                for seat, partners in found:
-                    _link(seat, partners, parents[tile], counts[tile], copies[tile])
-            keys = seats["key"]
-            links = pa.record_batch({"key": keys, "parent": keys.take(parents), "links": counts})
-            yield links.filter(counts > 0)
-
-    def _links_in_tile(
-        self, sets: list[np.ndarray], positions: np.ndarray, sides: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each seat of the tile's first strip with its later partners in the second."""
-        probes, indexed = np.flatnonzero(sides[:-1] <= 0), np.flatnonzero(sides[1:] >= 0) + 1
-        if not len(probes) or not len(indexed):
-            return
-        index = SetIndex([sets[seat] for seat in indexed])
-        answers = similar_pairs([sets[seat] for seat in probes], index, self.threshold)
-        for seat, similar in zip(probes, answers):
-            similar &= indexed > seat
-            if similar.any():
-                ordered, _ = rarest_first(sets[seat], self.grades.value)
-                ours = np.zeros(positions[seat].max() + 2, bool)
-                ours[positions[seat]] = True
-                yield seat, indexed[similar & ours[index.first_held(ordered[: len(ours) - 1])]]
-
-
-def _link(
-    seat: int, partners: np.ndarray, parents: np.ndarray, counts: np.ndarray, copies: np.ndarray
-) -> None:
-    """Count the links of a seat at both ends, and give all that they connect one parent."""
-    counts[seat] += copies[partners].sum()
-    counts[partners] += copies[seat]
-    joined = parents[partners]
-    if (joined != parents[seat]).any():
-        parents[np.isin(parents, joined)] = parents[seat]

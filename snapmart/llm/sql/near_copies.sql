@@ -34,6 +34,5 @@ reached AS (
     SELECT other, doc_id FROM reached JOIN links USING (row_no)
 )
 SELECT doc_id, coalesce(size, 0) AS n_shingles,
-    (SELECT min(doc_id) FROM reached WHERE reached.row_no = texts.row_no) AS component_id,
-    (SELECT count(*) FROM links WHERE links.row_no = texts.row_no) AS n_links
+    (SELECT min(doc_id) FROM reached WHERE reached.row_no = texts.row_no) AS component_id
 FROM texts LEFT JOIN sizes USING (row_no)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from snapmart.llm import shingles
+from snapmart.llm import jaccard_cells, shingles
 from snapmart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from snapmart.llm.set_relations import SetIndex, Threshold, similar_pairs, viable_entries
 from tests.llm.corpora import ODD_ROWS, documents, invented_words, lowered, words_of
@@ -68,15 +68,34 @@ def test_groups_and_links_are_those_of_all_pairs(
     rows = families(width)
     rows += [(1000 + number, text.upper()) for number, text in rows[:60]] + ODD_ROWS
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = near_duplicate_groups(documents(spark, rows), width, similarity, tile_side, 16)
-    assert bag(found, *RESULT) == all_pairs(rows, width, similarity)
+        counted, connected = (
+            near_duplicate_groups(documents(spark, rows), width, similarity, count, tile_side, 16)
+            for count in (True, False)
+        )
+    assert bag(counted, *RESULT) == all_pairs(rows, width, similarity)
+    assert bag(connected, *RESULT[:3]) == bag(counted, *RESULT[:3])
+
+
+def test_the_work_on_a_group_of_near_copies_is_in_proportion_to_its_size(spark, monkeypatch):
+    compared, seats = jaccard_cells._compared, []
+
+    def counting(tiles, *rest):
+        seats.extend(count for *_, count in tiles.groupBy("cell", "tile").count().collect())
+        return compared(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_cells, "_compared", counting)
+    text = " ".join(invented_words(random.Random(0), 60))
+    rows = [(number, f"{text} page{number}") for number in range(20_000)]
+    assert bag(near_duplicate_groups(documents(spark, rows)), "component_id") == {(0,): len(rows)}
+    assert sum(seats) < 2 * len(rows)
+    assert max(seats) < 200
 
 
 def test_the_threshold_itself_links_and_links_chain(spark):
     words = invented_words(random.Random(0), 200)
     lengths = {4: 102, 3: 92, 2: 83, 1: 74}
     rows = [(doc_id, " ".join(words[:length])) for doc_id, length in lengths.items()]
-    found = near_duplicate_groups(documents(spark, rows), 3, 0.9)
+    found = near_duplicate_groups(documents(spark, rows), 3, 0.9, count_links=True)
     assert set(bag(found, *RESULT)) == {(4, 100, 2, 1), (3, 90, 2, 2), (2, 81, 2, 1), (1, 72, 1, 0)}
 
 
