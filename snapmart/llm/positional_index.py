@@ -1,9 +1,10 @@
 """A positional inverted index of a corpus, and phrase and proximity search on it.
 
-The index is partitioned by document: each task turns its own documents into postings and stores
-them sorted by term. Building it needs no shuffle, and the list of a frequent word is spread over
-all files. A search starts from the lists of each phrase's two rarest words, shifted by the words'
-offsets in the phrase. The other words are looked up only where those two lists meet.
+The index is partitioned by document: each task turns an even share of the documents into postings
+and stores them sorted by term. So postings are never shuffled to build it, and the list of a
+frequent word is spread over all files. A search starts from the lists of each phrase's two rarest
+words, shifted by the words' offsets in the phrase. The other words are looked up only where those
+two lists meet.
 
 A word is a run of ASCII letters, ASCII digits and non-ASCII characters, with A to Z lower-cased.
 Terms are 64-bit hashes of words.
@@ -44,9 +45,11 @@ class PositionalIndex:
         Each row gets a number, `doc`, so null and repeated ids do no harm. A closing posting ties
         the number to the row's key. It is written by the same task, so retries cannot mix them up.
         """
-        words = F.array_append(index_words(text_of(documents)), _END_OF_DOCUMENT).alias("words")
+        # Postings take ten times the room of their text, so whole input files would spill the sort.
+        segments = documents.select(key_of(documents), text_of(documents)).hint("rebalance", "key")
+        words = F.array_append(index_words(F.col("text")), _END_OF_DOCUMENT).alias("words")
         (
-            documents.select(F.monotonically_increasing_id().alias("doc"), key_of(documents), words)
+            segments.select(F.monotonically_increasing_id().alias("doc"), "key", words)
             .select("doc", "key", F.posexplode("words").alias("position", "word"))
             .select(
                 F.xxhash64("word").alias("term"),
@@ -74,55 +77,58 @@ class PositionalIndex:
         words = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
         terms = words.select("phrase", "offset", F.xxhash64("word").alias("term"))
         with Workspace(self._spark, "search") as work:
-            plans = work.table(self._rarest_first(terms, work), "plans")
-            candidates = work.table(self._meetings(plans, slop, work), "candidates")
-            return materialize(self._confirmed(candidates, plans, slop, work), "matches")
-
-    def _rarest_first(self, terms: DataFrame, work: Workspace) -> DataFrame:
-        """The `terms` of each phrase whose words all occur, by rising frequency in the corpus."""
-        vocabulary = broadcast_if_small(work.table(terms.select("term").distinct(), "vocabulary"))
-        counts = self._postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
-        return (
-            terms.join(counts, "term", "left")
-            .groupBy("phrase")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms"))
-            .where(F.col("terms")[0]["count"].isNotNull())
-        )
-
-    def _meetings(self, plans: DataFrame, slop: int, work: Workspace) -> DataFrame:
-        """Each `phrase`, `doc` and `start` on which the lists of the two rarest terms agree."""
-        only_word = (F.size("terms") == 1).alias("only_word")
-        probes = plans.select("phrase", only_word, F.inline(F.slice("terms", 1, 2)))
-        probes = broadcast_if_small(work.table(_within(probes, slop), "probes"))
-        start = (F.col("position") - F.col("distance")).alias("start")
-        return (
-            self._postings.join(probes, "term")
-            .groupBy("phrase", "only_word", "doc", start)
-            .agg((F.min("offset") < F.max("offset")).alias("in_both"))
-            .where((F.col("in_both") | F.col("only_word")) & (F.col("start") >= 0))
-            .select("phrase", "doc", "start")
-        )
-
-    def _confirmed(
-        self, candidates: DataFrame, plans: DataFrame, slop: int, work: Workspace
-    ) -> DataFrame:
-        """The candidates at which all the phrase's words are found in order."""
-        suspects = broadcast_if_small(work.table(candidates.select("doc").distinct(), "suspects"))
-        expected = candidates.join(broadcast_if_small(plans), "phrase").select(
-            "phrase", "doc", "start", F.size("terms").alias("length"), F.inline("terms")
-        )
-        found = F.sort_array(F.collect_list(F.struct("offset", "position")))
-        first, last = F.get("positions", 0), F.get("positions", F.col("length") - 1)
-        return (
-            _within(expected, slop)
-            .withColumn("position", F.col("start") + F.col("distance"))
-            .join(self._postings.join(suspects, "doc", "left_semi"), ["doc", "position", "term"])
-            .groupBy("phrase", "doc", "start", "length")
-            .agg(_earliest_chain(found).alias("positions"))
-            .where(last.isNotNull())
-            .withColumn("gaps", last - first + 1 - F.col("length"))
-            .drop("length")
-        )
+            vocabulary = work.table(terms.select("term").distinct(), "vocabulary")
+            lists = self._postings.join(broadcast_if_small(vocabulary), "term", "left_semi")
+            plans = work.table(_rarest_first(terms, lists), "plans")
+            candidates = work.table(_meetings(plans, self._postings, slop, work), "candidates")
+            return materialize(_confirmed(candidates, plans, lists, slop, work), "matches")
+
+
+def _rarest_first(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """The `terms` of each phrase whose words all occur, by rising frequency in the corpus."""
+    return (
+        terms.join(postings.groupBy("term").count(), "term", "left")
+        .groupBy("phrase")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms"))
+        .where(F.col("terms")[0]["count"].isNotNull())
+    )
+
+
+def _meetings(plans: DataFrame, postings: DataFrame, slop: int, work: Workspace) -> DataFrame:
+    """Each `phrase`, `doc` and `start` on which the lists of the two rarest terms agree."""
+    only_word = (F.size("terms") == 1).alias("only_word")
+    probes = plans.select("phrase", only_word, F.inline(F.slice("terms", 1, 2)))
+    probes = broadcast_if_small(work.table(_within(probes, slop), "probes"))
+    start = (F.col("position") - F.col("distance")).alias("start")
+    return (
+        postings.join(probes, "term")
+        .groupBy("phrase", "only_word", "doc", start)
+        .agg((F.min("offset") < F.max("offset")).alias("in_both"))
+        .where((F.col("in_both") | F.col("only_word")) & (F.col("start") >= 0))
+        .select("phrase", "doc", "start")
+    )
+
+
+def _confirmed(
+    candidates: DataFrame, plans: DataFrame, postings: DataFrame, slop: int, work: Workspace
+) -> DataFrame:
+    """The candidates at which all the phrase's words are found in order."""
+    suspects = broadcast_if_small(work.table(candidates.select("doc").distinct(), "suspects"))
+    expected = candidates.join(broadcast_if_small(plans), "phrase").select(
+        "phrase", "doc", "start", F.size("terms").alias("length"), F.inline("terms")
+    )
+    found = F.sort_array(F.collect_list(F.struct("offset", "position")))
+    first, last = F.get("positions", 0), F.get("positions", F.col("length") - 1)
+    return (
+        _within(expected, slop)
+        .withColumn("position", F.col("start") + F.col("distance"))
+        .join(postings.join(suspects, "doc", "left_semi"), ["doc", "position", "term"])
+        .groupBy("phrase", "doc", "start", "length")
+        .agg(_earliest_chain(found).alias("positions"))
+        .where(last.isNotNull())
+        .withColumn("gaps", last - first + 1 - F.col("length"))
+        .drop("length")
+    )
 
 
 def _within(terms: DataFrame, slop: int) -> DataFrame:
