@@ -35,7 +35,7 @@ def read_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_FORMAT), text.try_cast("date"))
 
 
-def _cast_number(text: Column, kind: str) -> Column:
+def _is_number(text: Column) -> Column:
     # The pattern costs several times as much as the cast. It is skipped where the cast is strict
     # enough by itself: on text that runs from a digit to a digit and is not hexadecimal.
     plain = (
@@ -43,27 +43,22 @@ def _cast_number(text: Column, kind: str) -> Column:
         & F.substring(text, -1, 1).between("0", "9")
         & ~(text.contains("x") | text.contains("X"))
     )
-    return F.trim(F.when(plain | text.rlike(NUMBER_FORMAT), text)).try_cast(kind)
+    return plain | text.rlike(NUMBER_FORMAT)
 
 
 def read_float(text: Column, kind: str = "float") -> Column:
     """The nearest `float` or `double`, unless the number lies beyond that type."""
-    number = _cast_number(text, kind)
+    number = F.trim(F.when(_is_number(text), text)).try_cast(kind)
     return F.when((number > -math.inf) & (number < math.inf), number)
 
 
 def read_int(text: Column) -> Column:
     """A number without its fraction, if that fits 32 bits."""
-    # A double rounds `5.99999999999999999` up to 6. That shows in the text's leading digits.
-    rounded = text.try_cast("double")
-    digits = F.rpad(F.regexp_replace(text, r"^[ +\-0.]+|\.|[eE ].*", ""), 10, "0")
-    rounded_up = (
-        (F.octet_length(text) > _DIGITS_OF_A_DOUBLE)
-        & (F.abs(rounded) >= 1)
-        & ~digits.startswith(F.abs(rounded).try_cast("long").cast("string"))
-    )
-    excess = F.when(rounded_up, F.signum(rounded)).otherwise(0)
-    return (_cast_number(text, "double") - excess).try_cast("int")
+    # A double would round `5.99999999999999999` up to 6. A zero in the twelfth significant digit,
+    # which for any int lies in the fraction, stops the carry.
+    stopped = F.regexp_replace(text, r"^([ +\-0.]*[1-9](?:\.?[0-9]){10}\.?)[0-9]", r"$1\0")
+    digits = F.when(F.octet_length(text) > _DIGITS_OF_A_DOUBLE, stopped).otherwise(text)
+    return F.trim(F.when(_is_number(text), digits)).try_cast("double").try_cast("int")
 
 
 def read_cents(text: Column) -> Column:
