@@ -62,12 +62,15 @@ class DuplicateLedger:
         self._spark = spark
         self._source = source.rstrip("/")
         self._folder = folder
+        self._files = Files(spark, folder)
         self._digest = digest
 
     def catch_up(self, files_per_batch: int = 512) -> None:
         """Take in the files that are new since the last call, even if that one was cut short.
 
-        One stream reduces the texts to digests, and a second one runs those through the state.
+        One stream reduces the texts to digests, and a second one runs those through the state. The
+        hits of all batches are then checked together: their originals lie all over the corpus, and
+        fetching them batch by batch would read it again for every batch.
         """
         stored = self._spark.read.parquet(self._source).select("doc_id", "text")
         is_file = Files(self._spark, self._source).is_file(self._source)
@@ -85,13 +88,19 @@ class DuplicateLedger:
         changes = _changes(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
         with _settings(self._spark, _STATE_ON_DISK):
             self._run(changes.writeStream.outputMode("update").foreachBatch(self._record), "groups")
+        if unchecked := range(self._batches("checked"), self._batches("changes")):
+            self._check_hits(unchecked)
 
     def verdicts(self) -> DataFrame:
-        """One row per row taken in: `doc_id`, `keep_id`, `group_size`, `kept` and `digest`."""
-        if not Files(self._spark, self._folder).exists(f"{self._folder}/collisions"):
+        """One row per row taken in: `doc_id`, `keep_id`, `group_size`, `kept` and `digest`.
+
+        The rows of a `catch_up` that was cut short count only once a later one has finished.
+        """
+        checked = range(self._batches("checked"))
+        if not checked:
             return self._spark.createDataFrame([], _VERDICTS)
-        arrivals, states = _arrivals_and_states(self._table("changes"))
-        collisions = self._table("collisions")
+        arrivals, states = _arrivals_and_states(self._table("changes", checked))
+        collisions = self._table("collisions", checked)
         latest = states.groupBy("digest").agg(
             F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"), salts_in_use()
         )
@@ -109,22 +118,33 @@ class DuplicateLedger:
         writer = writer.option("checkpointLocation", f"{self._folder}/progress/{name}")
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def _table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/{name}").drop("batch")
+    def _batches(self, name: str) -> int:
+        """The number of the first batch that the folder `name` does not cover."""
+        numbers = self._files.partition_values(f"{self._folder}/{name}", "batch=")
+        return max(map(int, numbers), default=-1) + 1
+
+    def _table(self, name: str, batches: range) -> DataFrame:
+        stored = self._spark.read.parquet(f"{self._folder}/{name}")
+        return stored.where(F.col("batch").between(batches[0], batches[-1])).drop("batch")
 
     def _record(self, changes: DataFrame, batch: int) -> None:
-        """Store a batch and check its hits. A replayed batch overwrites its first attempt."""
-        path = f"{self._folder}/changes/batch={batch}"
-        changes.write.mode("overwrite").parquet(path)
-        arrivals, states = _arrivals_and_states(self._spark.read.parquet(path))
+        """A replayed batch overwrites its first attempt."""
+        changes.write.mode("overwrite").parquet(f"{self._folder}/changes/batch={batch}")
+
+    def _check_hits(self, batches: range) -> None:
+        """Store the hits whose texts differ, and only then mark the `batches` as checked."""
+        arrivals, states = _arrivals_and_states(self._table("changes", batches))
+        groups = states.where(F.col("group_size") > 1).groupBy("digest")
+        originals = groups.agg(F.min("first").locator.alias("original"), salts_in_use())
         hits = (
-            join_by_salt(arrivals, states.where(F.col("group_size") > 1), ["digest"])
-            .select("digest", "locator", F.col("first.locator").alias("original"))
+            join_by_salt(arrivals, originals, ["digest"])
+            .select("digest", "locator", "original")
             .where(F.col("locator") != F.col("original"))
         )
         with Workspace(self._spark, "hits") as work:
-            collisions = _differing(work.table(hits, "hits"), work)
-            collisions.write.mode("overwrite").parquet(f"{self._folder}/collisions/batch={batch}")
+            writer = _differing(work.table(hits, "hits"), work).write.mode("overwrite")
+            writer.parquet(f"{self._folder}/collisions/batch={batches[0]}")
+        self._files.write_json(f"{self._folder}/checked/batch={batches[-1]}", {})
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:

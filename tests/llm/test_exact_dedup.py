@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -76,3 +77,16 @@ def test_a_batch_that_was_cut_short_counts_once(spark, tmp_path, monkeypatch):
     assert not bag(ledger.verdicts())
     ledger.catch_up()
     assert bag(ledger.verdicts(), *VERDICT) == by_full_text(rows)
+
+
+def test_the_texts_of_many_batches_are_fetched_in_one_pass(spark, tmp_path, monkeypatch):
+    rows = [(1, "abc"), (2, "long"), (3, "ABC"), (4, "xyz"), (5, "XYZ"), (6, "abc")]
+    for first in range(0, len(rows), 2):
+        deliver(tmp_path / f"inbox/{first}.parquet", rows[first : first + 2])
+    monkeypatch.setattr(exact_dedup, "_fetch", fetch := Mock(wraps=exact_dedup._fetch))
+    ledger = DuplicateLedger(spark, str(tmp_path / "inbox"), str(tmp_path / "ledger"), F.length)
+    ledger.catch_up(files_per_batch=1)
+    ledger.catch_up(files_per_batch=1)
+    assert len(list((tmp_path / "ledger/changes").iterdir())) == 3
+    assert fetch.call_count == 1
+    assert bag(ledger.verdicts(), *VERDICT) == by_full_text(rows)
