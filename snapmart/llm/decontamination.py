@@ -42,16 +42,7 @@ def contamination_in_index(
         numbered = windows.select("words").distinct()
         phrases = work.table(numbered.withColumn("phrase", F.monotonically_increasing_id()), "ids")
         items = work.table(windows.join(phrases, "words").select("phrase", "item_id"), "items")
-        hits = (
-            index.search(phrases, slop)
-            .join(broadcast_if_small(items), "phrase")
-            .select("doc", "item_id", F.explode("positions").alias("position"))
-            .groupBy("doc")
-            .agg(
-                F.size(F.collect_set("position")).cast("long").alias("n_hit"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
-        )
+        hits = _hits(index.search(phrases, slop), items)
         report = index.documents().join(hits, "doc", "left")
         report = report.select(
             "key.doc_id",
@@ -72,6 +63,24 @@ def drop_contaminated(
     return without_keys(documents, report.where("contaminated"))
 
 
+def _hits(matches: DataFrame, items: DataFrame) -> DataFrame:
+    """Each matched `doc` with `n_hit` and `item_ids`.
+
+    Words and items are listed side by side, not multiplied: the instructions that open every item
+    of a benchmark are windows of thousands of items at once.
+    """
+    words = matches.select("doc", F.explode("positions").alias("position"))
+    found = matches.select("doc", "phrase").distinct().join(broadcast_if_small(items), "phrase")
+    return (
+        words.unionByName(found.drop("phrase"), allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(
+            F.size(F.collect_set("position")).cast("long").alias("n_hit"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+    )
+
+
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct `item_id` and run of `words`."""
     words = computed_once(index_words(text_of(benchmark))).alias("words")

@@ -76,6 +76,15 @@ def test_hits_are_those_of_a_scan_for_every_window(spark):
     assert set(bag(report.where("contaminated"), "doc_id")) == {(1,), (2,), (4,), (903,), (904,)}
 
 
+def test_instructions_that_all_items_share_are_counted_once_per_word(spark):
+    instructions = "read the question below and then pick the one answer that fits best"
+    items = [(number, f"{instructions} q{number}") for number in range(2000)]
+    rows = [(1, f"{instructions} and so on " * 1000), (2, f"{instructions} q7"), (3, "q7")]
+    report = contamination(documents(spark, rows), benchmark(spark, items))
+    found = bag(report.selectExpr("doc_id", "n_hit", "size(item_ids)"))
+    assert found == {(1, 13_000, 2000): 1, (2, 14, 2000): 1, (3, 0, 0): 1}
+
+
 def test_only_contaminated_rows_go_even_under_a_shared_or_null_id(spark):
     items = benchmark(spark, [(1, "with different texts"), (2, "text without an")])
     kept = [row for row in ODD_ROWS if "with" not in (row[1] or "")]
