@@ -26,7 +26,7 @@ from snapmart.llm.quality import (
     train_quality_model,
 )
 from snapmart.llm.token_counts import count_tokens, read_vocabulary
-from snapmart.llm.token_store import write_token_store
+from snapmart.llm.token_store import TokenStore, write_token_store
 from snapmart.llm.toxicity import score_toxicity, train_toxicity_model
 from snapmart.sources.scratch import scratch_path
 
@@ -125,12 +125,19 @@ def standard_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, weights=(5, 2, 1), share=1.0, max_epochs=3)
 
 
+def standard_token_store(
+    documents: DataFrame, path: str, tokenizer_dir: str | None = None
+) -> TokenStore:
+    """Write the ids of a vocabulary of 49,408 at the new `path`; id 1 ends each document."""
+    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return write_token_store(documents, path, tokenizer, end_id=1)
+
+
 def store_and_read_back(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store to a new scratch folder, and sum up each document from its files."""
     path = scratch_path(documents.sparkSession, "tokens")
-    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     return (
-        write_token_store(documents, path, tokenizer, end_id=1)
+        standard_token_store(documents, path, tokenizer_dir)
         .read(packed=True)
         .select(
             "doc_id",
