@@ -66,10 +66,11 @@ def write_token_store(
     system.create_dir(f"{folder}/shards")
     with system.open_output_stream(f"{folder}/dictionary.zstd", compression=None) as file:
         file.write(dictionary)
+    # The partition that a row came from is all that can spread its repeats over several shards.
     (
         documents.select(key_of(documents), text_of(documents))
-        .select("key.*", "text")
-        .repartitionByRange(F.asc_nulls_last("doc_id"), "text_hash")
+        .select("key.*", F.spark_partition_id().alias("origin"), "text")
+        .repartitionByRange(F.asc_nulls_last("doc_id"), "text_hash", "origin")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text_hash")
         .mapInArrow(lambda rows: _write_shard(rows, path, encoder, dictionary, level), _INDEX)
         .write.parquet(f"{path}/index")

@@ -115,3 +115,12 @@ def test_a_task_that_dies_after_writing_leaves_no_trace(spark, tmp_path, monkeyp
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     store = write_token_store(documents(spark, []), str(tmp_path / "store"), tokenizer_file(), 1)
     assert store.read().collect() == []
+
+
+def test_a_row_that_fills_most_of_the_table_is_spread_over_shards(spark, tmp_path):
+    rows = [*corpus(30), *[(None, "the same row again")] * 600]
+    table = documents(spark, rows).repartition(8)
+    with settings(spark, MANY_SHARDS):
+        store = write_token_store(table, str(tmp_path / "store"), tokenizer_file(), end_id=1)
+    assert_holds(store, rows, tokenizer_file(), 1)
+    assert max(size for _, size in rows_of(store.index().groupBy("file").count())) < len(rows) / 3
