@@ -3,10 +3,17 @@
 Each stage takes the documents that the stage before it kept, and `sf_dir`, the folder that holds
 the tables `documents`, `labels` and `benchmark`. All but the last return the columns that they were
 given. Null values, repeated rows and empty tables are treated as the stage's operator describes.
+
+`run` works in scratch space and returns a summary of the tokens. `build`, which is also what this
+file does as a script, keeps every stage's result and the token store, and can be resumed.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.llm.decontamination import drop_contaminated
@@ -17,9 +24,12 @@ from snapmart.llm.queries import (
     read_table,
     standard_mix,
     standard_quality_model,
+    standard_token_store,
     store_and_read_back,
 )
-from snapmart.sources.scratch import Workspace, materialize
+from snapmart.llm.resumable import Receipt, ResumableJob
+from snapmart.session import build_session
+from snapmart.sources.scratch import Workspace, materialize, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +75,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> list[Receipt]:
+    """Like `run`, but keep the results below `output`. The last receipt names the token store.
+
+    Stages that an earlier call has finished on the same input files are not run again. Changes to
+    the stages themselves or to the tokenizer go unnoticed; they need a new `output`.
+    """
+
+    def store(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> DataFrame:
+        return write_table(stage(spark, docs, sf_dir), path)
+
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    job, docs = ResumableJob(spark, output, inputs), read_table(spark, sf_dir, "documents")
+    *earlier, (last_name, _) = STAGES
+    for name, stage in earlier:
+        docs = spark.read.parquet(job.step(name, partial(store, stage, docs)).path)
+    job.step(last_name, lambda path: standard_token_store(docs, path).index())
+    return job.receipts
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of tables into a token store, and print each stage's rows and path."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results; give it again to resume")
+    parser.add_argument("--scratch", metavar="PATH", help="shared folder for working tables")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    args = parser.parse_args(argv)
+    settings = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
+    spark = SparkSession.getActiveSession() or build_session(args.master, settings)
+    for receipt in build(spark, args.tables, args.output):
+        print(f"{receipt.step:<16}{receipt.rows:>15,} rows  {receipt.path}")
+
+
+if __name__ == "__main__":
+    main()
