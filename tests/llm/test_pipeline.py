@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from snapmart.llm.token_store import TokenStore
 from snapmart.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, benchmark, documents, frame, prose
 from tests.rows import bag
@@ -57,6 +58,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
     assert bag(corpus_pipeline.run(spark, planted)) == bag(docs)
 
 
+def test_a_build_keeps_its_token_store_and_is_not_repeated(spark, planted, tmp_path, capsys):
+    output = str(tmp_path / "output")
+    corpus_pipeline.main([planted, output])
+    printed = [line.split()[-1] for line in capsys.readouterr().out.splitlines()]
+    receipts = corpus_pipeline.build(spark, planted, output)
+    assert [receipt.path for receipt in receipts] == printed
+    assert [receipt.rows for receipt in receipts[1:3]] == [len(CLEAN) + len(LEAKS), len(CLEAN)]
+    mixed, store = spark.read.parquet(receipts[-2].path), TokenStore(spark, receipts[-1].path)
+    assert bag(store.read(), "doc_id") == bag(mixed, "doc_id")
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
