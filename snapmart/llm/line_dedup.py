@@ -1,11 +1,11 @@
 """Remove passages that an earlier document already has, by aligning documents in pairs.
 
-Documents are reduced to outlines: a hash and a word count per line. In every stretch of shared
-lines that is long enough to matter, the rarest line names a partner: the first document that had
-it. Where even that line is too common to be sure, the partner is the first document with the whole
-stretch. So no passage is missed, and one in a million documents makes a million pairs, not their
-square. Each pair of outlines is aligned by patience diff, and the long common blocks are deleted
-from the later document.
+Documents are reduced to outlines: a hash and a word count per line. A document is paired with every
+earlier text that shares a rare line with it. Common lines also meet by chance, so they name a
+partner only as part of a whole copy or of a long passage, which may start and end mid-line: the
+first document that had it. Thus a passage in a million documents makes a million pairs, not their
+square. Each pair of outlines is aligned by patience diff, and its blocks are deleted from the later
+document, however short, unless they are a mere scrap of common lines.
 """
 
 from __future__ import annotations
@@ -14,18 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapmart.llm.corpus import key_of, text_of, word_count
+from snapmart.llm.corpus import key_of, text_of, use_small_batches, word_count
 from snapmart.llm.patience import common_blocks
 from snapmart.operators.skew import join_by_salt, salts_in_use, with_salt
 from snapmart.sources.scratch import Workspace, materialize
 
 MIN_WORDS = 25
+RARE_TEXTS = 5
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, min_words: int = MIN_WORDS, rare_texts: int = RARE_TEXTS
+) -> DataFrame:
     """Every row without its `repeated_blocks`.
 
     The result has `doc_id`, the remaining `text`, `n_lines`, `n_lines_removed`, and `copied_from`,
@@ -34,7 +38,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     input row gets a row, repeats included.
     """
     removals = (
-        repeated_blocks(documents, min_words)
+        repeated_blocks(documents, min_words, rare_texts)
         .withColumn("line", F.explode(F.sequence("first_line", "last_line")))
         .groupBy("key")
         .agg(
@@ -59,28 +63,49 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     )
 
 
-def repeated_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The blocks of whole lines, of `min_words` words or more, that repeat an earlier document.
+def repeated_blocks(
+    documents: DataFrame, min_words: int = MIN_WORDS, rare_texts: int = RARE_TEXTS
+) -> DataFrame:
+    """The blocks of whole lines that repeat an earlier document.
+
+    A block of any length counts if it is the whole of both texts or holds a rare line: one that at
+    most `rare_texts` texts have, where all copies of a text count as one. Any other block consists
+    of common lines, such as a footer. It counts if it has `min_words` words, or if as many words
+    from or up to one of its lines are repeated, whatever the rest of the lines they reach into.
+    A block is left out if still earlier documents account for all of its lines.
 
     One row per block: the document's `key`, the key of the `earlier` one, and `first_line` and
     `last_line`, counted from 0. Lines are compared by 64-bit hash, without the white space at their
     ends; blank lines do not interrupt a block. Earlier means a smaller `doc_id`. Null ids come
     last, and equal ids go by a hash of the text. Rows that agree in id and text are one document.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
+    if min_words < 1 or rare_texts < 1:
+        raise ValueError("min_words and rare_texts must be positive")
+    use_small_batches(documents.sparkSession)
     outline = F.transform(F.split(text_of(documents), "\n"), _line_summary).alias("outline")
     with Workspace(documents.sparkSession, "alignment") as work:
         outlines = documents.select(key_of(documents), outline).dropDuplicates(["key"])
+        outlines = outlines.withColumn("content", F.xxhash64(_filled("outline").hash))
         outlines = work.table(outlines, "outlines")
-        stretches = work.table(_shared_stretches(outlines, min_words), "stretches")
-        pairs = work.table(with_salt(_partners(stretches), "key"), "pairs")
+        lines = work.table(_shared_lines(outlines), "lines")
+        stretches = work.table(_shared_stretches(lines, min_words), "stretches")
+        around = F.inline(_window_hasher(min_words)(text_of(documents)))
+        windows = work.table(documents.select(key_of(documents), around), "windows")
+        by_line = _rare_line_partners(lines, rare_texts).union(_window_partners(windows))
+        pairs = (
+            _stretch_partners(stretches)
+            .union(_copy_partners(outlines))
+            .unionByName(by_line, allowMissingColumns=True)
+            .groupBy("key", "earlier")
+            .agg(F.collect_set("place").alias("copied"))
+        )
+        pairs = work.table(with_salt(pairs, "key"), "pairs")
         earlier = outlines.select(F.col("key").alias("earlier"), F.col("outline").alias("theirs"))
         earlier = pairs.groupBy("earlier").agg(salts_in_use()).join(earlier, "earlier")
-        their_lines = F.filter("theirs", lambda line: line.words > 0).hash
-        blocks = _aligner(min_words)(F.col("outline.hash"), F.col("outline.words"), their_lines)
+        their_lines = _filled("theirs").hash
+        blocks = _aligner(min_words)("outline.hash", "outline.words", their_lines, "copied")
         aligned = join_by_salt(pairs.join(outlines, "key"), earlier, ["earlier"])
-        return materialize(aligned.select("key", "earlier", F.inline(blocks)), "blocks")
+        return materialize(_earliest(aligned.select("key", "earlier", F.inline(blocks))), "blocks")
 
 
 def _line_summary(line: Column) -> Column:
@@ -88,16 +113,26 @@ def _line_summary(line: Column) -> Column:
     return F.struct(F.xxhash64(bare).alias("hash"), word_count(line).alias("words"))
 
 
-def _shared_stretches(outlines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of shared lines that reach `min_words`, from and up to each line."""
-    filled = F.filter("outline", lambda line: line.words > 0)
-    lines = outlines.select("key", F.posexplode(filled).alias("place", "line"))
-    lines = with_salt(lines.select("key", "place", "line.*"), "key", "place")
+def _filled(outline: str) -> Column:
+    return F.filter(outline, lambda line: line.words > 0)
+
+
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """Each use of a repeated line, with its numbers of `uses` and `texts` and who had it first."""
+    filled = F.posexplode(_filled("outline")).alias("place", "line")
+    lines = outlines.select("key", "content", filled)
+    lines = with_salt(lines.select("key", "content", "place", "line.*"), "key", "place")
+    texts = F.count_distinct("content").alias("texts")
     shared = (
         lines.groupBy("hash")
-        .agg(F.count("*").alias("uses"), F.min("key").alias("earlier"), salts_in_use())
+        .agg(F.count("*").alias("uses"), texts, F.min("key").alias("earlier"), salts_in_use())
         .where(F.col("uses") > 1)
     )
+    return join_by_salt(lines, shared, ["hash"])
+
+
+def _shared_stretches(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of shared lines that reach `min_words`, from and up to each line."""
     in_order, run = Window.partitionBy("key").orderBy("place"), Window.partitionBy("key", "run")
     ahead = run.orderBy(F.col("end") - F.col("words")).rangeBetween(0, min_words - 1)
     behind = run.orderBy("end").rangeBetween(1 - min_words, 0)
@@ -110,8 +145,7 @@ def _shared_stretches(outlines: DataFrame, min_words: int) -> DataFrame:
         )
 
     return (
-        join_by_salt(lines, shared, ["hash"])
-        .withColumn("run", F.col("place") - F.row_number().over(in_order))
+        lines.withColumn("run", F.col("place") - F.row_number().over(in_order))
         .withColumn("end", F.sum("words").over(in_order))
         .select("key", F.array_distinct(F.array(stretch(ahead), stretch(behind))).alias("both"))
         .select("key", F.inline("both"))
@@ -119,8 +153,74 @@ def _shared_stretches(outlines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _partners(stretches: DataFrame) -> DataFrame:
-    """Each document's `key` with the `earlier` documents that it must be aligned with."""
+def _rare_line_partners(lines: DataFrame, rare_texts: int) -> DataFrame:
+    """Each document's `key` with every `earlier` text that has its rare line at `place`."""
+    rare = with_salt(lines.where(F.col("texts").between(2, rare_texts)), "key")
+    holders = (
+        rare.groupBy("hash", "content")
+        .agg(F.min("key").alias("first"), salts_in_use())
+        .groupBy("hash")
+        .agg(F.collect_list("first").alias("holders"), salts_in_use())
+    )
+    return (
+        join_by_salt(rare, holders, ["hash"])
+        .select("key", F.explode("holders").alias("earlier"), "place")
+        .where(F.col("earlier") < F.col("key"))
+    )
+
+
+def _window_hasher(min_words: int):
+    window = pa.struct([("place", pa.int32()), ("window", pa.int64())])
+
+    @F.arrow_udf("array<struct<place: int, window: long>>")
+    def windows(texts: pa.Array) -> pa.Array:
+        found = [list(_windows(text.as_py(), min_words)) for text in texts.cast(pa.large_binary())]
+        return pa.array(found, pa.list_(window))
+
+    return windows
+
+
+def _windows(text: bytes, min_words: int) -> Iterator[tuple[int, int]]:
+    """Each short line's place, and its hashes with the `min_words` words from it and up to it."""
+    words, end = text.split(), 0
+    for place, line in enumerate(filter(None, map(bytes.strip, text.split(b"\n")))):
+        start, end = end, end + len(line.split())
+        if end - start >= min_words:
+            continue
+        for side, first in enumerate((start, end - min_words)):
+            if 0 <= first <= len(words) - min_words:
+                window = b" ".join([line, *words[first : first + min_words]])
+                yield place, xxhash.xxh64_intdigest(window, side) - (1 << 63)
+
+
+def _window_partners(windows: DataFrame) -> DataFrame:
+    """Each document's `key` with the `earlier` one that first had a window of the line `place`."""
+    windows = with_salt(windows, "key", "place")
+    firsts = (
+        windows.groupBy("window")
+        .agg(F.count("*").alias("uses"), F.min("key").alias("earlier"), salts_in_use())
+        .where(F.col("uses") > 1)
+    )
+    return (
+        join_by_salt(windows, firsts, ["window"])
+        .select("key", "earlier", "place")
+        .where(F.col("earlier") != F.col("key"))
+    )
+
+
+def _copy_partners(outlines: DataFrame) -> DataFrame:
+    """Each copy's `key` with the `earlier` document that first had just the same lines."""
+    texts = with_salt(outlines.where(F.size(_filled("outline")) > 0), "key")
+    firsts = texts.groupBy("content").agg(F.min("key").alias("earlier"), salts_in_use())
+    return (
+        join_by_salt(texts, firsts, ["content"])
+        .select("key", "earlier")
+        .where(F.col("earlier") != F.col("key"))
+    )
+
+
+def _stretch_partners(stretches: DataFrame) -> DataFrame:
+    """Each document's `key` with the `earlier` documents that first had one of its stretches."""
     is_sure = (F.col("rarest.uses") == 2) | (F.size("hashes") == 1)
     others = with_salt(stretches.where(~is_sure), "key").withColumn("hash", F.xxhash64("hashes"))
     firsts = others.groupBy("hash").agg(F.min("key").alias("earlier"), salts_in_use())
@@ -129,7 +229,6 @@ def _partners(stretches: DataFrame) -> DataFrame:
         .select("key", "rarest.earlier")
         .union(join_by_salt(others, firsts, ["hash"]).select("key", "earlier"))
         .where(F.col("earlier") != F.col("key"))
-        .distinct()
     )
 
 
@@ -137,37 +236,59 @@ def _aligner(min_words: int):
     block = pa.struct([("first_line", pa.int32()), ("last_line", pa.int32())])
 
     @F.arrow_udf("array<struct<first_line: int, last_line: int>>")
-    def long_common_blocks(ours: pa.Array, words: pa.Array, theirs: pa.Array) -> pa.Array:
+    def copied_blocks(
+        ours: pa.Array, words: pa.Array, theirs: pa.Array, copied: pa.Array
+    ) -> pa.Array:
         found = [
-            list(_long_blocks(*(cell.values.to_numpy() for cell in pair), min_words))
-            for pair in zip(ours, words, theirs)
+            list(_copied_blocks(*(cell.values.to_numpy() for cell in pair), min_words))
+            for pair in zip(ours, words, theirs, copied)
         ]
         return pa.array(found, pa.list_(block))
 
-    return long_common_blocks
+    return copied_blocks
 
 
-def _long_blocks(
-    hashes: np.ndarray, words: np.ndarray, their_hashes: np.ndarray, min_words: int
+def _copied_blocks(
+    hashes: np.ndarray,
+    words: np.ndarray,
+    their_hashes: np.ndarray,
+    copied_places: np.ndarray,
+    min_words: int,
 ) -> Iterator[tuple[int, int]]:
-    """The first and last line of each common block that is long enough.
+    """The first and last line of each block that is whole, long or holds one of `copied_places`.
 
     A diff keeps only blocks that are in the same order on both sides, so what it leaves over is
     aligned again. That finds the passages that were moved or are quoted twice.
     """
     numbers = np.flatnonzero(words)
     ours, sizes, theirs = hashes[numbers].tolist(), words[numbers].tolist(), their_hashes.tolist()
+    if ours == theirs:
+        yield int(numbers[0]), int(numbers[-1])
+        return
     known = set(theirs)
     shared = [size * (line in known) for line, size in zip(ours, sizes)]
+    copied = {place for place in copied_places.tolist() if shared[place]}
     left_over = [(0, len(ours))]
     while left_over:
         base, end = left_over.pop()
-        if sum(shared[base:end]) < min_words:
+        if copied.isdisjoint(range(base, end)) and sum(shared[base:end]) < min_words:
             continue
         done = base
         for start, _, length in common_blocks(ours[base:end], theirs):
             left_over.append((done, base + start))
             done = base + start + length
-            if sum(sizes[base + start : done]) >= min_words:
+            is_long = sum(sizes[base + start : done]) >= min_words
+            if is_long or not copied.isdisjoint(range(base + start, done)):
                 yield int(numbers[base + start]), int(numbers[done - 1])
         left_over.append((done, end))
+
+
+def _earliest(blocks: DataFrame) -> DataFrame:
+    """The blocks that name the earliest source of at least one of their lines."""
+    return (
+        blocks.withColumn("line", F.explode(F.sequence("first_line", "last_line")))
+        .groupBy("key", "line")
+        .agg(F.min(F.struct("earlier", "first_line", "last_line")).alias("block"))
+        .select("key", "block.*")
+        .distinct()
+    )

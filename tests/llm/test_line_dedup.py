@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -70,7 +71,7 @@ def test_the_lines_that_go_are_those_of_a_search_through_all_earlier_texts(spark
     assert cleaned(spark, texts) == expected
 
 
-def test_moved_doubled_and_respaced_passages_go_but_short_blocks_stay(spark):
+def test_moved_doubled_respaced_and_short_passages_go(spark):
     chance = random.Random(2)
     first, second, own = lines(chance, 3), lines(chance, 3), lines(chance, 3)
     texts = {
@@ -81,7 +82,33 @@ def test_moved_doubled_and_respaced_passages_go_but_short_blocks_stay(spark):
         5: first[:2] + second[1:],
         6: first + second,
     }
-    expected = {**texts, 2: own[:1], 3: own[1:2], 4: [own[2], "", ""], 6: [""]}
+    expected = {**texts, 2: own[:1], 3: own[1:2], 4: [own[2], "", ""], 5: [""], 6: [""]}
+    assert cleaned(spark, texts) == expected
+
+
+@pytest.mark.parametrize("count", [2, 30])
+def test_a_passage_that_starts_and_ends_mid_line_loses_its_whole_lines(spark, count):
+    chance = random.Random(4)
+    head, *inner, tail = (" ".join(invented_words(chance, size)) for size in (13, 7, 17, 13))
+    texts = {doc_id: [f"{doc_id} {head}", *inner, f"{tail} {doc_id}"] for doc_id in range(count)}
+    expected = {doc_id: [text[0], text[-1]] for doc_id, text in texts.items()} | {0: texts[0]}
+    assert cleaned(spark, texts) == expected
+
+
+def test_short_copies_go_however_many_and_leave_their_lines_rare(spark):
+    texts = {doc_id: ["ba ke", "li mo nu"] for doc_id in range(40)} | {40: ["pa", "li mo nu"]}
+    expected = {doc_id: [""] for doc_id in texts} | {0: texts[0], 40: ["pa"]}
+    assert cleaned(spark, texts) == expected
+
+
+def test_a_common_line_goes_only_beside_a_rare_one_that_it_was_copied_with(spark):
+    texts = {doc_id: [f"own {doc_id}", "footer"] for doc_id in range(6)} | {
+        6: ["rare", "own 6"],
+        7: ["own 7", "rare", "footer"],
+        8: ["own 8", "rare", "footer"],
+        9: ["rare", "own 9", "footer"],
+    }
+    expected = {**texts, 7: ["own 7", "footer"], 8: ["own 8"], 9: ["own 9", "footer"]}
     assert cleaned(spark, texts) == expected
 
 
