@@ -34,7 +34,7 @@ from snapmart.llm.tokenization import IdEncoder
 from snapmart.sources.files import Files
 
 _INDEX = "doc_id long, shard int, file string, offset long, length long, n_tokens long, before long"
-_SAMPLE_CHARACTERS = 2000
+_SLICE_BYTES = 2048
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -46,14 +46,17 @@ def write_token_store(
     sample_documents: int = 4000,
     dictionary_bytes: int = 112_640,
     level: int = 3,
+    sample_bytes: int = 8 << 20,
 ) -> TokenStore:
     """Encode every whole text, append `end_id`, and write the store at the new `path`.
 
-    The dictionary is trained on the openings of at most `sample_documents` texts; it affects only
-    the size of the store. A null text is empty and is stored as the end id alone. Every row is
-    stored, repeats too; equal ids go by a hash of their text, and null ids come last. An empty
-    table gives an empty store.
+    The dictionary is trained on at most `sample_bytes` bytes of ids, in slices of up to 2,048 bytes
+    drawn from anywhere in at most `sample_documents` texts; it affects only the size of the store.
+    A null text is empty and is stored as the end id alone. Every row is stored, repeats too; equal
+    ids go by a hash of their text, and null ids come last. An empty table gives an empty store.
     """
+    if sample_bytes < _SLICE_BYTES:
+        raise ValueError(f"sample_bytes must be at least {_SLICE_BYTES}")
     spark = documents.sparkSession
     files = Files(spark, path)
     if files.exists(path):
@@ -61,7 +64,8 @@ def write_token_store(
     path = files.qualified(path)
     use_small_batches(spark)
     encoder = IdEncoder(spark.sparkContext, tokenizer_file, end_id)
-    dictionary = _train_dictionary(documents, encoder, sample_documents, dictionary_bytes)
+    samples = _sample_slices(documents, encoder, sample_documents, sample_bytes)
+    dictionary = _train_dictionary(samples, dictionary_bytes)
     system, folder = _open(path)
     system.create_dir(f"{folder}/shards")
     with system.open_output_stream(f"{folder}/dictionary.zstd", compression=None) as file:
@@ -142,12 +146,35 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def _train_dictionary(documents: DataFrame, encoder: IdEncoder, sample: int, size: int) -> bytes:
+def _sample_slices(
+    documents: DataFrame, encoder: IdEncoder, texts: int, budget: int
+) -> list[bytes]:
+    """Slices of the ids of whole sampled texts, drawn by hash until they fill `budget` bytes."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for span in text_spans(batch["text"]):
+                slices = [
+                    [ids[at : at + _SLICE_BYTES] for at in range(0, len(ids), _SLICE_BYTES)]
+                    for ids in encoder.encode(batch["text"][span])
+                ]
+                yield pa.record_batch({"doc_id": batch["doc_id"][span], "slices": slices})
+
+    rows = documents.select(id_of(documents), text_of(documents), F.lit(0).alias("label"))
+    in_turn = Window.orderBy(F.xxhash64("doc_id", "place", "ids"), "ids")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = (
+        bounded_sample(rows, texts)
+        .mapInArrow(cut, "doc_id long, slices array<binary>")
+        .select("doc_id", F.posexplode("slices").alias("place", "ids"))
+        .select("ids", F.sum(F.octet_length("ids")).over(so_far).alias("spent"))
+        .where(F.col("spent") <= budget)
+    )
+    return drawn.toArrow().sort_by("spent")["ids"].to_pylist()
+
+
+def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     """Where there is too little to train on, the samples themselves serve as the dictionary."""
-    opening = F.substring(text_of(documents), 1, _SAMPLE_CHARACTERS).alias("text")
-    rows = documents.select(id_of(documents), opening, F.lit(0).alias("label"))
-    texts = bounded_sample(rows, sample).select("text").toArrow().sort_by("text")["text"]
-    samples = encoder.encode(texts.combine_chunks())
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=6).as_bytes()
     except zstandard.ZstdError:

@@ -84,6 +84,26 @@ def test_one_document_is_read_from_its_offset_and_the_dictionary_pays(spark, tmp
     assert store.index().groupBy().sum("length").first()[0] < 0.9 * sum(map(len, alone))
 
 
+def test_the_dictionary_learns_what_lies_deep_in_long_texts(spark, tmp_path):
+    chance = random.Random(3)
+    ending = prose(chance, 40)
+    rows = [(doc_id, "ba " * chance.randint(1500, 3000) + ending) for doc_id in range(100)]
+    store = write_token_store(documents(spark, rows), str(tmp_path / "store"), tokenizer_file(), 1)
+    alone = [zstandard.compress(np.array(row.ids, "<u2")) for row in store.read().collect()]
+    assert store.index().groupBy().sum("length").first()[0] < 0.3 * sum(map(len, alone))
+
+
+def test_training_slices_fill_their_budget_from_all_over_a_text(spark, encoders):
+    encoder, tokenizer = encoders
+    words = ["one", "two", "three", "four"]
+    table = documents(spark, [(1, "".join(f"{word} " * 50_000 for word in words)), *ODD_ROWS])
+    slices = token_store._sample_slices(table, encoder, 100, 80_000)
+    assert 80_000 - 2048 < sum(map(len, slices)) <= 80_000
+    wanted = tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    assert set(wanted) <= set(np.frombuffer(b"".join(slices), "<u2").tolist())
+    assert slices == token_store._sample_slices(table.repartition(5), encoder, 100, 80_000)
+
+
 def test_foreign_files_and_existing_paths_are_refused(spark, tmp_path):
     folder, table = tmp_path / "store", documents(spark, [(1, "one"), (2, None)])
     store = write_token_store(table, str(folder), tokenizer_file(), 1)
