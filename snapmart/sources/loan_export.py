@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,15 @@ _DIALECT = {
 }
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
 
+_ROWS_PER_STRETCH = 4096
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    """The most that the session wants one task to read from files."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -78,7 +88,31 @@ def read_export(spark: SparkSession, source: str | CsvExport | DataFrame) -> Dat
     return CsvExport(source).read(spark)
 
 
+def _rows_within(rows: DataFrame, size: int) -> int:
+    """How many consecutive rows hold at most `size` bytes of text, even where the rows are longest.
+
+    An average would miss long values that lie together, and the longest row alone would make every
+    file tiny. So the rows are measured in stretches, and the heaviest stretch counts.
+    """
+    lengths = rows.select(F.octet_length(F.struct("*").cast("string")).alias("bytes"))
+    stretch = F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_STRETCH}")
+    stretches = lengths.withColumn("stretch", stretch).groupBy("stretch")
+    weights = stretches.agg(F.sum("bytes").alias("total"), F.max("bytes").alias("longest"))
+    heaviest, longest = weights.agg(F.max("total"), F.max("longest")).first()
+    if heaviest is None:
+        return 1
+    return max(size // heaviest * _ROWS_PER_STRETCH, size // longest, 1)
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int | None = None) -> str:
-    """Write `rows` to the new folder `path` in the export's format; return the path."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(path)
+    """Write `rows` to the new folder `path` in the export's format; return the path.
+
+    One task may have to read a whole file, so files are kept within
+    `spark.sql.files.maxPartitionBytes`, and within `rows_per_file` if given. To that end, `rows` is
+    computed twice: once to be measured and once to be written.
+    """
+    # Half, since doubling the quotes can make a value twice as long.
+    fitting = _rows_within(rows, _task_bytes(rows.sparkSession) // 2)
+    most = min(fitting, rows_per_file or fitting)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=most).csv(path)
     return path

@@ -13,14 +13,16 @@ from snapmart.operators.labels import label_rows, labelled_rows
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import silver_rows
 from snapmart.operators.skew import broadcast_if_small
-from snapmart.queries import portfolio
+from snapmart.queries import layers, portfolio
 from snapmart.sources.loan_export import write_csv
 from snapmart.streaming.layers import stream_bronze
 from snapmart.streaming.runs import wait_for
-from tests.rows import row, settings, source
+from tests.rows import bag, row, settings, source
 
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
 ROWS = 60_000
+LOANS = 1000
+LONG_REMARK = 'called, "no answer"\n' * 50
 
 # What Spark would do with large tables: no broadcasts of its own and no merging of partitions.
 AS_IF_LARGE = {
@@ -68,6 +70,28 @@ def lopsided(spark):
     return spark.range(0, ROWS, 1, 8).select(columns)
 
 
+@pytest.fixture
+def wordy_dir(spark, tmp_path):
+    """A made-up book that is one small Parquet file, but a megabyte of CSV with line breaks."""
+    loans = [row(loan_id=n, overdue_amt=n % 2 * 200, remark=LONG_REMARK) for n in range(LOANS)]
+    source(spark, *loans).coalesce(1).write.parquet(str(tmp_path / "loan_snapshots.parquet"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def csv_rows_by_task(monkeypatch):
+    """Fills with the number of rows that each task gets, whenever a CSV export is opened."""
+    counts, read = [], CsvExport.read
+
+    def counting_read(export, spark):
+        rows = read(export, spark)
+        counts.extend(bag(rows.select(F.spark_partition_id())).values())
+        return rows
+
+    monkeypatch.setattr(CsvExport, "read", counting_read)
+    return counts
+
+
 def test_silver_needs_neither_a_shuffle_nor_python(spark, lake, plan_of):
     ingest_bronze(lake, source(spark, row()), [MAY])
     plan = plan_of(silver_rows(lake.bronze.read()))
@@ -108,6 +132,25 @@ def test_a_small_snapshot_is_gathered_however_many_tasks_read_it(spark, lake, lo
     assert len(lake.bronze.read().inputFiles()) == 1
 
 
+def test_bronze_reads_a_book_in_small_shares_however_well_it_compresses(
+    spark, wordy_dir, csv_rows_by_task
+):
+    with settings(spark, BY_FILE):
+        bronze = layers.bronze_backfill(spark, wordy_dir)
+    assert bag(bronze, "loan_id", "remark") == {(str(n), LONG_REMARK): 1 for n in range(LOANS)}
+    assert max(csv_rows_by_task) * len(LONG_REMARK) <= 64 << 10
+
+
+@pytest.mark.parametrize(("quotes", "rows_per_file"), [(80, None), (400, None), (400, ROWS)])
+def test_csv_files_fit_a_task_where_long_values_cluster(spark, tmp_path, quotes, rows_per_file):
+    remark = F.when(F.col("id") >= ROWS - 9000, '"' * quotes)
+    rows = spark.range(0, ROWS, 1, 1).select(F.col("id").cast("string"), remark.alias("remark"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1MB"}):
+        export = write_csv(rows, str(tmp_path / "export"), rows_per_file)
+    assert max(file.stat().st_size for file in tmp_path.glob("export/*.csv")) <= 1 << 20
+    assert bag(CsvExport(export).read(spark)) == bag(rows)
+
+
 @pytest.mark.parametrize(("file_size", "files"), [("64m", range(1, 3)), ("100k", range(4, 99))])
 def test_a_streamed_batch_is_written_in_files_of_the_wanted_size(
     spark, lake, lopsided, tmp_path, file_size, files
