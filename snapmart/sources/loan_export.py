@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,12 @@ def _task_bytes(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def _is_record(line: Column, width: int) -> Column:
+    """Whether `line` is a whole, well-formed record of `width` values."""
+    value = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+    return line.rlike(rf"\A{value}(?:,{value}){{{width - 1}}}+\z")
+
+
 @dataclass(frozen=True)
 class CsvExport:
     """A CSV file, or a folder of them, with a header line. Every column is read as text.
@@ -41,8 +47,9 @@ class CsvExport:
     header differs fails the read, rather than landing in the wrong columns.
 
     Quoted values may hold line breaks. Since a record then cannot be told from the middle of a
-    file, each file is read by one task. For an export of a few huge files, set `split_files`: a
-    quick first pass finds the files with such line breaks, and all others are split over tasks.
+    file, such a file is read by one task. A file above `spark.sql.files.maxPartitionBytes` is split
+    over tasks if a first pass finds each of its lines to be a well-formed record. `split_files`
+    extends that to files of any size in which no line leaves a quote open.
     """
 
     path: str
@@ -52,6 +59,17 @@ class CsvExport:
     def _schema(self, spark: SparkSession) -> StructType:
         return text_schema(self.columns or spark.read.options(**_READING).csv(self.path).columns)
 
+    def _files_to_split(self, spark: SparkSession, width: int) -> list[str]:
+        lines = spark.read.text(self.path, recursiveFileLookup=True)
+        if self.split_files:
+            quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+            whole = quotes % 2 == 0
+        else:
+            lines = lines.where(F.col("_metadata.file_size") > _task_bytes(spark))
+            whole = (F.col("value") == "") | _is_record(F.col("value"), width)
+        files = lines.groupBy("_metadata.file_path").agg(F.bool_and(whole).alias("whole"))
+        return [path for path, _ in files.where("whole").collect()]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all files below `path`."""
         schema = self._schema(spark)
@@ -59,13 +77,11 @@ class CsvExport:
         def rows(**options: bool) -> DataFrame:
             return spark.read.options(**{**_READING, **options}).schema(schema).csv(self.path)
 
-        if not self.split_files:
+        to_split = self._files_to_split(spark, len(schema))
+        if not to_split:
             return rows()
-        file = F.col("_metadata.file_path")
-        lines = spark.read.text(self.path, recursiveFileLookup=True)
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        torn = [path for (path,) in lines.where(quotes % 2 == 1).select(file).distinct().collect()]
-        return rows(multiLine=False).where(~file.isin(torn)).union(rows().where(file.isin(torn)))
+        split = F.col("_metadata.file_path").isin(to_split)
+        return rows(multiLine=False).where(split).union(rows().where(~split))
 
     def read_stream(self, spark: SparkSession, **options: str | int) -> DataFrame:
         """The files below `path` as they arrive. Without `columns`, one must be there already.

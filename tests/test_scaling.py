@@ -1,5 +1,6 @@
 """The properties that the jobs rely on for large books: lean plans and no oversized task."""
 
+import csv
 import re
 from datetime import date
 
@@ -17,6 +18,7 @@ from snapmart.queries import layers, portfolio
 from snapmart.sources.loan_export import write_csv
 from snapmart.streaming.layers import stream_bronze
 from snapmart.streaming.runs import wait_for
+from tests.odd_book import ODD_TEXTS
 from tests.rows import bag, row, settings, source
 
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
@@ -151,6 +153,34 @@ def test_csv_files_fit_a_task_where_long_values_cluster(spark, tmp_path, quotes,
     assert bag(CsvExport(export).read(spark)) == bag(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_snapshot_is_read_from_one_large_file_by_many_tasks(
+    spark, lake, tmp_path, csv_rows_by_task, line_end
+):
+    texts = [text for text in ODD_TEXTS if text and not set(text) & set("\r\n")]
+    loans = [row(loan_id=text, remark=text) for text in texts] * 50
+    with open(tmp_path / "an export.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, loans[0], lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows([*loans, row(snapshot_date=JUNE)])
+    with settings(spark, BY_FILE):
+        ingest_bronze(lake, file.name, [MAY])
+    assert bag(lake.bronze.read(), "loan_id", "remark") == {(text, text): 50 for text in texts}
+    assert max(csv_rows_by_task) < 0.2 * len(loans)
+
+
+@pytest.mark.parametrize("record", ['2,"two\nlines"', "2,bare\rreturn", '2,"a"b', "2", " "])
+def test_a_large_file_stays_whole_unless_every_line_is_a_record(spark, tmp_path, record):
+    (tmp_path / "plain.csv").write_text("id,note\n" + '1,5" disk\n' * 1000)
+    (tmp_path / "odd.csv").write_text("id,note\n" + "2,plain\n" * 1000 + f"{record}\n", newline="")
+    unsplit = bag(CsvExport(str(tmp_path)).read(spark))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = CsvExport(str(tmp_path)).read(spark)
+        tasks = bag(rows.select("id", F.spark_partition_id()).distinct(), "id")
+        assert (tasks["1",], tasks["2",]) == (3, 1)
+        assert bag(rows) == unsplit
+
+
 @pytest.mark.parametrize(("file_size", "files"), [("64m", range(1, 3)), ("100k", range(4, 99))])
 def test_a_streamed_batch_is_written_in_files_of_the_wanted_size(
     spark, lake, lopsided, tmp_path, file_size, files
