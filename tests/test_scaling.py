@@ -143,6 +143,13 @@ def test_bronze_reads_a_book_in_small_shares_however_well_it_compresses(
     assert max(csv_rows_by_task) * len(LONG_REMARK) <= 64 << 10
 
 
+def test_a_whole_backfill_reads_its_export_in_small_shares(spark, wordy_dir, csv_rows_by_task):
+    with settings(spark, BY_FILE):
+        labels = layers.label_store_backfill(spark, wordy_dir)
+    assert bag(labels, "loan_id", "label") == {(str(n), n % 2): 1 for n in range(LOANS)}
+    assert max(csv_rows_by_task) * len(LONG_REMARK) <= 64 << 10
+
+
 @pytest.mark.parametrize(("quotes", "rows_per_file"), [(80, None), (400, None), (400, ROWS)])
 def test_csv_files_fit_a_task_where_long_values_cluster(spark, tmp_path, quotes, rows_per_file):
     remark = F.when(F.col("id") >= ROWS - 9000, '"' * quotes)
