@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,16 +67,12 @@ class Ledger:
 
     def add(self, valid: DataFrame) -> list[date]:
         """Append the corrections that are not known yet; return the dates of all those given."""
-        dates = _dates_in(valid)
-        if not dates:
-            return []
         number, latest = self._note["batch"] + 1, self.latest
         batch = valid.withColumn(_BATCH, F.lit(number))
         schema = self._schema(batch)
-        if known := self._stored(dates):
-            batch = batch.join(self._scan(known, schema), "correction_id", "left_anti")
-        writer = batch.hint("rebalance", "snapshot_date").write.mode("append")
-        writer.partitionBy("snapshot_date").parquet(self._path)
+        dates = self._file(batch, schema)
+        if not dates:
+            return []
 
         changed = [day for day in dates if day not in latest]
         if contested := {day: latest[day] for day in dates if day in latest}:
@@ -90,6 +86,26 @@ class Ledger:
         self._files.write_json(self._note_path(number), self._note)
         return dates
 
+    def _file(self, batch: DataFrame, schema: StructType) -> list[date]:
+        """Write what is new in `batch`; return the dates of all its rows.
+
+        The dates say where to look for replays. An empty ledger has none, so the batch need not
+        be read for its dates beforehand: they are noted while it is written.
+        """
+        if not self._files.partition_values(self._path, _FOLDER_PREFIX):
+            observed = Observation()
+            self._append(batch.hint("rebalance", "snapshot_date").observe(observed, _days()))
+            return _dates_in(observed)
+        dates = _dates_in(batch)
+        if known := self._stored(dates):
+            batch = batch.join(self._scan(known, schema), "correction_id", "left_anti")
+        if dates:
+            self._append(batch.hint("rebalance", "snapshot_date"))
+        return dates
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("snapshot_date").parquet(self._path)
+
     def _note_path(self, batch: int) -> str:
         return f"{self._notes}/{_NOTE_PREFIX}{batch}"
 
@@ -120,9 +136,8 @@ class Winners:
     def __init__(self, rows: DataFrame, work: Workspace):
         observed = Observation()
         key_bytes = F.sum(F.octet_length("loan_id") + _KEY_OVERHEAD_BYTES).alias("key_bytes")
-        days = F.collect_set(F.col("snapshot_date").cast("string")).alias("days")
-        self.rows = work.table(rows.observe(observed, key_bytes, days), "winners")
-        self.dates = sorted(map(date.fromisoformat, observed.get["days"]))
+        self.rows = work.table(rows.observe(observed, key_bytes, _days()), "winners")
+        self.dates = _dates_in(observed)
         self._key_bytes = observed.get["key_bytes"] or 0
 
     def merged_into(self, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -154,7 +169,15 @@ def with_corrections(
     return winners.merged_into(silver, corrections.upserted_rows(winners.rows, types))
 
 
-def _dates_in(rows: DataFrame) -> list[date]:
+def _days() -> Column:
+    """Aggregate: the snapshot dates, for a write to observe."""
+    return F.collect_set("snapshot_date").cast("array<string>").alias("days")
+
+
+def _dates_in(rows: DataFrame | Observation) -> list[date]:
+    """The snapshot dates of `rows`; without a scan if a write has observed their `_days`."""
+    if isinstance(rows, Observation):
+        return sorted(map(date.fromisoformat, rows.get["days"]))
     return sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
 
 

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapmart import LabelDefinition, backfill, build_gold, build_silver
 from snapmart.plans import ledger
@@ -127,3 +128,55 @@ def test_invalid_corrections_are_quarantined_with_a_reason(spark, filled):
     assert dict(rows_of(quarantine.select("reject_reason", "correction_id"))) == {
         reason: change["correction_id"] for reason, change in invalid.items()
     }
+
+
+def test_a_first_feed_is_read_once_for_the_quarantine_and_once_for_the_ledger(spark, filled):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    changes = feed(spark, *CHANGES)
+    assert merge_corrections(filled, changes.mapInArrow(counting, changes.schema)) == [MAY]
+    assert rows_read.value == 2 * len(CHANGES)
+
+
+def test_only_a_valid_correction_makes_its_snapshot_due(spark, filled):
+    padded = correction(1, 9, loan_id="A", snapshot_date=f" {MAY} ")
+    in_june = correction(0, 9, loan_id="C", snapshot_date=JUNE)
+    faults = [
+        *[{name: None} for name in ("op", "changed_at", "loan_id", "snapshot_date")],
+        {"loan_id": ""},
+        {"snapshot_date": "2023-6-1"},
+        {"snapshot_date": f"\t{JUNE}"},
+    ]
+    invalid = [{**in_june, **fault, "correction_id": n} for n, fault in enumerate(faults, 2)]
+    june = files_in(filled.silver.folder(JUNE))
+
+    assert merge_corrections(filled, feed(spark, *[padded, *invalid] * 2)) == [MAY]
+
+    assert Ledger(filled).latest == {MAY: 1}
+    assert files_in(filled.silver.folder(JUNE)) == june
+    assert spark.read.parquet(filled.path("quarantine/corrections")).count() == 2 * len(invalid)
+    merged = bag(filled.silver.read(), "loan_id", "correction_id")
+    assert merged == {("A", 1): 1, ("B", None): 1, ("C", None): 1}
+
+
+def test_a_feed_without_valid_corrections_is_no_batch_of_the_ledger(spark, filled):
+    invalid = feed(spark, correction(1, 9, loan_id=None))
+    emptied = feed(spark, *CHANGES).repartition(2).distinct().where(F.col("op") == "absent")
+    stored = files_in(filled.silver.path)
+    for changes in (feed(spark), invalid, emptied):
+        assert merge_corrections(filled, changes) == []
+    assert files_in(filled.silver.path) == stored
+    assert Ledger(filled).read([MAY, JUNE]).count() == 0
+
+    assert merge_corrections(filled, feed(spark, *CHANGES)) == [MAY]
+    assert Ledger(filled).latest == {MAY: 1}
+
+
+def test_a_lake_without_snapshots_quarantines_the_whole_feed(spark, lake):
+    assert merge_corrections(lake, feed(spark, *CHANGES)) == []
+    assert spark.read.parquet(lake.path("quarantine/corrections")).count() == len(CHANGES)
