@@ -89,6 +89,7 @@ def _build_silver(
     uncorrected: Callable[[list[date]], DataFrame],
     types: Mapping[str, str],
     resume: bool,
+    order_by: str | None = None,
 ) -> list[SnapshotReport]:
     ledger = Ledger(lake)
     latest = ledger.latest
@@ -99,7 +100,9 @@ def _build_silver(
 
         def rows_of(days: list[date]) -> DataFrame:
             from_the_first = {day: 0 for day in days if day in latest}
-            return with_corrections(uncorrected(days), ledger, from_the_first, types, work)
+            rows = with_corrections(uncorrected(days), ledger, from_the_first, types, work)
+            # With the date first, this sort takes the place of the partitioned write's own.
+            return rows.sortWithinPartitions("snapshot_date", order_by) if order_by else rows
 
         return _build(lake, "silver", inputs, rows_of, resume)
 
@@ -137,6 +140,7 @@ def build_silver(
 
     Bronze files hold one snapshot each, so nothing is shuffled. Snapshots with different columns
     are built by separate jobs, or the zero fill would invent values for columns a snapshot lacks.
+    Each file is ordered by month on book, so that labelling skips the Parquet pages of the others.
     """
     bronze = _require(lake.bronze, dates)
 
@@ -145,7 +149,7 @@ def build_silver(
 
     def build(days: list[date]) -> list[SnapshotReport]:
         inputs = {day: {"bronze": bronze[day].version} for day in days}
-        return _build_silver(lake, inputs, rows_of, types, resume)
+        return _build_silver(lake, inputs, rows_of, types, resume, order_by="mob")
 
     layouts = _grouped({day: receipt.schema for day, receipt in bronze.items()})
     reports = run_side_by_side(lake.spark, build, [days for _, days in layouts])

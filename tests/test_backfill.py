@@ -65,6 +65,15 @@ def test_a_backfill_equals_one_run_per_snapshot(spark, lake, export, tmp_path):
         assert bag(stepwise.layers[name].read()) == bag(layer.read())
 
 
+def test_ordering_silver_keeps_repeats_missing_ids_and_unreadable_months_on_book(spark, lake):
+    # The installment numbers are made up to be missing, empty, unreadable or negative.
+    installments = (7, None, 6, "", "six", -1, 6)
+    rows = [row(loan_id=loan, installment_num=n) for n in installments for loan in ("A", None, "")]
+    backfill(lake, source(spark, *rows), MAY, JUNE)
+    assert bag(lake.silver.read()) == bag(silver(spark, *rows))
+    assert bag(lake.gold.read(), "loan_id") == {("A",): 2, (None,): 4}
+
+
 def test_a_single_snapshot_may_be_any_day(lake, export):
     ingest_bronze(lake, export, ["2023-05-15"])
     assert bag(lake.bronze.read(), "loan_id") == {("mid-month",): 1}

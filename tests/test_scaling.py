@@ -7,19 +7,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart import CsvExport, backfill, ingest_bronze
+from snapmart import CsvExport, backfill, build_silver, ingest_bronze
 from snapmart.operators import borrowers
 from snapmart.operators.corrections import replace_keys
 from snapmart.operators.labels import label_rows, labelled_rows
 from snapmart.operators.panel import loan_months
 from snapmart.operators.silver import silver_rows
 from snapmart.operators.skew import broadcast_if_small
+from snapmart.plans.corrections import merge_corrections
 from snapmart.queries import layers, portfolio
 from snapmart.sources.loan_export import write_csv
 from snapmart.streaming.layers import stream_bronze
 from snapmart.streaming.runs import wait_for
 from tests.odd_book import ODD_TEXTS
-from tests.rows import bag, row, settings, source
+from tests.rows import bag, correction, feed, row, settings, source
 
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
 ROWS = 60_000
@@ -51,6 +52,13 @@ def columns_read(plan):
     return set(re.findall(r"(\w+):\w", re.search(r"ReadSchema: (.*)", plan).group(1)))
 
 
+def rows_scanned(result):
+    """The rows that the one scan of `result` hands on, after it has skipped what it can."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def largest_task_share(result):
     # The hash keeps Spark from pruning the very work whose spread is being measured.
     tasks = result.select(F.spark_partition_id().alias("task"), F.hash("*").alias("hash"))
@@ -110,6 +118,18 @@ def test_labels_read_one_snapshot_four_columns_and_one_month_on_book(spark, lake
     assert "EqualTo(mob,6)" in plan
 
 
+@pytest.mark.parametrize("corrected", [False, True])
+def test_labels_skip_the_pages_of_other_months_on_book(spark, lake, lopsided, corrected):
+    mixed = lopsided.withColumn("installment_num", F.expr("string(int(loan_id) % 12)"))
+    backfill(lake, mixed, MAY, MAY)
+    if corrected:
+        merge_corrections(lake, feed(spark, correction(1, 9, loan_id="6")))
+        build_silver(lake, [MAY])
+    labels = label_rows(lake.silver.read())
+    assert labels.count() == ROWS / 12
+    assert rows_scanned(labels) < ROWS / 2
+
+
 def test_a_report_on_the_source_parses_only_the_columns_it_needs(spark, odd_dir, plan_of):
     plan = plan_of(portfolio.book_movement(spark, odd_dir))
     assert columns_read(plan) == {"loan_id", "balance", "snapshot_date"}
