bronze_backfill: count snapshot rows without copying them

Symptom: Writing the snapshots was the costliest stage. To report row counts, every row was copied to gain one column per month and copied again to lose them.
Evidence: The plan showed a temporary column for each observed count_if. At ten times sf0.1 the bronze write took 20 task seconds (JVM CPU 18), and 20 and 21 in two runs of label_store_backfill.
Fix: SnapshotTable.replace observes count(IF(...)), which needs no extra columns. The counts are the same, for every layer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 897 -> 683 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.54 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3999 -> 2706 s, shuffle 10.90 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 33.25 -> 33.26 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 988 -> 689 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.47 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -53,6 +53,12 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path)
 
 
+def _rows_of_day(day: date) -> Column:
+    """Aggregate: the number of rows in the snapshot of `day`, under that day's name."""
+    # To observe `count_if`, Spark copies each row to add a column per day, and again to drop them.
+    return F.expr(f"count(IF(snapshot_date = DATE'{day}', 1, NULL)) AS `{day}`")
+
+
 class SnapshotTable:
     """One layer. Any Parquet reader can read it; this class adds what a backfill needs to know.
 
@@ -140,7 +146,7 @@ class SnapshotTable:
         if not dates:
             return {}
         observed = Observation()
-        counters = [F.expr(f"count_if(snapshot_date = DATE'{day}') AS `{day}`") for day in dates]
+        counters = [_rows_of_day(day) for day in dates]
         selected = rows.where(is_one_of("snapshot_date", dates))
         overwrite_partitions(selected.observe(observed, *counters), self.path, "snapshot_date")
         counts = {date.fromisoformat(day): count for day, count in observed.get.items()}

@@ -16,6 +16,7 @@ from snapmart.operators.silver import silver_rows
 from snapmart.operators.skew import broadcast_if_small
 from snapmart.plans.corrections import merge_corrections
 from snapmart.queries import layers, portfolio
+from snapmart.sources import snapshot_table
 from snapmart.sources.loan_export import write_csv
 from snapmart.streaming.layers import stream_bronze
 from snapmart.streaming.runs import wait_for
@@ -139,6 +140,23 @@ def test_the_top_borrowers_are_cut_before_they_are_shuffled(spark, odd_dir, plan
     assert "row_number(), 21, Partial" in plan_of(portfolio.top_overdue_customers(spark, odd_dir))
 
 
+def test_counting_the_rows_of_many_snapshots_does_not_widen_them(
+    lake, lopsided, plan_of, monkeypatch
+):
+    plans, write = [], snapshot_table.overwrite_partitions
+
+    def explained_write(rows, *target):
+        plans.append(plan_of(rows))
+        write(rows, *target)
+
+    monkeypatch.setattr(snapshot_table, "overwrite_partitions", explained_write)
+    day = F.when(F.col("customer_id") == "-1", str(MAY)).otherwise(str(JUNE))
+    report = ingest_bronze(lake, lopsided.withColumn("snapshot_date", day), [MAY, JUNE])
+    assert [entry.rows for entry in report] == [ROWS / 3, 2 * ROWS / 3]
+    widths = re.findall(r"^Input \[(\d+)\]", plans[0], re.MULTILINE)
+    assert max(map(int, widths)) == len(lopsided.columns)
+
+
 def test_a_large_snapshot_is_written_by_many_tasks(spark, lake, lopsided):
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         (report,) = ingest_bronze(lake, lopsided, [MAY])

@@ -71,6 +71,13 @@ def test_a_snapshot_without_rows_is_emptied_for_every_reader(spark, stored):
     assert bag(spark.read.parquet(stored.path), "loan_id") == {("june",): 1}
 
 
+def test_repeats_and_blank_rows_are_counted_but_undated_ones_are_not(spark, lake):
+    blank = {"snapshot_date": str(JUNE)}
+    rows = silver(spark, row(), row(), row(loan_id=None), blank, row(snapshot_date=None))
+    assert lake.silver.replace(rows, [MAY, JUNE, JULY]) == {MAY: 3, JUNE: 1, JULY: 0}
+    assert bag(lake.silver.read(), "snapshot_date") == {(MAY,): 3, (JUNE,): 1}
+
+
 def test_a_snapshot_that_was_never_written_is_not_taken_for_empty(stored):
     with pytest.raises(MissingSnapshot, match="2023-07-01"):
         stored.read([MAY, JULY])
